@@ -36,7 +36,7 @@ def score_requests_job(
     fill_empty_views(ws)
     served = serve(ws, ws.read("predict_requests"), ws.online.read, ws.deployed_model(model))
     ws.save("served/responses", served.select("request_id", SCORE))
-    return unpack_served(served)
+    return served.select(*REQUESTS.names, "features.*", SCORE)
 
 
 def rescore_served_log(
