@@ -43,10 +43,10 @@ def all_broken(rules: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*names))
 
 
-def evaluated_once(columns: Mapping[str, Column]) -> Column:
-    """Select costly columns so that later filters read them instead of recomputing them.
+def filter_barrier(value: Column) -> Column:
+    """``value``, marked so that later filters read its projection's columns instead of recomputing them.
 
-    Catalyst pushes a filter through a projection by copying the projected expression into it, which
-    would parse the same text once per condition. It does not do so through a generator.
+    Catalyst pushes a filter through a projection by copying the projected expressions into it, which
+    would parse the same text once per condition. It does not if one of them depends on the task.
     """
-    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
+    return F.when(F.spark_partition_id() >= 0, value)

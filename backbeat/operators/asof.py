@@ -3,8 +3,9 @@
 Probes and history rows are put on one timeline per key, and a window carries the last history row
 forward to each probe. No probe is ever paired with more than one row, so the cost is that of a sort.
 
-A key's timeline is cut into periods a few TTLs wide, and a period that still holds too many probes
-is salted. Histories that share their keys share one shuffle.
+A key's timeline is cut into periods a few TTLs wide. A period that still holds too many probes is
+salted, and one with too many history rows is first reduced to one row per timestamp. Histories that
+share their keys share one shuffle, and without hot keys that shuffle is the only one.
 """
 
 from collections.abc import Sequence
@@ -18,7 +19,7 @@ from backbeat.definitions import EVENT_TIME
 from backbeat.functions import utc
 from backbeat.functions.logic import present
 from backbeat.operators.frames import greatest_per_key, union_all
-from backbeat.operators.skew import CELL, SALT, hot_cells, salt_cells
+from backbeat.operators.skew import CELL, SALT, HotCells, sample
 
 # A row that outlives its period is copied into the next one. This makes that a quarter of the rows.
 _TTLS_PER_PERIOD = 4
@@ -57,13 +58,24 @@ def asof_join(
 
     ``forward`` mirrors all of this: the earliest row not before the probe, and the least values.
 
-    The key and time columns of ``probes`` are read more than once, so stage costly probes first.
+    The call itself samples the key and time columns of all inputs, so stage costly inputs first.
     """
+    timelines = [
+        _Timeline([history for history in histories if tuple(history.keys) == keys], time, forward)
+        for keys in dict.fromkeys(tuple(history.keys) for history in histories)
+    ]
+    if not timelines:
+        return probes
+    probe_cells = F.explode(F.array(*[timeline.cell(timeline.clock(time)) for timeline in timelines]))
+    history_samples = [
+        sample(timeline.usable_rows(history)).select(timeline.cell(F.col(_CLOCK)).alias(CELL), _CLOCK)
+        for timeline in timelines
+        for history in timeline.histories
+    ]
+    hot = HotCells(sample(probes).select(probe_cells.alias(CELL)), union_all(history_samples), _CLOCK)
     joined = probes
-    for keys in dict.fromkeys(tuple(history.keys) for history in histories):
-        group = [history for history in histories if tuple(history.keys) == keys]
-        timeline = _Timeline(keys, max(_period_width(history.ttl) for history in group), forward)
-        joined = timeline.join(joined, timeline.locate(probes, time), group, time)
+    for timeline in timelines:
+        joined = timeline.join(joined, probes, hot)
     return joined
 
 
@@ -91,77 +103,76 @@ def _period_width(ttl: timedelta | None) -> timedelta:
     return _PERIOD_WITHOUT_TTL if ttl is None else max(ttl * _TTLS_PER_PERIOD, utc.SECOND)
 
 
-@dataclass(frozen=True)
 class _Timeline:
     """One shuffle of the join. Its clock counts microseconds, backwards in a forward join."""
 
-    keys: tuple[str, ...]
-    width: timedelta
-    forward: bool
+    def __init__(self, histories: list[History], probe_time: Column | str, forward: bool):
+        self.histories = histories
+        self.keys = list(histories[0].keys)
+        self.width = utc.micros(max(_period_width(history.ttl) for history in histories))
+        self.probe_time = probe_time
+        self.forward = forward
+        self.best = F.min if forward else F.max
 
     def clock(self, time: Column | str) -> Column:
         return -F.unix_micros(time) if self.forward else F.unix_micros(time)
 
     def period(self, clock: Column) -> Column:
-        return utc.floor_div(clock, utc.micros(self.width))
-
-    def locate(self, rows: DataFrame, time: Column | str) -> DataFrame:
-        clock = self.clock(time)
-        return rows.withColumns({_CLOCK: clock, _PERIOD: self.period(clock)})
-
-    def join(
-        self, probes: DataFrame, places: DataFrame, histories: list[History], time: Column | str
-    ) -> DataFrame:
-        """``places`` has the same keys and periods as ``probes``, without any earlier join."""
-        cell = F.xxhash64(*self.keys, _PERIOD).alias(CELL)
-        usable = present(*self.keys, EVENT_TIME)
-        located = [self.locate(history.rows.where(usable), EVENT_TIME) for history in histories]
-        hot = hot_cells(
-            places.select(cell), union_all(rows.select(cell, _CLOCK) for rows in located), _CLOCK
-        )
-        timeline = union_all(
-            [
-                self.locate(probes, time).withColumn(_IS_PROBE, F.lit(True)),
-                *[self._entries(history, rows, places) for history, rows in zip(histories, located)],
-            ]
+        return utc.floor_div(clock, self.width)
+
+    def cell(self, clock: Column) -> Column:
+        return F.xxhash64(*self.keys, self.period(clock))
+
+    def usable_rows(self, history: History) -> DataFrame:
+        """The keys, the clock and the struct that a match would add to a probe."""
+        values = [name for name in history.rows.columns if name not in (*self.keys, EVENT_TIME)]
+        return history.rows.where(present(*self.keys, EVENT_TIME)).select(
+            *self.keys,
+            self.clock(EVENT_TIME).alias(_CLOCK),
+            F.struct(EVENT_TIME, *values).alias(history.name),
         )
+
+    def join(self, probes: DataFrame, unjoined: DataFrame, hot: HotCells) -> DataFrame:
+        """``unjoined`` is ``probes`` before any other timeline was joined, and cheaper to read."""
+        names = [history.name for history in self.histories]
+        clock = self.clock(self.probe_time)
+        placed = probes.withColumns({_CLOCK: clock, _PERIOD: self.period(clock), _IS_PROBE: F.lit(True)})
+        rows = union_all([placed, *[self._entries(history, unjoined, hot) for history in self.histories]])
+        best_last = [F.desc(name) if self.forward else F.asc(name) for name in names]
         so_far = (
             Window.partitionBy(CELL, SALT, *self.keys, _PERIOD)
-            .orderBy(_CLOCK, F.asc_nulls_first(_IS_PROBE))
+            .orderBy(_CLOCK, F.asc_nulls_first(_IS_PROBE), *best_last)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-        last_seen = {h.name: F.last(h.name, ignorenulls=True).over(so_far) for h in histories}
         return (
-            salt_cells(timeline.select("*", cell), hot, F.col(_IS_PROBE), _CLOCK)
-            .withColumns(last_seen)
+            hot.salt(rows.withColumn(CELL, F.xxhash64(*self.keys, _PERIOD)), F.col(_IS_PROBE))
+            .withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in names})
             .where(_IS_PROBE)
-            .select(*probes.columns, *[self._unless_expired(history) for history in histories])
+            .select(*probes.columns, *map(self._unless_expired, self.histories))
         )
 
-    def _entries(self, history: History, located: DataFrame, places: DataFrame) -> DataFrame:
-        """One row per key and time, in every period where it could be a probe's match."""
-        values = [name for name in history.rows.columns if name not in (*self.keys, EVENT_TIME)]
-        best = F.min if self.forward else F.max
-        row = best(F.struct(EVENT_TIME, *values)).alias(history.name)
-        entries = located.groupBy(*self.keys, _CLOCK).agg(row)
+    def _entries(self, history: History, probes: DataFrame, hot: HotCells) -> DataFrame:
+        """Each history row in every period where it could be a probe's match."""
+        best_row = self.best(history.name).alias(history.name)
         own_period = self.period(F.col(_CLOCK))
+        entries = hot.thin_out(
+            self.usable_rows(history).withColumn(CELL, self.cell(F.col(_CLOCK))),
+            lambda crowded: crowded.groupBy(*self.keys, _CLOCK).agg(best_row),
+        ).drop(CELL)
         if history.ttl is not None:
             last_period = self.period(F.col(_CLOCK) + utc.micros(history.ttl))
             return entries.withColumn(_PERIOD, F.explode(F.sequence(own_period, last_period)))
         entries = entries.withColumn(_PERIOD, own_period)
-        return entries.unionByName(self._carried_over(history.name, entries, places))
+        return entries.unionByName(self._carried_over(history.name, entries, probes))
 
-    def _carried_over(self, name: str, entries: DataFrame, places: DataFrame) -> DataFrame:
+    def _carried_over(self, name: str, entries: DataFrame, probes: DataFrame) -> DataFrame:
         """For each period in use, the last row before it, found among one row per key and period."""
-        earlier = (
-            Window.partitionBy(*self.keys)
-            .orderBy(_PERIOD)
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
+        probed = probes.select(*self.keys, self.period(self.clock(self.probe_time)).alias(_PERIOD))
+        earlier = Window.partitionBy(*self.keys).orderBy(_PERIOD).rowsBetween(Window.unboundedPreceding, -1)
         return (
-            union_all([entries, places.select(*self.keys, _PERIOD).distinct()])
+            union_all([entries, probed])
             .groupBy(*self.keys, _PERIOD)
-            .agg(F.max_by(name, _CLOCK).alias(name))
+            .agg(self.best(name).alias(name))
             .withColumn(name, F.last(name, ignorenulls=True).over(earlier))
             .where(F.isnotnull(name))
             .withColumn(_CLOCK, self.clock(f"{name}.{EVENT_TIME}"))

@@ -1,7 +1,8 @@
 """Finding hot keys and splitting them over many tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,42 +14,69 @@ SALT = "_salt"
 ROWS_PER_SLICE = 20_000
 SAMPLE_FRACTION = 0.005
 MAX_SLICES = 10_000
-# Bounds the broadcast of hot cells to a few megabytes. A cell beyond the hottest ones holds less
-# than this fraction of the rows, and is processed unsplit.
+# Bounds the list of hot cells, which is collected and broadcast, to about a megabyte. A cell that
+# does not make the list holds less than one in this many rows, and is processed unsplit.
 MAX_HOT_CELLS = 100_000
 
 
-def hot_cells(probe_cells: DataFrame, history_cells: DataFrame, position: str) -> DataFrame:
-    """The cells with too many probes for one task, and into how many slices to cut each.
+def sample(rows: DataFrame) -> DataFrame:
+    """The sample that ``HotCells`` expects."""
+    return rows.sample(fraction=SAMPLE_FRACTION, seed=0)
 
-    A cell is a hash of the columns that a window is partitioned by. The sizes are estimated from a
-    sample, which decides only where rows are processed and never what the result is. Each slice
-    needs its own copy of the cell's history (one row per ``position``), so a slice is given at least
-    as many probes as that history has rows, and the copies never outweigh the probes.
+
+class HotCells:
+    """The cells of a window over probes and history rows that are too large for one task.
+
+    A cell is a hash of the columns that the window is partitioned by. Sizes are estimated from
+    samples of both sides, which decide only where rows are processed and never what the result is.
+    Where no cell is hot, the methods leave the plan as it is.
     """
-    sample = union_all([probe_cells, history_cells]).sample(fraction=SAMPLE_FRACTION, seed=0)
-    n_probes = F.count_if(F.isnull(position))
-    n_history = F.approx_count_distinct(position, rsd=0.2)
-    slices = F.ceil(n_probes / F.greatest(n_history, F.lit(ROWS_PER_SLICE * SAMPLE_FRACTION)))
-    return (
-        sample.groupBy(CELL)
-        .agg(F.least(slices, F.lit(MAX_SLICES)).cast("int").alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"))
-        .limit(MAX_HOT_CELLS)
-    )
 
+    def __init__(self, probe_sample: DataFrame, history_sample: DataFrame, position: str):
+        """Both samples have the column ``CELL``, and that of the history also has ``position``."""
+        slice_size = F.lit(ROWS_PER_SLICE * SAMPLE_FRACTION)
+        # Each slice needs its own copy of the cell's history, so it is given at least as many probes
+        # as that history has rows. The copies then never outweigh the probes.
+        probes_per_slice = F.greatest(F.approx_count_distinct(position, rsd=0.2), slice_size)
+        slices = F.least(F.ceil(F.count_if(F.isnull(position)) / probes_per_slice), F.lit(MAX_SLICES))
+        self._position = position
+        self._spark = probe_sample.sparkSession
+        self._cells = (
+            union_all([probe_sample, history_sample])
+            .groupBy(CELL)
+            .agg(
+                F.greatest(slices, F.lit(1)).cast("int").alias("_slices"),
+                (F.count(position) > slice_size).alias("_crowded"),
+                F.count("*").alias("_size"),
+            )
+            .where("_slices > 1 OR _crowded")
+            .orderBy(F.desc("_size"))
+            .limit(MAX_HOT_CELLS)
+            .toArrow()
+        )
 
-def salt_cells(rows: DataFrame, hot: DataFrame, is_probe: Column, position: str) -> DataFrame:
-    """Add a salt: a probe goes to one slice of its cell, and any other row to all of them.
+    def thin_out(self, history: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply ``reduce``, an aggregate, to just the cells that are crowded with history rows."""
+        crowded = self._cells.filter(pc.field("_crowded")).select([CELL])
+        if not crowded.num_rows:
+            return history
+        cells = F.broadcast(self._spark.createDataFrame(crowded))
+        return union_all([history.join(cells, CELL, "anti"), reduce(history.join(cells, CELL, "semi"))])
 
-    Mixing in the input partition spreads even exact copies, and unlike a random salt it comes out
-    the same when a lost task is run again.
-    """
-    slices = F.coalesce("_slices", F.lit(1))
-    own_slice = F.pmod(F.hash(position, F.spark_partition_id()), slices)
-    salts = F.when(is_probe, F.array(own_slice)).otherwise(F.sequence(F.lit(0), slices - 1))
-    return rows.join(F.broadcast(hot), CELL, "left").withColumn(SALT, F.explode(salts))
+    def salt(self, rows: DataFrame, is_probe: Column) -> DataFrame:
+        """Add ``SALT``: a probe goes to one slice of its cell, and any other row to all of them.
+
+        Mixing in the input partition spreads even exact copies, and unlike a random salt it comes out
+        the same when a lost task is run again.
+        """
+        sliced = self._cells.filter(pc.field("_slices") > 1).select([CELL, "_slices"])
+        if not sliced.num_rows:
+            return rows.withColumn(SALT, F.lit(0))
+        slices = F.coalesce("_slices", F.lit(1))
+        own_slice = F.pmod(F.hash(self._position, F.spark_partition_id()), slices)
+        salts = F.when(is_probe, F.array(own_slice)).otherwise(F.sequence(F.lit(0), slices - 1))
+        cells = F.broadcast(self._spark.createDataFrame(sliced))
+        return rows.join(cells, CELL, "left").withColumn(SALT, F.explode(salts))
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:

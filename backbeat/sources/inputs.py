@@ -35,7 +35,7 @@ def check_stored_columns(spark: SparkSession, path: str, schema: StructType) ->
     try:
         stored = spark.read.parquet(path).schema
     except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+        if "Unable to infer schema" in str(error):
             return
         raise
     zoned = [

@@ -1,12 +1,14 @@
 """Play events: their schema, and their form as JSON messages on a topic."""
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, LongType, StructType
 
 from backbeat.definitions import EVENT_TIME
-from backbeat.functions.logic import all_of, evaluated_once, first_broken
-from backbeat.operators.frames import union_all
+from backbeat.functions.logic import all_of, filter_barrier, first_broken
+from backbeat.operators.frames import named, union_all
 from backbeat.sources.inputs import read_declared
 
 PLAYS = (
@@ -31,6 +33,22 @@ REASON = "reason"
 _ISO_INSTANT = (
     r"\A\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?(Z|[+-]\d\d:[0-5]\d)\z"
 )
+# The other fields must be one of a few texts, which no value of another JSON type can equal.
+_JSON_TYPES = {
+    "event_id": "STRING",
+    "user_id": "STRING",
+    "track_id": "STRING",
+    "played_ms": "BIGINT",
+    "track_len_ms": "BIGINT",
+    "skipped": "BOOLEAN",
+}
+# All nine fields in order, without white space, escapes, nulls or numbers that could overflow.
+# Java tests a spelled-out character class with one table lookup, and ranges one after the other.
+_PLAIN_TEXT = f'"[{string.ascii_letters}{string.digits}_:.+-]*+"'
+_PLAIN_VALUES = {LongType(): r"(?:0|-?[1-9]\d{0,17}+)", BooleanType(): "(?:true|false)"}
+_PLAIN_FIELDS = [f'"{field.name}":{_PLAIN_VALUES.get(field.dataType, _PLAIN_TEXT)}' for field in PLAYS]
+_USUAL_LAYOUT = r"\A\{" + ",".join(_PLAIN_FIELDS) + r"\}\z"
+_VALUE = '":"?+([^",]*+)'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -69,60 +87,71 @@ def encode_plays(plays: DataFrame) -> DataFrame:
 def decode_plays(messages: DataFrame) -> DataFrame:
     """Add the nine fields of each ``payload``, and the first ``reason`` why it is invalid, if any.
 
-    Works on tables and streams, parses each payload once and fails on none. Fields are read as
-    variants, because a typed read would turn the number 7 into the text "7" without complaint.
+    Works on tables and streams, reads each payload once and fails on none.
     """
-    fields = {name: F.col(f"_object.{name}") for name in PLAYS.names}
-    kinds = {name: F.coalesce(F.schema_of_variant(v), F.lit("VOID")) for name, v in fields.items()}
-    json_types = {field.name: field.dataType.simpleString().upper() for field in PLAYS}
-    json_types[EVENT_TIME] = "STRING"
-    values = {
-        name: F.when(kinds[name] == kind, fields[name].try_cast(kind))
-        for name, kind in json_types.items()
-    }
-    time_text = values[EVENT_TIME]
-    values[EVENT_TIME] = F.when(time_text.rlike(_ISO_INSTANT), time_text.try_cast("timestamp"))
-
-    def unless_absent(name: str, rule: Column) -> Column:
-        return rule | (kinds[name] == "VOID")
-
-    optional = ("event_id", "user_id", "played_ms", "track_len_ms", "skipped")
+    text = {name: F.col("_texts")[index] for index, name in enumerate(PLAYS.names)}
+    values = {field.name: text[field.name].try_cast(field.dataType) for field in PLAYS}
+    values[EVENT_TIME] = F.when(text[EVENT_TIME].rlike(_ISO_INSTANT), values[EVENT_TIME])
     rules = {
-        "bad_json": F.isnotnull("_object"),
+        "bad_json": F.isnotnull("_texts"),
         "bad_time": F.isnotnull(EVENT_TIME),
         "bad_track": F.isnotnull("track_id"),
-        "bad_type": all_of(unless_absent(name, F.isnotnull(name)) for name in optional),
-        "bad_genre": unless_absent("genre", F.col("genre").isin(*MESSAGE_GENRES)),
-        "bad_device": unless_absent("device", F.col("device").isin(*DEVICES)),
+        "bad_type": F.col("_well_typed"),
+        "bad_genre": F.isnull("genre") | F.col("genre").isin(*MESSAGE_GENRES),
+        "bad_device": F.isnull("device") | F.col("device").isin(*DEVICES),
     }
-    decoded = {name: F.col(name) for name in PLAYS.names} | {REASON: first_broken(rules)}
+    reason = filter_barrier(first_broken(rules)).alias(REASON)
+    return _with_field_texts(messages).withColumns(values).select(*messages.columns, *PLAYS.names, reason)
+
+
+def _with_field_texts(messages: DataFrame) -> DataFrame:
+    """Add ``_well_typed`` and ``_texts``, the fields as text, or null for anything but one JSON object.
+
+    Nearly all payloads are laid out as ``encode_plays`` writes them. A pattern proves that, and their
+    values are simply cut out. Only the others go through the much slower JSON parser.
+    """
+    payload = F.col("payload")
+    cut_out = F.when(payload.rlike(_USUAL_LAYOUT), F.regexp_extract_all(payload, F.lit(_VALUE)))
+    fields = {name: F.col(f"_object.{name}") for name in PLAYS.names}
+    kinds = {name: F.coalesce(F.schema_of_variant(fields[name]), F.lit("VOID")) for name in _JSON_TYPES}
+    for name, kind in _JSON_TYPES.items():
+        fields[name] = F.when(F.col(f"_{name}_kind") == kind, fields[name].cast("string"))
+    parsed = F.when(F.isnotnull("_object"), F.array(*fields.values()))
+    well_typed = all_of(F.col(f"_{name}_kind").isin(kind, "VOID") for name, kind in _JSON_TYPES.items())
     return (
-        _with_json_object(messages)
-        .withColumns(values)
-        .select(*messages.columns, evaluated_once(decoded))
+        messages.withColumn("_cut_out", cut_out)
+        .withColumn("_parsed", _parse(F.when(F.isnull("_cut_out"), payload)))
+        .withColumn("_object", _only_object())
+        .withColumns({f"_{name}_kind": kind for name, kind in kinds.items()})
+        .withColumns({"_texts": F.coalesce("_cut_out", parsed), "_well_typed": well_typed})
     )
 
 
-def _with_json_object(messages: DataFrame) -> DataFrame:
-    """Add ``_object``, the payload's known fields, or null unless it is exactly one JSON object.
+def _marker() -> Column:
+    return F.xxhash64("payload").cast("string")
+
+
+def _parse(payload: Column) -> Column:
+    """The payload as the middle element of a list, between two markers that hold its hash.
 
-    Spark's parser stops after the first value and ignores whatever follows. So the payload is
-    parsed as the middle element of a list, between two markers that hold its hash: anything cut off
-    or left over breaks the list, and a payload cannot forge the markers.
+    Spark's parser stops after the first value and ignores whatever follows. Here anything cut off or
+    left over breaks the list, and a payload cannot forge the markers. Fields whose JSON type matters
+    are read as variants, because a typed read turns the number 7 into the text "7" without complaint.
     """
-    digest = F.xxhash64("payload")
-    marker = F.concat(F.lit('{"marker":'), digest.cast("string"), F.lit("}"))
-    text = F.concat(F.lit('{"list":['), marker, F.lit(","), "payload", F.lit(","), marker, F.lit("]}"))
-    element = ", ".join(f"{name} variant" for name in [*PLAYS.names, "marker"])
-    parsed = F.from_json(text, f"list array<struct<{element}>>, corrupt string", _STRICT_JSON)
+    marker = F.concat(F.lit('{"marker":"'), _marker(), F.lit('"}'))
+    wrapped = F.concat(F.lit('{"list":['), marker, F.lit(","), payload, F.lit(","), marker, F.lit("]}"))
+    fields = [f"{name} {'variant' if name in _JSON_TYPES else 'string'}" for name in [*PLAYS.names, "marker"]]
+    schema = f"list array<struct<{', '.join(fields)}>>, corrupt string"
+    return F.from_json(F.when(payload.isNotNull(), wrapped), schema, _STRICT_JSON)
+
+
+def _only_object() -> Column:
+    """The middle element of ``_parsed``, if the list is intact."""
     before, payload, after = (F.get("_parsed.list", index) for index in range(3))
     intact = (
         F.isnull("_parsed.corrupt")
         & (F.size("_parsed.list") == 3)
-        & all_of(end["marker"].try_cast("long") == digest for end in (before, after))
-    )
-    return (
-        messages.select("*", evaluated_once({"_parsed": parsed}))
-        .withColumn("_object", F.when(intact, payload))
-        .drop("_parsed")
+        & (before["marker"] == _marker())
+        & (after["marker"] == before["marker"])
     )
+    return F.when(intact, payload)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, IntegralType, LongType, StructType
 
 from backbeat.definitions import FeatureService, struct_of
-from backbeat.functions.logic import all_of, evaluated_once, first_broken
+from backbeat.functions.logic import all_of, filter_barrier, first_broken, present
 from backbeat.sources.plays import REASON
 
 REQUEST_EPOCH = "request_ts_epoch"
@@ -22,14 +22,15 @@ REQUESTS = (
 )
 SERVER_LOG = StructType().add("line_id", "long").add("line", "string")
 
-RECORD_START = "request_id="
-
-# A served record in the text log. Each id runs up to the next label and is never backtracked into.
-_RECORD = (
-    r"(?s)\A(?>.*?request_id=)(?>(.*?) user_id=)(?>(.*?) track_id=)(?>(.*?) ts=)"
-    r"([^ ]*+) p_skip=([^ ]*+) features=\{(.*)\}\z"
-)
-_RECORD_PARTS = (*REQUESTS.names, SCORE, "pairs")
+# The labels of a served record in the text log, in order. Each value runs up to the next label.
+_LABELS = {
+    "request_id": "request_id=",
+    "user_id": " user_id=",
+    "track_id": " track_id=",
+    REQUEST_EPOCH: " ts=",
+    SCORE: " p_skip=",
+    "pairs": " features={",
+}
 _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 
@@ -60,17 +61,11 @@ def parse_served_lines(lines: DataFrame, service: FeatureService) -> DataFrame:
     Absent features and the word ``null`` give null, names that the service lacks are ignored, and
     the score may have a decimal comma.
     """
-    parts = {
-        name: F.regexp_extract("line", _RECORD, group)
-        for group, name in enumerate(_RECORD_PARTS, start=1)
-    }
-    # The appended pair is found only if the record has none of that name.
+    # A pair added at the end is the first of its name only if the record has none.
+    defaults = "".join(f", {name}=null" for name in service.feature_names)
+    unbraced = F.when(F.col("pairs").endswith("}"), F.left("pairs", F.length("pairs") - 1))
     texts = {
-        name: F.regexp_extract(
-            F.concat(F.lit(", "), "pairs", F.lit(f", {name}=null, ")),
-            rf"(?s), {re.escape(name)}=(.*?), ",
-            1,
-        )
+        f"_{name}_text": F.regexp_extract("pairs", rf", {re.escape(name)}=((?:[^,]++|,(?! ))*+)", 1)
         for name in service.feature_names
     }
     ids = {name: F.nullif(name, F.lit("null")) for name in REQUESTS.names if name != REQUEST_EPOCH}
@@ -78,20 +73,30 @@ def parse_served_lines(lines: DataFrame, service: FeatureService) -> DataFrame:
         REQUEST_EPOCH: _typed(F.col(REQUEST_EPOCH), LongType()),
         SCORE: _typed(F.translate(SCORE, ",", "."), DoubleType()),
     }
-    features = {field.name: _typed(F.col(field.name), field.dtype) for field in service.features}
+    features = {field.name: _typed(F.col(f"_{field.name}_text"), field.dtype) for field in service.features}
     rules = {
-        "incomplete": all_of(number.isNotNull() for number in numbers.values()),
-        "bad_value": all_of(v.isNotNull() | (F.col(name) == "null") for name, v in features.items()),
+        "incomplete": present(*numbers, "pairs"),
+        "bad_value": all_of(F.isnotnull(name) | (F.col(f"_{name}_text") == "null") for name in features),
     }
-    record = ids | numbers | features | {REASON: first_broken(rules)}
     return (
-        lines.where(F.col("line").contains(RECORD_START))
-        .select("*", evaluated_once(parts))
+        _split_at_labels(lines.where(F.col("line").contains(_LABELS["request_id"])))
+        .withColumn("pairs", F.concat(F.lit(", "), unbraced, F.lit(defaults)))
         .withColumns(texts)
-        .select(*lines.columns, evaluated_once(record))
+        .withColumns(ids | numbers | features)
+        .select(*lines.columns, *ids, *numbers, *features, filter_barrier(first_broken(rules)).alias(REASON))
     )
 
 
+def _split_at_labels(lines: DataFrame) -> DataFrame:
+    """Add the text after each label. From the first label that a line lacks, all are null."""
+    lines, previous = lines.withColumn("prefix", F.col("line")), "prefix"
+    for name, label in _LABELS.items():
+        after = F.substr(F.col(previous), F.nullif(F.instr(previous, label), F.lit(0)) + len(label))
+        lines = lines.withColumns({name: after, previous: F.substring_index(previous, label, 1)})
+        previous = name
+    return lines
+
+
 def _typed(text: Column, dtype: DataType) -> Column:
     """``text`` as a finite value of ``dtype``, or null. A plain cast also takes "NaN" or "yes"."""
     value = text.try_cast(dtype)
