@@ -50,8 +50,8 @@ class SqlOfflineStore:
     def replace(self, view: FeatureView, rows: DataFrame) -> None:
         """Make ``rows`` the content of the view's table, creating it if absent.
 
-        Executors insert into a staging table in parallel, and one transaction then swaps the two
-        tables' names. Any failure leaves the old rows in place.
+        Executors insert into a staging table in parallel, and one transaction then moves the rows
+        over. Any failure leaves the old rows in place.
         """
         rows = stage(conform(rows, view.schema, f"rows for SQL table {view.name}"))
         expected = rows.count()
@@ -61,11 +61,21 @@ class SqlOfflineStore:
                 self._insert(rows, staging)
                 # A task that is lost just after its commit runs again and inserts its rows twice.
                 if self._first_row(f"SELECT COUNT(*) FROM {staging}") == [expected]:
-                    renames = [(view.name, f"{staging}_old"), (staging, view.name), (f"{staging}_old", staging)]
-                    self._transact(*[self._dialect.renameTable(old, new) for old, new in renames])
+                    columns = self._column_list(view)
+                    self._transact(
+                        f"TRUNCATE TABLE {view.name}",
+                        f"INSERT INTO {view.name} ({columns}) SELECT {columns} FROM {staging}",
+                    )
                     return
         raise RuntimeError(f"could not stage exactly {expected} rows for {view.name}")
 
+    def append(self, view: FeatureView, rows: DataFrame) -> None:
+        """Add ``rows`` to the view's table, creating it if absent.
+
+        Each task commits on its own, so a retry can leave copies, which no point-in-time read minds.
+        """
+        self._insert(conform(rows, view.schema, f"rows for SQL table {view.name}"), view.name)
+
     def read(
         self, view: FeatureView, start: datetime | None = None, end: datetime | None = None
     ) -> DataFrame:
