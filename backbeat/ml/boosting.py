@@ -3,6 +3,8 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.java_collections import JavaArray
+from py4j.java_gateway import JavaClass
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -78,12 +80,20 @@ class BoostedModel:
 
     def first_trees(self, spark: SparkSession, n_trees: int) -> "BoostedModel":
         """The model that the same fit would have given had it stopped after ``n_trees``."""
-        whole, jvm = self.trees._java_obj, spark._jvm
+        gateway, whole = spark.sparkContext._gateway, self.trees._java_obj
+        ml = gateway.jvm.org.apache.spark.ml
         n_trees = min(n_trees, self.trees.getNumTrees)
-        shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+
+        def head(array: JavaArray, element: JavaClass) -> JavaArray:
+            copy = gateway.new_array(element, n_trees)
+            gateway.jvm.java.lang.System.arraycopy(array, 0, copy, 0, n_trees)
+            return copy
+
+        # PySpark has no constructor for a model, so this calls that of the JVM class.
+        shorter = ml.classification.GBTClassificationModel(
             whole.uid(),
-            jvm.java.util.Arrays.copyOf(whole.trees(), n_trees),
-            jvm.java.util.Arrays.copyOf(whole.treeWeights(), n_trees),
+            head(whole.trees(), ml.regression.DecisionTreeRegressionModel),
+            head(whole.treeWeights(), gateway.jvm.double),
             whole.numFeatures(),
             whole.numClasses(),
         )

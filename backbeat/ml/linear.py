@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from backbeat.functions.encoding import check_model_inputs, sigmoid
 from backbeat.ml.boosting import LABEL
-from backbeat.operators.frames import summarise
+from backbeat.operators.frames import summarise_elements
 from backbeat.sources.tables import Table
 
 _TERMS = (
@@ -49,7 +49,7 @@ class LogisticModel:
     ) -> "LogisticModel":
         """Minimise the mean log loss plus ``penalty`` times the sum of the squared weights."""
         check_model_inputs(examples.schema, feature_names)
-        terms = [Term(*row) for row in _moments(examples, feature_names).collect()]
+        terms = _unweighted_terms(examples, feature_names)
         vector = array_to_vector(F.array(*[term.standardised() for term in terms]))
         fitted = LogisticRegression(
             regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=500
@@ -83,10 +83,9 @@ def _number(feature: str) -> Column:
     return F.coalesce(F.col(feature).cast("double"), F.lit(0.0))
 
 
-def _moments(examples: DataFrame, feature_names: Sequence[str]) -> DataFrame:
-    def line(name: str) -> dict[str, Column]:
-        value = _number(name)
-        deviation = F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0)
-        return {"feature": F.lit(name), "mean": F.avg(value), "deviation": deviation}
-
-    return summarise(examples, map(line, feature_names))
+def _unweighted_terms(examples: DataFrame, feature_names: Sequence[str]) -> list[Term]:
+    deviation = F.when(F.min("value") < F.max("value"), F.stddev_pop("value")).otherwise(0.0)
+    moments = {"mean": F.avg("value"), "deviation": deviation}
+    values = F.array(*map(_number, feature_names))
+    found = {row.name: row for row in summarise_elements(examples, values, feature_names, moments).collect()}
+    return [Term(*found[name]) for name in feature_names]

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from backbeat.definitions import EVENT_TIME
 from backbeat.functions import utc
-from backbeat.functions.logic import present
+from backbeat.functions.logic import all_of, present
 from backbeat.operators.frames import greatest_per_key, union_all
-from backbeat.operators.skew import CELL, SALT, HotCells, sample
+from backbeat.operators.skew import CELL, HotCells, sample
 
 # A row that outlives its period is copied into the next one. This makes that a quarter of the rows.
 _TTLS_PER_PERIOD = 4
@@ -27,7 +27,6 @@ _PERIOD_WITHOUT_TTL = timedelta(days=4)
 
 _CLOCK = "_clock"
 _PERIOD = "_period"
-_IS_PROBE = "_is_probe"
 
 
 @dataclass(frozen=True)
@@ -68,9 +67,9 @@ def asof_join(
         return probes
     probe_cells = F.explode(F.array(*[timeline.cell(timeline.clock(time)) for timeline in timelines]))
     history_samples = [
-        sample(timeline.usable_rows(history)).select(timeline.cell(F.col(_CLOCK)).alias(CELL), _CLOCK)
+        sample(rows).select(timeline.cell(F.col(_CLOCK)).alias(CELL), _CLOCK)
         for timeline in timelines
-        for history in timeline.histories
+        for rows in timeline.usable_rows.values()
     ]
     hot = HotCells(sample(probes).select(probe_cells.alias(CELL)), union_all(history_samples), _CLOCK)
     joined = probes
@@ -113,6 +112,7 @@ class _Timeline:
         self.probe_time = probe_time
         self.forward = forward
         self.best = F.min if forward else F.max
+        self.usable_rows = {history.name: self._usable_rows(history) for history in histories}
 
     def clock(self, time: Column | str) -> Column:
         return -F.unix_micros(time) if self.forward else F.unix_micros(time)
@@ -123,42 +123,45 @@ class _Timeline:
     def cell(self, clock: Column) -> Column:
         return F.xxhash64(*self.keys, self.period(clock))
 
-    def usable_rows(self, history: History) -> DataFrame:
-        """The keys, the clock and the struct that a match would add to a probe."""
-        values = [name for name in history.rows.columns if name not in (*self.keys, EVENT_TIME)]
-        return history.rows.where(present(*self.keys, EVENT_TIME)).select(
-            *self.keys,
-            self.clock(EVENT_TIME).alias(_CLOCK),
-            F.struct(EVENT_TIME, *values).alias(history.name),
-        )
-
     def join(self, probes: DataFrame, unjoined: DataFrame, hot: HotCells) -> DataFrame:
         """``unjoined`` is ``probes`` before any other timeline was joined, and cheaper to read."""
         names = [history.name for history in self.histories]
         clock = self.clock(self.probe_time)
-        placed = probes.withColumns({_CLOCK: clock, _PERIOD: self.period(clock), _IS_PROBE: F.lit(True)})
+        placed = probes.withColumns({_CLOCK: clock, _PERIOD: self.period(clock)})
         rows = union_all([placed, *[self._entries(history, unjoined, hot) for history in self.histories]])
-        best_last = [F.desc(name) if self.forward else F.asc(name) for name in names]
+        is_probe = all_of(F.isnull(name) for name in names)
+        # At one instant the best history row comes after the others, and the probes after it.
+        best_last = F.desc_nulls_last if self.forward else F.asc_nulls_last
         so_far = (
-            Window.partitionBy(CELL, SALT, *self.keys, _PERIOD)
-            .orderBy(_CLOCK, F.asc_nulls_first(_IS_PROBE), *best_last)
+            Window.partitionBy(CELL, *self.keys)
+            .orderBy(_CLOCK, *map(best_last, names))
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         return (
-            hot.salt(rows.withColumn(CELL, F.xxhash64(*self.keys, _PERIOD)), F.col(_IS_PROBE))
-            .withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in names})
-            .where(_IS_PROBE)
+            hot.salt(rows.withColumn(CELL, F.xxhash64(*self.keys, _PERIOD)), is_probe)
+            .withColumns({f"_last_{name}": F.last(name, ignorenulls=True).over(so_far) for name in names})
+            .where(is_probe)
             .select(*probes.columns, *map(self._unless_expired, self.histories))
         )
 
+    def _usable_rows(self, history: History) -> DataFrame:
+        """The keys, the clock and the struct that a match would add to a probe."""
+        values = [name for name in history.rows.columns if name not in (*self.keys, EVENT_TIME)]
+        return history.rows.where(present(*self.keys, EVENT_TIME)).select(
+            *self.keys,
+            self.clock(EVENT_TIME).alias(_CLOCK),
+            F.struct(EVENT_TIME, *values).alias(history.name),
+        )
+
     def _entries(self, history: History, probes: DataFrame, hot: HotCells) -> DataFrame:
         """Each history row in every period where it could be a probe's match."""
         best_row = self.best(history.name).alias(history.name)
         own_period = self.period(F.col(_CLOCK))
         entries = hot.thin_out(
-            self.usable_rows(history).withColumn(CELL, self.cell(F.col(_CLOCK))),
+            self.usable_rows[history.name],
+            self.cell(F.col(_CLOCK)),
             lambda crowded: crowded.groupBy(*self.keys, _CLOCK).agg(best_row),
-        ).drop(CELL)
+        )
         if history.ttl is not None:
             last_period = self.period(F.col(_CLOCK) + utc.micros(history.ttl))
             return entries.withColumn(_PERIOD, F.explode(F.sequence(own_period, last_period)))
@@ -179,7 +182,8 @@ class _Timeline:
         )
 
     def _unless_expired(self, history: History) -> Column:
-        if history.ttl is None:
-            return F.col(history.name)
-        age = F.col(_CLOCK) - self.clock(f"{history.name}.{EVENT_TIME}")
-        return F.when(age <= utc.micros(history.ttl), F.col(history.name)).alias(history.name)
+        last = F.col(f"_last_{history.name}")
+        if history.ttl is not None:
+            age = F.col(_CLOCK) - self.clock(last[EVENT_TIME])
+            last = F.when(age <= utc.micros(history.ttl), last)
+        return last.alias(history.name)

@@ -43,3 +43,17 @@ def summarise(
     """
     report = F.array(*[F.struct(*named(line)) for line in lines])
     return rows.groupBy(*by).agg(report.alias("_report")).select(*by, F.inline("_report"))
+
+
+def summarise_elements(
+    rows: DataFrame, values: Column, names: Sequence[str | int], aggregates: Mapping[str, Column]
+) -> DataFrame:
+    """One row per position of the array ``values``: its ``name``, and aggregates of its ``value``.
+
+    Use this where ``summarise`` would need so many aggregates that Spark could not compile them into
+    one loop. Without rows, all aggregates are null, even the counts.
+    """
+    elements = rows.select("*", F.posexplode_outer(values).alias("_position", "value"))
+    lines = rows.sparkSession.range(1).select(F.posexplode(F.lit(list(names))).alias("_position", "name"))
+    results = elements.groupBy("_position").agg(*named(aggregates))
+    return lines.join(results, "_position", "left").drop("_position")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,74 +10,80 @@ from pyspark.sql import functions as F
 from backbeat.operators.frames import stack, union_all
 
 CELL = "_cell"
-SALT = "_salt"
 
 ROWS_PER_SLICE = 20_000
 SAMPLE_FRACTION = 0.005
 MAX_SLICES = 10_000
-# Bounds the list of hot cells, which is collected and broadcast, to about a megabyte. A cell that
+# Bounds the list of hot cells, which is collected and broadcast, to a few megabytes. A cell that
 # does not make the list holds less than one in this many rows, and is processed unsplit.
 MAX_HOT_CELLS = 100_000
 
 
 def sample(rows: DataFrame) -> DataFrame:
-    """The sample that ``HotCells`` expects."""
+    """The sample that sizes are estimated from. It decides where rows are processed, never a result."""
     return rows.sample(fraction=SAMPLE_FRACTION, seed=0)
 
 
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is rare enough for one task, and all the others."""
+    cell = F.xxhash64(*keys)
+    sizes = sample(rows).groupBy(cell.alias(CELL)).agg(F.count("*").alias("_size"))
+    return _split(rows, cell, _largest(sizes.where(F.col("_size") > _sampled_slice())))
+
+
 class HotCells:
     """The cells of a window over probes and history rows that are too large for one task.
 
-    A cell is a hash of the columns that the window is partitioned by. Sizes are estimated from
-    samples of both sides, which decide only where rows are processed and never what the result is.
-    Where no cell is hot, the methods leave the plan as it is.
+    A cell is a hash of the columns that the window is partitioned by. Where no cell is hot, the
+    methods leave the plan as it is.
     """
 
     def __init__(self, probe_sample: DataFrame, history_sample: DataFrame, position: str):
         """Both samples have the column ``CELL``, and that of the history also has ``position``."""
-        slice_size = F.lit(ROWS_PER_SLICE * SAMPLE_FRACTION)
         # Each slice needs its own copy of the cell's history, so it is given at least as many probes
         # as that history has rows. The copies then never outweigh the probes.
-        probes_per_slice = F.greatest(F.approx_count_distinct(position, rsd=0.2), slice_size)
+        probes_per_slice = F.greatest(F.approx_count_distinct(position, rsd=0.2), _sampled_slice())
         slices = F.least(F.ceil(F.count_if(F.isnull(position)) / probes_per_slice), F.lit(MAX_SLICES))
         self._position = position
-        self._spark = probe_sample.sparkSession
-        self._cells = (
+        self._cells = _largest(
             union_all([probe_sample, history_sample])
             .groupBy(CELL)
             .agg(
                 F.greatest(slices, F.lit(1)).cast("int").alias("_slices"),
-                (F.count(position) > slice_size).alias("_crowded"),
+                (F.count(position) > _sampled_slice()).alias("_crowded"),
                 F.count("*").alias("_size"),
             )
             .where("_slices > 1 OR _crowded")
-            .orderBy(F.desc("_size"))
-            .limit(MAX_HOT_CELLS)
-            .toArrow()
         )
 
-    def thin_out(self, history: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def thin_out(
+        self, history: DataFrame, cell: Column, reduce: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
         """Apply ``reduce``, an aggregate, to just the cells that are crowded with history rows."""
-        crowded = self._cells.filter(pc.field("_crowded")).select([CELL])
+        crowded = self._cells.filter(pc.field("_crowded"))
         if not crowded.num_rows:
             return history
-        cells = F.broadcast(self._spark.createDataFrame(crowded))
-        return union_all([history.join(cells, CELL, "anti"), reduce(history.join(cells, CELL, "semi"))])
+        ordinary, hot = _split(history, cell, crowded)
+        return ordinary.unionByName(reduce(hot))
 
     def salt(self, rows: DataFrame, is_probe: Column) -> DataFrame:
-        """Add ``SALT``: a probe goes to one slice of its cell, and any other row to all of them.
+        """Replace a hot ``CELL`` by slices: a probe goes to one of them, and any other row to all.
 
         Mixing in the input partition spreads even exact copies, and unlike a random salt it comes out
         the same when a lost task is run again.
         """
         sliced = self._cells.filter(pc.field("_slices") > 1).select([CELL, "_slices"])
         if not sliced.num_rows:
-            return rows.withColumn(SALT, F.lit(0))
+            return rows
         slices = F.coalesce("_slices", F.lit(1))
         own_slice = F.pmod(F.hash(self._position, F.spark_partition_id()), slices)
         salts = F.when(is_probe, F.array(own_slice)).otherwise(F.sequence(F.lit(0), slices - 1))
-        cells = F.broadcast(self._spark.createDataFrame(sliced))
-        return rows.join(cells, CELL, "left").withColumn(SALT, F.explode(salts))
+        return (
+            rows.join(F.broadcast(rows.sparkSession.createDataFrame(sliced)), CELL, "left")
+            .withColumn("_salt", F.explode(salts))
+            .withColumn(CELL, F.col(CELL).bitwiseXOR(F.col("_salt")))
+            .select(*rows.columns)
+        )
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
@@ -99,3 +106,19 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
         .agg(F.count("*").alias("n_rows"), F.lit(total).cast("long").alias("total_rows"))
         .where(F.col("n_rows") / F.col("total_rows") >= share)
     )
+
+
+def _sampled_slice() -> Column:
+    return F.lit(ROWS_PER_SLICE * SAMPLE_FRACTION)
+
+
+def _largest(cells: DataFrame) -> pa.Table:
+    return cells.orderBy(F.desc("_size")).limit(MAX_HOT_CELLS).toArrow()
+
+
+def _split(rows: DataFrame, cell: Column, cells: pa.Table) -> tuple[DataFrame, DataFrame]:
+    """The rows outside ``cells``, which come from ``_largest``, and those inside."""
+    if not cells.num_rows:
+        return rows, rows.limit(0)
+    listed = F.broadcast(rows.sparkSession.createDataFrame(cells.select([CELL])))
+    return rows.join(listed, cell == F.col(CELL), "anti"), rows.join(listed, cell == F.col(CELL), "semi")

@@ -4,29 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backbeat.plans.service import SKIP_V1
-from backbeat.plans.workspace import INPUTS, Workspace, accepted, rejected
+from backbeat.plans.workspace import Workspace, accepted, rejected
 from backbeat.session import run_together, stage
 from backbeat.sources.plays import REASON
-from backbeat.sources.served import pack_served, parse_served_lines
+from backbeat.sources.served import parse_served_lines
+from backbeat.sources.tables import Batch, Log
+
+_SOURCE = "server_log"
 
 
 def parse_served_log(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Parse the served records in the server's text log and append them to the served log table.
 
     Other lines are passed over. One that starts a record but is ``incomplete`` or has a
-    ``bad_value`` is quarantined. Returns the records with their line ids and a column per feature.
+    ``bad_value`` is quarantined. A later run appends only the lines with greater ids than before.
+    Returns all the records of the text log, with their line ids and a column per feature.
     """
     ws = Workspace(spark, data_dir, work_dir)
-    parsed = stage(
-        parse_served_lines(ws.read("server_log"), SKIP_V1).withColumn(
-            "line", F.when(F.isnotnull(REASON), F.col("line"))
-        )
-    )
+    only_if_bad = F.when(F.isnotnull(REASON), F.col("line"))
+    parsed = stage(parse_served_lines(ws.read(_SOURCE), SKIP_V1).withColumn("line", only_if_bad))
     records = accepted(parsed).drop("line")
-    bad_lines = rejected(parsed).select("line_id", "line", REASON)
-    run_together(
-        spark,
-        lambda: ws.log("served/log", INPUTS["served_features"]).append(pack_served(records, SKIP_V1)),
-        lambda: ws.log("quarantine/log_lines", bad_lines.schema).append(bad_lines),
-    )
+    last_line = parsed.agg(F.max("line_id")).first()[0]
+    if last_line is not None:
+        packed = records.withColumn("features", F.struct(*SKIP_V1.feature_names))
+        bad_lines = rejected(parsed).select("line_id", "line", REASON)
+        run_together(
+            spark,
+            lambda: _append_new_lines(ws.served_log(), packed, last_line),
+            lambda: _append_new_lines(ws.log("quarantine/log_lines", bad_lines.schema), bad_lines, last_line),
+        )
     return records
+
+
+def _append_new_lines(log: Log, rows: DataFrame, last_line: int) -> None:
+    imported = log.last_batch(_SOURCE)
+    if imported is not None:
+        rows = rows.where(F.col("line_id") > imported)
+    log.append(rows.select(*log.schema.names), Batch(_SOURCE, last_line))

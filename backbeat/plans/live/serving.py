@@ -18,8 +18,8 @@ from backbeat.plans.live.features import push_realtime_windows
 from backbeat.plans.monitoring.skew import with_expected_features
 from backbeat.plans.service import SKIP_V1
 from backbeat.plans.serving.publish import fill_empty_views
-from backbeat.plans.serving.scoring import serve
-from backbeat.plans.workspace import INPUTS, Workspace
+from backbeat.plans.serving.scoring import DEPLOYED, ModelChoice, serve
+from backbeat.plans.workspace import Workspace
 from backbeat.sources.served import REQUESTS, SCORE, request_time, unpack_served
 from backbeat.sources.tables import Batch, KeyedTable
 from backbeat.streaming.enrich import for_keys_of, history_for
@@ -29,6 +29,7 @@ from backbeat.streaming.runner import BACKLOG, Queries, StreamOptions
 
 RESPONSES = StructType([*REQUESTS]).add(SCORE, "double")
 
+_RESPONSE_LOG = "served/stream_responses"
 _MISMATCH_COUNTS = (
     StructType()
     .add("hour_end", "timestamp")
@@ -39,7 +40,12 @@ _MISMATCH_COUNTS = (
 
 
 def score_request_stream(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, stream: StreamOptions = BACKLOG
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    stream: StreamOptions = BACKLOG,
+    model: ModelChoice = DEPLOYED,
 ) -> DataFrame:
     """Answer requests as they come, each batch from the online store as it was last published.
 
@@ -48,8 +54,8 @@ def score_request_stream(
     ws = Workspace(spark, data_dir, work_dir)
     fill_empty_views(ws)
     with ws.queries("requests", stream) as queries:
-        _answer_requests(ws, queries, ws.stream("predict_requests", stream))
-    return ws.log("served/stream_responses", RESPONSES).read()
+        _answer_requests(ws, queries, ws.stream("predict_requests", stream), model)
+    return ws.log(_RESPONSE_LOG, RESPONSES).read()
 
 
 def live_serving_loop(
@@ -58,6 +64,7 @@ def live_serving_loop(
     work_dir: str | None = None,
     *,
     stream: StreamOptions = BACKLOG,
+    model: ModelChoice = DEPLOYED,
     tick_minutes: int = 120,
 ) -> DataFrame:
     """Run the window stream and the request stream together, on one changing online store.
@@ -72,10 +79,10 @@ def live_serving_loop(
     if stream.interval:
         with ws.queries("live", stream) as queries:
             push_realtime_windows(ws, queries, ws.stream("play_messages", stream), "live")
-            _answer_requests(ws, queries, ws.stream("predict_requests", stream))
+            _answer_requests(ws, queries, ws.stream("predict_requests", stream), model)
     else:
-        _replay_on_one_clock(ws, replace(stream, interval="100 milliseconds"), tick_minutes)
-    return unpack_served(ws.log("served/log", INPUTS["served_features"]).read())
+        _replay_on_one_clock(ws, replace(stream, interval="100 milliseconds"), model, tick_minutes)
+    return unpack_served(ws.served_log().read())
 
 
 def stream_outcome_join(
@@ -129,23 +136,25 @@ def stream_skew_monitor(
     return monitor.read().withColumn("different_share", F.col("n_different") / F.col("n_rows"))
 
 
-def _answer_requests(ws: Workspace, queries: Queries, requests: DataFrame) -> StreamingQuery:
-    model, responses = ws.deployed_model(), ws.log("served/stream_responses", RESPONSES)
+def _answer_requests(
+    ws: Workspace, queries: Queries, requests: DataFrame, model: ModelChoice
+) -> StreamingQuery:
+    scorer, responses = model.load(ws), ws.log(_RESPONSE_LOG, RESPONSES)
 
     def answer(rows: DataFrame, batch: Batch) -> None:
-        served = serve(ws, rows, for_keys_of(rows, ws.online.read), model, batch)
+        served = serve(ws, rows, for_keys_of(rows, ws.online.read), scorer, batch)
         responses.append(served.select(*RESPONSES.names), batch)
 
     return queries.each_batch("requests", requests, answer)
 
 
-def _replay_on_one_clock(ws: Workspace, stream: StreamOptions, tick_minutes: int) -> None:
+def _replay_on_one_clock(ws: Workspace, stream: StreamOptions, model: ModelChoice, tick_minutes: int) -> None:
     tick = tick_minutes * utc.MINUTE
     topic = Replay(ws.read("play_messages"), ws.path("replays/topic"), "appended_at", tick)
     requests = Replay(ws.read("predict_requests"), ws.path("replays/requests"), request_time(), tick)
     with ws.queries("replay", stream) as queries:
         pushing = push_realtime_windows(ws, queries, subscribe_at_latest(topic), "replay")
-        answering = _answer_requests(ws, queries, requests.stream())
+        answering = _answer_requests(ws, queries, requests.stream(), model)
         for now in [*topic.pending(), None]:
             pushing.processAllAvailable()
             requests.deliver(through=now)

@@ -7,15 +7,17 @@ from backbeat.functions import utc
 from backbeat.functions.encoding import feature_vector, margin_log_loss, sigmoid
 from backbeat.ml.boosting import LABEL
 from backbeat.ml.metrics import binary_metrics
-from backbeat.operators.frames import named, summarise
+from backbeat.operators.frames import named, stack, summarise, summarise_elements
 from backbeat.plans.features import training_examples, with_outcomes
 from backbeat.plans.monitoring.skew import with_expected_features
 from backbeat.plans.service import SKIP_V1
+from backbeat.plans.serving.scoring import DEPLOYED, ModelChoice
 from backbeat.plans.workspace import Workspace
 from backbeat.sources.served import REQUESTS, SCORE, request_time, unpack_served
 
 # Logged scores have four decimals and can be exactly 0 or 1, for which the loss would be infinite.
 _LOGGED_SCORE_CLIP = 0.000001
+_METRIC_NAMES = {"positive_rate": "skip_rate", "mean_score": "mean_p_skip"}
 
 
 def served_outcome_join(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -28,8 +30,47 @@ def served_daily_metrics(spark: SparkSession, data_dir: str, work_dir: str | Non
     """Per date, the log loss and area under the ROC curve of the served scores that have an outcome."""
     outcomes = served_outcome_join(spark, data_dir, work_dir)
     dated = outcomes.withColumn("request_date", utc.utc_date(request_time()))
-    return binary_metrics(dated, ["request_date"], SCORE, _LOGGED_SCORE_CLIP).withColumnsRenamed(
-        {"n_rows": "n_served", "positive_rate": "skip_rate", "mean_score": "mean_p_skip"}
+    metrics = binary_metrics(dated, ["request_date"], SCORE, _LOGGED_SCORE_CLIP)
+    return metrics.withColumnsRenamed({"n_rows": "n_served", **_METRIC_NAMES})
+
+
+def shadow_model_comparison(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, model: ModelChoice = DEPLOYED
+) -> DataFrame:
+    """Whether another model would have done better than the one that served the logged requests.
+
+    Returns a row for the ``logged`` scores and one for the ``shadow`` model's, both measured on the
+    requests that have an outcome.
+    """
+    ws = Workspace(spark, data_dir, work_dir)
+    labelled = served_outcome_join(spark, data_dir, ws.work_dir).where(F.isnotnull(LABEL))
+    both = model.load(ws).score(labelled.withColumnRenamed(SCORE, "logged"), "shadow")
+    lines = [{"model": F.lit(name), SCORE: F.col(name)} for name in ("logged", "shadow")]
+    metrics = binary_metrics(both.select(LABEL, stack(lines)), ["model"], SCORE, _LOGGED_SCORE_CLIP)
+    return metrics.drop("n_rows").withColumnsRenamed(_METRIC_NAMES)
+
+
+def model_file_parity(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, tolerance: float = 0.00001
+) -> DataFrame:
+    """Per date of logged traffic, how far the exported model file strays from the trees it was made of.
+
+    A file with another feature order or other thresholds fails no load and raises no error. It shows
+    here, as requests whose two probabilities differ by more than ``tolerance``.
+    """
+    ws = Workspace(spark, data_dir, work_dir)
+    scored = ws.model_file().score(unpack_served(ws.read("served_features")), "from_file")
+    vectors = {"from_trees": feature_vector(scored.schema, SKIP_V1.feature_names)}
+    date = utc.utc_date(request_time()).alias("request_date")
+    gap = F.abs(F.col("from_file") - F.col("from_trees"))
+    return (
+        scored.select(date, "from_file", *_probabilities(ws, vectors))
+        .groupBy("request_date")
+        .agg(
+            F.count("*").alias("n_requests"),
+            F.count_if(gap > tolerance).alias("n_different"),
+            F.max(gap).alias("max_abs_diff"),
+        )
     )
 
 
@@ -74,18 +115,13 @@ def staged_log_loss(
     trees, examples = ws.deployed_trees(), training_examples(ws.read("plays"), ws.offline.read)
     stages = range(0, trees.n_trees + 1, every)
     margins = trees.staged_margins(feature_vector(examples.schema, SKIP_V1.feature_names), stages)
-
-    def measure(index: int, n_trees: int) -> dict[str, Column]:
-        margin = F.col("margins")[index]
-        return {
-            "n_trees": F.lit(n_trees),
-            "n_examples": F.count("*"),
-            "log_loss": F.avg(margin_log_loss(margin, F.col(LABEL))),
-            "mean_p_skip": F.avg(sigmoid(margin)),
-        }
-
-    lines = [measure(index, n_trees) for index, n_trees in enumerate(stages)]
-    return summarise(examples.select(LABEL, margins.alias("margins")), lines).where("n_trees > 0")
+    measures = {
+        "n_examples": F.count("*"),
+        "log_loss": F.avg(margin_log_loss(F.col("value"), F.col(LABEL))),
+        "mean_p_skip": F.avg(sigmoid(F.col("value"))),
+    }
+    by_stage = summarise_elements(examples, margins, stages, measures).withColumnRenamed("name", "n_trees")
+    return by_stage.where("n_trees > 0").fillna(0, ["n_examples"])
 
 
 def view_outage_impact(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

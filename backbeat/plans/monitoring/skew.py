@@ -1,8 +1,8 @@
 """Differences between the features that were served and those that training sees."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from backbeat.definitions import EVENT_TIME, FeatureView
@@ -13,11 +13,9 @@ from backbeat.operators.drift import population_stability
 from backbeat.operators.frames import stack, summarise
 from backbeat.operators.lookup import lookup_join
 from backbeat.operators.retrieval import ViewReader, historical_features, rows_as_of
-from backbeat.operators.windows import COUNT, FIRST, LAST, sliding_runs, tumbling_sums
 from backbeat.plans.features import REALTIME_SLIDE, REALTIME_WINDOW
 from backbeat.plans.service import SKIP_V1, TRACK_REALTIME
 from backbeat.plans.workspace import Workspace
-from backbeat.session import stage
 from backbeat.sources.online import PUSH_ID
 from backbeat.sources.served import REQUESTS, request_time, unpack_served
 from backbeat.streaming.operators import ALLOWED_DISORDER
@@ -75,37 +73,26 @@ def skew_cause_breakdown(spark: SparkSession, data_dir: str, work_dir: str | Non
 def tumbling_sliding_gap(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per track, the gap between the clock-hour count that training sees and the sliding one served.
 
-    Both counts change only on whole minutes or just after them. So the plays are first reduced to
-    two instants per track and minute, weighted by the plays that each stands for.
+    The plays of a minute all see the same two counts, except that one exactly on the hour still sees
+    the hourly row that expires then. So they are first reduced to two weighted rows per minute.
     """
     plays = Workspace(spark, data_dir, work_dir).read("plays").where(present("track_id", EVENT_TIME))
-    just_after = utc.shift(utc.floor_time(EVENT_TIME, REALTIME_SLIDE), utc.MICROSECOND)
-    instants = stage(
-        plays.groupBy("track_id", F.least(EVENT_TIME, just_after).alias(EVENT_TIME)).agg(
-            F.count("*").alias("weight")
-        )
-    )
-    keys, measures = ["track_id"], {"plays": F.col("weight")}
-    hours = tumbling_sums(instants, keys, measures, REALTIME_WINDOW).drop(COUNT)
-    runs = sliding_runs(instants, keys, measures, REALTIME_WINDOW, REALTIME_SLIDE).select(
-        *keys, utc.period_start(F.col(FIRST), REALTIME_SLIDE).alias(EVENT_TIME), LAST, "plays"
-    )
-    histories = [
-        History("hour", hours, keys, TRACK_REALTIME.ttl),
-        History("run", stage(runs), keys, REALTIME_WINDOW),
-    ]
-    in_run = utc.period_index(EVENT_TIME, REALTIME_SLIDE) <= F.col(f"run.{LAST}")
-    hourly, sliding = F.zeroifnull("hour.plays"), F.when(in_run, F.col("run.plays")).otherwise(0)
+    minutes = plays.groupBy(
+        "track_id",
+        utc.floor_time(EVENT_TIME, REALTIME_SLIDE).alias(EVENT_TIME),
+        utc.on_grid(EVENT_TIME, REALTIME_WINDOW).alias("on_the_hour"),
+    ).agg(F.count("*").alias("plays"))
+    hourly, sliding = F.zeroifnull("hourly"), F.zeroifnull("sliding")
 
     def mean(value: Column) -> Column:
-        return F.sum(value.cast("double") * F.col("weight")) / F.sum("weight")
+        return F.sum(value.cast("double") * F.col("plays")) / F.sum("plays")
 
     return (
-        asof_join(instants, histories)
+        _with_both_counts(minutes)
         .groupBy("track_id")
         .agg(
-            F.sum("weight").alias("n_labels"),
-            F.sum(F.when(hourly != sliding, F.col("weight")).otherwise(0)).alias("n_different"),
+            F.sum("plays").alias("n_labels"),
+            F.sum(F.when(hourly != sliding, F.col("plays")).otherwise(0)).alias("n_different"),
             mean(hourly).alias("mean_hourly"),
             mean(sliding).alias("mean_sliding"),
             mean(F.abs(hourly - sliding)).alias("mean_abs_diff"),
@@ -167,3 +154,25 @@ def feature_drift_report(
 def with_expected_features(served: DataFrame, read: ViewReader) -> DataFrame:
     """Served records with, beside their ``features``, a column per feature as training sees it."""
     return historical_features(served, SKIP_V1, read, request_time())
+
+
+def _with_both_counts(minutes: DataFrame) -> DataFrame:
+    """Add the ``hourly`` and ``sliding`` sums of ``plays`` that each of a track's minutes sees.
+
+    A task scans one day of a track, to which the day before lends the minutes that are still in reach.
+    """
+    ttl = TRACK_REALTIME.ttl
+    own_day = utc.period_index(EVENT_TIME, utc.DAY)
+    last_day = utc.period_index(utc.shift(EVENT_TIME, ttl + REALTIME_WINDOW), utc.DAY)
+
+    def plays_back(width: timedelta, furthest: int, nearest: int) -> Column:
+        in_order = Window.partitionBy("track_id", "day").orderBy(utc.period_index(EVENT_TIME, width))
+        return F.sum("plays").over(in_order.rangeBetween(-furthest, -nearest))
+
+    *valid, expiring = [plays_back(REALTIME_WINDOW, n, n) for n in range(1, ttl // REALTIME_WINDOW + 2)]
+    counts = {
+        "hourly": F.coalesce(*valid, F.when(F.col("on_the_hour"), expiring)),
+        "sliding": plays_back(REALTIME_SLIDE, REALTIME_WINDOW // REALTIME_SLIDE, 1),
+    }
+    lent = minutes.withColumn("day", F.explode(F.sequence(own_day, last_day)))
+    return lent.withColumns(counts).where(F.col("day") == own_day)

@@ -2,19 +2,22 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from backbeat.definitions import EVENT_TIME, FeatureView
 from backbeat.functions import utc
 from backbeat.functions.encoding import encode_category
 from backbeat.functions.logic import any_of, first_that_holds, present
+from backbeat.operators.calendar import Calendar
 from backbeat.operators.frames import union_all
 from backbeat.operators.sketches import approximate_percentiles
 from backbeat.operators.skew import frequent_values
+from backbeat.operators.windows import MODE, cumulative_sums
 from backbeat.plans.features import GENRE_CODES, OTHER_GENRE, track_hourly
 from backbeat.plans.service import SKIP_V1, TRACK_REALTIME
 from backbeat.plans.workspace import Workspace
+from backbeat.session import map_together
 
 
 def validate_feature_tables(
@@ -28,6 +31,27 @@ def validate_feature_tables(
     return union_all(_audit(view, offline.read(view)) for view in SKIP_V1.stored_views)
 
 
+def missed_load_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The rows and keys of every load that a view was due, from its first load to its last.
+
+    A load that never ran shows as zeros, and one that was cut short as a dip. Rows between two due
+    times belong to no load.
+    """
+    offline = Workspace(spark, data_dir, work_dir).offline
+
+    def loads(view: FeatureView) -> DataFrame:
+        rows = offline.read(view).where(utc.on_grid(EVENT_TIME, view.cadence))
+        loaded = rows.groupBy(F.col(EVENT_TIME).alias("snapshot")).agg(
+            F.count("*").alias("n_rows"), F.count_distinct(*view.keys).alias("n_keys")
+        )
+        due = Calendar.spanning(rows, view.cadence).snapshots(spark)
+        return due.join(loaded, "snapshot", "left").select(
+            F.lit(view.name).alias("view_name"), F.col("snapshot").alias("due_at"), "n_rows", "n_keys"
+        )
+
+    return union_all(map_together(spark, loads, SKIP_V1.stored_views)).fillna(0, ["n_rows", "n_keys"])
+
+
 def reconcile_hourly_table(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -75,6 +99,26 @@ def genre_code_coverage(
     )
 
 
+def track_genre_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The daily snapshots at which a track's commonest genre tag gave way to another.
+
+    Where ``code_changed`` is true, the model's input jumped although the music stayed the same.
+    """
+    plays = Workspace(spark, data_dir, work_dir).read("plays")
+    tagged = plays.where(present("track_id", "genre"))
+    commonest = cumulative_sums(tagged, ["track_id"], {}, Calendar.spanning(plays), mode_of="genre")
+    day_before = F.lag(MODE).over(Window.partitionBy("track_id").orderBy(EVENT_TIME))
+    old_code, new_code = (
+        encode_category(F.col(name), GENRE_CODES, OTHER_GENRE) for name in ("old_genre", "new_genre")
+    )
+    return (
+        commonest.withColumns({"old_genre": day_before, "new_genre": F.col(MODE)})
+        .where("old_genre <> new_genre")
+        .select("track_id", EVENT_TIME, "old_genre", "new_genre")
+        .withColumn("code_changed", old_code != new_code)
+    )
+
+
 def approx_feature_quantiles(
     spark: SparkSession,
     data_dir: str,

@@ -16,6 +16,28 @@ from backbeat.plans.service import TRACK_REALTIME
 from backbeat.plans.workspace import Workspace
 from backbeat.session import stage
 from backbeat.sources.online import PUSH_ID
+from backbeat.sources.plays import REASON, decode_plays
+from backbeat.streaming.operators import ALLOWED_DISORDER
+
+
+def topic_health_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Per topic partition and hour of arrival, the traffic and the faults that hurt the stream job.
+
+    Among the valid messages, ``n_wrong_key`` are not keyed by their track, ``n_late`` took longer to
+    arrive than the stream waits, and ``n_early`` are dated after their arrival, which moves the
+    stream's clock ahead and closes windows too soon.
+    """
+    decoded = decode_plays(Workspace(spark, data_dir, work_dir).read("play_messages"))
+    valid = F.isnull(REASON)
+    delay = F.when(valid, F.unix_micros("appended_at") - F.unix_micros(EVENT_TIME))
+    return decoded.groupBy("topic_partition", utc.period_end("appended_at", utc.HOUR).alias("hour_end")).agg(
+        F.count("*").alias("n_messages"),
+        F.count(REASON).alias("n_invalid"),
+        F.count_if(valid & ~F.col("message_key").eqNullSafe(F.col("track_id"))).alias("n_wrong_key"),
+        F.count_if(delay > utc.micros(ALLOWED_DISORDER)).alias("n_late"),
+        F.count_if(delay < 0).alias("n_early"),
+        (F.max(delay) / utc.micros(utc.SECOND)).alias("max_delay_seconds"),
+    )
 
 
 def audit_pushed_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -26,7 +48,8 @@ def audit_pushed_counts(spark: SparkSession, data_dir: str, work_dir: str | None
         "recount_plays": Total(F.lit(1), REALTIME_WINDOW),
         "recount_skips": Total(skip_measures()["n_skips"], REALTIME_WINDOW),
     }
-    recounts = totals_at(pushes.select(*window).distinct(), ws.live_plays(), ["track_id"], totals)
+    plays = stage(ws.live_plays().select(*window, "skipped"))
+    recounts = totals_at(pushes.select(*window), plays, ["track_id"], totals)
     agrees = all_of(
         F.col(pushed).eqNullSafe(F.col(recounted))
         for pushed, recounted in zip(TRACK_REALTIME.feature_names, totals)

@@ -9,7 +9,8 @@ from pyspark.sql.types import FloatType, LongType
 
 from backbeat.definitions import EVENT_TIME, Entity, FeatureView, Field
 from backbeat.functions import utc
-from backbeat.operators.calendar import Calendar
+from backbeat.functions.logic import present
+from backbeat.operators.calendar import Calendar, snapshot_join
 from backbeat.operators.frames import greatest_per_key, union_all
 from backbeat.operators.retrieval import rows_as_of
 from backbeat.operators.running import Total, totals_at
@@ -76,9 +77,28 @@ def user_genre_features(spark: SparkSession, data_dir: str, work_dir: str | None
             skip_rate().alias("user_genre_skip_rate_7d"),
         )
     )
-    events = plays.select("event_id", *view.keys, EVENT_TIME).distinct()
+    events = plays.select("event_id", *view.keys, EVENT_TIME)
     matched = rows_as_of(events, [view], ws.offline.read).select("event_id", f"{view.name}.*")
-    return matched.withColumnRenamed(EVENT_TIME, "feature_timestamp")
+    return matched.withColumnRenamed(EVENT_TIME, "feature_timestamp").distinct()
+
+
+def user_variety_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Daily snapshots of how many different tracks each user played in the last seven days, exactly.
+
+    ``repeat_share`` is the share of those plays that went to a track already heard in that week.
+    """
+    plays = Workspace(spark, data_dir, work_dir).read("plays")
+    daily = (
+        plays.where(present("user_id", "track_id"))
+        .groupBy("user_id", "track_id", utc.floor_time(EVENT_TIME, utc.DAY).alias(EVENT_TIME))
+        .count()
+    )
+    n_plays, n_tracks = F.sum("count"), F.count_distinct("track_id")
+    return (
+        snapshot_join(daily, Calendar.spanning(plays).after(USER_LOOKBACK), USER_LOOKBACK)
+        .groupBy("user_id", F.col("snapshot").alias(EVENT_TIME))
+        .agg(n_tracks.alias("n_tracks"), ((n_plays - n_tracks) / n_plays).cast("float").alias("repeat_share"))
+    )
 
 
 def user_features_at_event_time(
@@ -89,7 +109,7 @@ def user_features_at_event_time(
     No event sees itself or another at the same instant.
     """
     plays = Workspace(spark, data_dir, work_dir).read("plays")
-    events = plays.select("event_id", "user_id", EVENT_TIME).distinct()
+    events = plays.select("event_id", "user_id", EVENT_TIME)
     measures = {COUNT: F.lit(1)} | listening_measures()
     totals = {name: Total(value, USER_LOOKBACK) for name, value in measures.items()}
     return totals_at(events, plays, ["user_id"], totals).select(
@@ -113,7 +133,7 @@ def track_features_at_request_time(
         "track_plays_last_1h": Total(play, REALTIME_WINDOW),
         "track_skips_last_1h": Total(skip, REALTIME_WINDOW),
     }
-    return totals_at(requested.distinct(), ws.read("plays"), ["track_id"], totals).select(
+    return totals_at(requested, ws.read("plays"), ["track_id"], totals).select(
         "track_id",
         F.unix_seconds(EVENT_TIME).alias(REQUEST_EPOCH),
         F.col(COUNT).alias("track_lifetime_plays"),

@@ -72,6 +72,24 @@ def online_lookup_with_ttl(
     return online_features(requests, SKIP_V1, ws.online.read, fresh_at=request_time())
 
 
+def evict_expired_online_rows(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    now: datetime = datetime(2024, 6, 16, 20, tzinfo=UTC),
+) -> DataFrame:
+    """Drop the online rows that are past their TTL at ``now``, and return what is left of the store.
+
+    The store then grows with the keys that are active and not with all that ever were, and a dormant
+    key is served the nulls that training saw for it. The offline store is not touched.
+    """
+    ws = Workspace(spark, data_dir, work_dir)
+    fill_empty_views(ws)
+    map_together(spark, lambda view: ws.online.evict_expired(view, now), SKIP_V1.stored_views)
+    return online_contents(ws)
+
+
 def publish_views(
     ws: Workspace,
     views: Sequence[FeatureView],

@@ -1,5 +1,6 @@
 """Scoring requests, logged vectors and candidate tracks with the deployed model."""
 
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -7,11 +8,12 @@ from pyspark.sql import functions as F
 
 from backbeat.functions.encoding import feature_vector, sigmoid
 from backbeat.functions.logic import first_broken
+from backbeat.ml.boosting import BoostedModel
 from backbeat.operators.lookup import lookup_join
 from backbeat.operators.retrieval import ViewReader, online_features
 from backbeat.plans.service import SKIP_V1, TRACK_REALTIME, TRACK_STATS, USER_STATS
 from backbeat.plans.serving.publish import fill_empty_views
-from backbeat.plans.workspace import INPUTS, Workspace, accepted, rejected
+from backbeat.plans.workspace import Workspace, accepted, rejected
 from backbeat.session import run_together
 from backbeat.sources.plays import REASON
 from backbeat.sources.served import REQUEST_EPOCH, REQUESTS, SCORE, pack_served, unpack_served
@@ -24,31 +26,47 @@ class Model(Protocol):
     def score(self, rows: DataFrame, into: str) -> DataFrame: ...
 
 
+@dataclass(frozen=True)
+class ModelChoice:
+    """The model that a training job saved in ``model_dir``, or else the file named ``model_name``."""
+
+    model_name: str = SKIP_V1.name
+    model_dir: str | None = None
+
+    def load(self, ws: Workspace) -> Model:
+        if self.model_dir:
+            return BoostedModel.load(ws.spark, self.model_dir)
+        return ws.model_file(self.model_name)
+
+
+DEPLOYED = ModelChoice()
+
+
 def score_requests_job(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, model: str = SKIP_V1.name
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, model: ModelChoice = DEPLOYED
 ) -> DataFrame:
-    """Answer a table of requests from the online store with the model file named ``model``.
+    """Answer a table of requests from the online store, by default with the deployed model file.
 
     Writes the responses, the served log and the rejected requests. Returns what was served, with
     the features as they were looked up.
     """
     ws = Workspace(spark, data_dir, work_dir)
-    fill_empty_views(ws)
-    served = serve(ws, ws.read("predict_requests"), ws.online.read, ws.deployed_model(model))
+    _, scorer = run_together(spark, lambda: fill_empty_views(ws), lambda: model.load(ws))
+    served = serve(ws, ws.read("predict_requests"), ws.online.read, scorer)
     ws.save("served/responses", served.select("request_id", SCORE))
     return served.select(*REQUESTS.names, "features.*", SCORE)
 
 
 def rescore_served_log(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, model: str = SKIP_V1.name
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, model: ModelChoice = DEPLOYED
 ) -> DataFrame:
-    """Score the logged feature vectors with the model file ``model``, beside their logged scores.
+    """Score the logged feature vectors with another model, beside their logged scores.
 
     This tries a new model on real traffic without serving it.
     """
     ws = Workspace(spark, data_dir, work_dir)
     logged = unpack_served(ws.read("served_features")).withColumnRenamed(SCORE, "logged_p_skip")
-    return ws.deployed_model(model).score(logged, SCORE).select(*REQUESTS.names, "logged_p_skip", SCORE)
+    return model.load(ws).score(logged, SCORE).select(*REQUESTS.names, "logged_p_skip", SCORE)
 
 
 def rank_tracks_for_users(
@@ -110,7 +128,7 @@ def serve(
     records = pack_served(model.score(features, SCORE), SKIP_V1)
     served, _ = run_together(
         ws.spark,
-        lambda: ws.log("served/log", INPUTS["served_features"]).append(records, batch),
+        lambda: ws.served_log().append(records, batch),
         lambda: ws.log("quarantine/requests", checked.schema).append(rejected(checked), batch),
     )
     return served

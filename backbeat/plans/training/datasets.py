@@ -1,12 +1,12 @@
 """Labels, and the training sets that join them with the features of their time."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backbeat.definitions import EVENT_TIME, OnDemandView
 from backbeat.functions.encoding import feature_vector
 from backbeat.ml.boosting import LABEL
-from backbeat.operators.frames import summarise, union_all
+from backbeat.operators.frames import summarise_elements, union_all
 from backbeat.operators.on_demand import apply_on_demand
 from backbeat.operators.retrieval import historical_features, rows_as_of
 from backbeat.operators.sampling import smallest_digests
@@ -78,14 +78,16 @@ def export_training_matrix(
 ) -> DataFrame:
     """Write the examples as float vectors in model order with 0/1 labels, for any trainer to read.
 
-    Null features become 0, as they do in serving. The order is saved in the table's notes.
+    Null features become 0, as they do in serving. The feature order is saved in the table's notes
+    and, as metadata of the vector column, in every file.
     """
     ws = Workspace(spark, data_dir, work_dir)
     examples = training_examples(ws.read("plays"), ws.offline.read)
-    vector = feature_vector(examples.schema, SKIP_V1.feature_names)
-    matrix = examples.select("event_id", F.col(LABEL).cast("int"), vector.alias("feature_vector"))
+    order = {"feature_names": SKIP_V1.feature_names}
+    vector = feature_vector(examples.schema, SKIP_V1.feature_names).alias("feature_vector", metadata=order)
+    matrix = examples.select("event_id", F.col(LABEL).cast("int"), vector)
     table = Table(spark, ws.path("training/matrix"), matrix.schema)
-    table.replace(matrix, notes={"feature_names": SKIP_V1.feature_names})
+    table.replace(matrix, notes=order)
     return table.read()
 
 
@@ -93,24 +95,20 @@ def training_feature_profile(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Each feature's missing values, range, spread and correlation with the label, in one pass."""
-    ws = Workspace(spark, data_dir, work_dir)
-
-    def profile(name: str) -> dict[str, Column]:
-        value = F.col(name).cast("double")
-        label = F.when(value.isNotNull(), F.col(LABEL).cast("double"))
-        spreads = F.stddev_pop(value) * F.stddev_pop(label)
-        return {
-            "feature": F.lit(name),
-            "n_rows": F.count("*"),
-            "n_null": F.count("*") - F.count(value),
-            "min_value": F.min(value),
-            "max_value": F.max(value),
-            "mean_value": F.avg(value),
-            "std_dev": F.stddev_pop(value),
-            "label_correlation": F.when(
-                F.min(value) < F.max(value), F.try_divide(F.covar_pop(value, label), spreads)
-            ),
-        }
-
+    ws, names = Workspace(spark, data_dir, work_dir), SKIP_V1.feature_names
+    value = F.col("value")
+    label = F.when(value.isNotNull(), F.col(LABEL).cast("double"))
+    correlation = F.try_divide(F.covar_pop(value, label), F.stddev_pop(value) * F.stddev_pop(label))
+    aggregates = {
+        "n_rows": F.count("*"),
+        "n_null": F.count_if(value.isNull()),
+        "min_value": F.min(value),
+        "max_value": F.max(value),
+        "mean_value": F.avg(value),
+        "std_dev": F.stddev_pop(value),
+        "label_correlation": F.when(F.min(value) < F.max(value), correlation),
+    }
     examples = training_examples(ws.read("plays"), ws.offline.read)
-    return summarise(examples, map(profile, SKIP_V1.feature_names))
+    values = F.array(*[F.col(name).cast("double") for name in names])
+    profile = summarise_elements(examples, values, names, aggregates)
+    return profile.withColumnRenamed("name", "feature").fillna(0, ["n_rows", "n_null"])

@@ -64,10 +64,12 @@ class Workspace:
         """The valid messages of the recorded topic, decoded."""
         return accepted(decode_plays(self.read("play_messages")))
 
-    def deployed_model(self, name: str = SKIP_V1.name) -> OnnxModel:
+    def model_file(self, name: str = SKIP_V1.name) -> OnnxModel:
+        """The ONNX classifier with this name in the input ``model_files``."""
         return OnnxModel.from_table(self.read("model_files"), name, SKIP_V1.feature_names)
 
     def deployed_trees(self) -> TreeEnsemble:
+        """The deployed model as the input ``model_trees`` spells it out."""
         return TreeEnsemble(self.read("model_trees"), len(SKIP_V1.features))
 
     def path(self, name: str) -> str:
@@ -83,6 +85,10 @@ class Workspace:
         """The append-only output ``name``, whether this library or Spark's file sink writes it."""
         return Log(self.spark, self.path(name), schema)
 
+    def served_log(self) -> Log:
+        """Every prediction that a job has served, shaped like the input ``served_features``."""
+        return self.log("served/log", INPUTS["served_features"])
+
     def queries(self, job: str, options: StreamOptions) -> AbstractContextManager[Queries]:
         return run_queries(self.path(f"checkpoints/{job}"), options)
 

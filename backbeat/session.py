@@ -8,24 +8,45 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_STARTUP_SETTINGS = {
+    # Recording a Python call site for every column expression slows the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lookups rely on adaptive execution to split a hot key, even where that costs a later shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording a Python call site for every column expression slows the building of wide plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
+}
+# The state of a large stream does not fit on the executors' heaps.
+CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with recommended settings. Results are the same in any other session."""
+    """A session with the recommended value of each setting that was left unset.
+
+    Results are the same in any other session.
+    """
     builder = SparkSession.builder.appName("backbeat")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(conf or {})}).getOrCreate()
+    for name, value in (SESSION_DEFAULTS if is_local(spark) else SESSION_DEFAULTS | CLUSTER_DEFAULTS).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -36,7 +57,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
         folder = tempfile.mkdtemp(prefix="backbeat-")
     if not context.getCheckpointDir():
@@ -53,6 +74,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared scratch space and read them back.
 
     The rows are computed once however often they are used, and losing an executor loses nothing.
+    Unlike a checkpoint, the copy is columnar and compressed, and the planner knows its size.
     """
     spark = rows.sparkSession
     folder = scratch_dir(spark, "stage")

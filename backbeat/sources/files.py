@@ -1,9 +1,14 @@
 """Folders on any file system that Spark can write to. Nothing here deletes or overwrites."""
 
+import json
 import uuid
+from collections.abc import Mapping
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_RECORD = "record.json"
+
 
 class Folder:
     """A folder reached through Hadoop's file system API: local, HDFS or an object store."""
@@ -30,29 +35,33 @@ class Folder:
     def make(self, subfolder: str) -> None:
         self._fs.mkdirs(self._at(subfolder))
 
-    def move(self, name: str, new_name: str) -> bool:
-        """Rename within the folder. Returns false, and changes nothing, if the new name is taken."""
-        if not self.has(new_name) and self._fs.rename(self._at(name), self._at(new_name)):
-            return True
+    @staticmethod
+    def new_draft() -> str:
+        """An unused name for a subfolder, which Spark's readers skip wherever it ends up."""
+        return f"_drafts/_{uuid.uuid4().hex}"
+
+    def move(self, subfolder: str, new_name: str) -> bool:
+        """Rename a subfolder, unless the new name is taken. Of several writers, only one gets true."""
         if self.has(new_name):
             return False
-        raise OSError(f"could not rename {self / name} to {self / new_name}")
-
-    def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._at(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create_text(self, name: str, text: str) -> bool:
-        """Make a small file appear complete or not at all. Returns false if the name is taken."""
-        draft = f"_drafts/{uuid.uuid4().hex}"
-        stream = self._fs.create(self._at(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        renamed = self._fs.rename(self._at(subfolder), self._at(new_name))
+        if not renamed and not self.has(new_name):
+            raise OSError(f"could not rename {self / subfolder} to {self / new_name}")
+        # If another writer has just taken the name, Hadoop moves this folder into theirs.
+        return renamed and not self.has(f"{new_name}/{subfolder.rpartition('/')[2]}")
+
+    def read_record(self, name: str) -> dict:
+        with closing(self._fs.open(self._at(f"{name}/{_RECORD}"))) as stream:
+            return json.loads(bytes(stream.readAllBytes()))
+
+    def create_record(self, name: str, record: Mapping) -> bool:
+        """Make a small JSON record appear complete or not at all. Returns false if the name is taken.
+
+        The record gets a folder of its own, because renaming a file can silently replace another.
+        """
+        draft = self.new_draft()
+        with closing(self._fs.create(self._at(f"{draft}/{_RECORD}"), False)) as stream:
+            stream.write(json.dumps(record).encode())
         self._fs.mkdirs(self._at(name).getParent())
         return self.move(draft, name)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from backbeat.definitions import EVENT_TIME, FeatureView
 from backbeat.functions import utc
 from backbeat.schema import conform
-from backbeat.session import stage
+from backbeat.session import is_local, stage
 from backbeat.sources.tables import no_rows
 
 INSERT_BATCH_ROWS = 10_000
@@ -23,9 +23,10 @@ _LOAD_ATTEMPTS = 3
 
 def embedded_database(spark: SparkSession) -> str:
     """The URL of a new in-memory Derby database, which only a local session can share."""
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("executors cannot reach an embedded database; give a JDBC URL")
     system = spark._jvm.java.lang.System
+    # Derby would otherwise leave a log file in the current folder.
     if system.getProperty("derby.stream.error.file") is None:
         system.setProperty("derby.stream.error.field", "java.lang.System.err")
     return f"jdbc:derby:memory:offline_{uuid.uuid4().hex};create=true"
@@ -62,7 +63,7 @@ class SqlOfflineStore:
                 # A task that is lost just after its commit runs again and inserts its rows twice.
                 if self._first_row(f"SELECT COUNT(*) FROM {staging}") == [expected]:
                     columns = self._column_list(view)
-                    self._transact(
+                    self.transact(
                         f"TRUNCATE TABLE {view.name}",
                         f"INSERT INTO {view.name} ({columns}) SELECT {columns} FROM {staging}",
                     )
@@ -99,6 +100,18 @@ class SqlOfflineStore:
         )
         return rows.withColumn(EVENT_TIME, F.timestamp_micros(_EPOCH_MICROS)).select(*view.schema.names)
 
+    def transact(self, *commands: str) -> None:
+        """Run SQL commands, such as those that add indexes, all or none."""
+        with self._connect() as connection, closing(connection.createStatement()) as statement:
+            connection.setAutoCommit(False)
+            try:
+                for command in commands:
+                    statement.executeUpdate(command)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
     def _insert(self, rows: DataFrame, table: str) -> None:
         stored = rows.withColumn(_EPOCH_MICROS, F.unix_micros(EVENT_TIME)).drop(EVENT_TIME)
         writer = stored.write.options(batchsize=INSERT_BATCH_ROWS, numPartitions=self.connections)
@@ -115,7 +128,7 @@ class SqlOfflineStore:
         try:
             yield name
         finally:
-            self._transact(f"DROP TABLE {name}")
+            self.transact(f"DROP TABLE {name}")
 
     def _connect(self):
         java = self.spark._jvm.java
@@ -128,14 +141,3 @@ class SqlOfflineStore:
             result = statement.executeQuery(query)
             result.next()
             return [result.getLong(n + 1) for n in range(result.getMetaData().getColumnCount())]
-
-    def _transact(self, *commands: str) -> None:
-        with self._connect() as connection, closing(connection.createStatement()) as statement:
-            connection.setAutoCommit(False)
-            try:
-                for command in commands:
-                    statement.executeUpdate(command)
-                connection.commit()
-            except BaseException:
-                connection.rollback()
-                raise

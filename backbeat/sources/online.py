@@ -91,6 +91,10 @@ class OnlineStore:
             rows = offline.read(view, ends[-1] if ends else first_start, end)
             self.upsert(view, rows, notes={_PUBLISHED_ENDS: [e.isoformat() for e in [*ends, end]]})
 
+    def evict_expired(self, view: FeatureView, now: datetime) -> None:
+        """Forget the keys whose row is past the view's TTL at ``now``."""
+        self._table(view).compact(keep=utc.within(EVENT_TIME, now - view.ttl, None))
+
     def published_ends(self, view: FeatureView) -> list[datetime]:
         """The ends of the view's incremental runs so far, oldest first."""
         ends = self._table(view).notes().get(_PUBLISHED_ENDS, [])

@@ -5,13 +5,12 @@ a micro-batch is replayed. These tables write every change to a new folder and t
 one rename. Readers are never disturbed, and a table can be rewritten from its own rows.
 """
 
-import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,7 +43,7 @@ class Version:
 
 
 class Versions:
-    """The numbered files under ``_versions`` that say which data folders are current."""
+    """The numbered records under ``_versions`` that say which data folders are current."""
 
     def __init__(self, root: Folder):
         self.root = root
@@ -52,14 +51,14 @@ class Versions:
     def current(self) -> Version:
         """The newest version. Numbers have no gaps, so it is found by bisection without a listing."""
         newest, stride = 0, 1
-        while self.root.has(self._file(newest + stride)):
+        while self.root.has(self._record(newest + stride)):
             newest, stride = newest + stride, stride * 2
         while stride := stride // 2:
-            if self.root.has(self._file(newest + stride)):
+            if self.root.has(self._record(newest + stride)):
                 newest += stride
         if newest == 0:
             return Version()
-        return Version(newest, **json.loads(self.root.read_text(self._file(newest))))
+        return Version(newest, **self.root.read_record(self._record(newest)))
 
     def publish(
         self, added: Iterable[str], retired: Iterable[str] = (), notes: Mapping | None = None
@@ -76,8 +75,7 @@ class Versions:
             folders = [name for name in base.folders if name not in retired] + added
             merged = {**base.notes, **(notes or {})}
             kept = {name: value for name, value in merged.items() if value is not None}
-            text = json.dumps({"folders": folders, "notes": kept})
-            if self.root.create_text(self._file(base.number + 1), text):
+            if self.root.create_record(self._record(base.number + 1), {"folders": folders, "notes": kept}):
                 return
 
     @staticmethod
@@ -90,8 +88,8 @@ class Versions:
         return [self.root / f"data/{name}" for name in self.root.names("data") if name not in used]
 
     @staticmethod
-    def _file(number: int) -> str:
-        return f"_versions/{number:010d}.json"
+    def _record(number: int) -> str:
+        return f"_versions/{number:010d}"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -235,9 +233,15 @@ class KeyedTable(Table):
     ) -> None:
         """Combine ``rows`` into the table, unless they are a ``batch`` that it already holds."""
         self.append(rows, batch, notes)
+        if len(self.versions.current().folders) > self.max_updates:
+            self.compact()
+
+    def compact(self, keep: Column | None = None) -> None:
+        """Rewrite the table as one folder, with only the rows for which ``keep`` holds if it is given."""
         folders = self.versions.current().folders
-        if len(folders) > self.max_updates:
-            self._swap(folders, self._scan(folders))
+        if folders:
+            rows = self._scan(folders)
+            self._swap(folders, rows if keep is None else self.combine(rows).where(keep))
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         return super()._write(self.combine(rows), folder)
@@ -257,12 +261,18 @@ class Log:
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add ``rows``, once however often ``batch`` is replayed, and return them as stored."""
         rows = conform(rows, self.schema, f"rows for {self.root.path}")
-        attempt = uuid.uuid4().hex
-        name = f"batch={batch.stream_id}-{batch.number}" if batch else f"batch=run-{attempt}"
+        name = f"batch={batch.stream_id}-{batch.number}" if batch else f"batch=run-{uuid.uuid4().hex}"
         if not self.root.has(name):
-            rows.write.parquet(self.root / f"_drafts/{attempt}")
-            self.root.move(f"_drafts/{attempt}", name)
+            draft = self.root.new_draft()
+            rows.write.parquet(self.root / draft)
+            self.root.move(draft, name)
         return self._scan(name)
 
+    def last_batch(self, stream_id: str) -> int | None:
+        """The greatest batch number that was appended under ``stream_id``, if there is one."""
+        prefix = f"batch={stream_id}-"
+        numbers = [int(name.removeprefix(prefix)) for name in self.root.names() if name.startswith(prefix)]
+        return max(numbers, default=None)
+
     def _scan(self, name: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.root / name).select(*self.schema.names)

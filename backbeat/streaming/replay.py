@@ -1,13 +1,12 @@
 """Feeding a recorded table to a stream job in the order and portions in which it first arrived."""
 
-import json
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 
 from backbeat.functions import utc
 from backbeat.sources.files import Folder
-from backbeat.sources.tables import Versions, no_rows
+from backbeat.sources.tables import no_rows
 from backbeat.sources.topic import after_offsets, latest_offsets
 
 
@@ -23,7 +22,7 @@ class Replay:
         self.schema = rows.schema
         self.root = Folder(self.spark, path)
         if not self.root.has("pending"):
-            draft = Versions.new_folder()
+            draft = self.root.new_draft()
             deliveries = rows.withColumn("delivery", utc.period_index(arrival, period))
             writer = deliveries.hint("rebalance", "delivery").write.partitionBy("delivery")
             writer.parquet(self.root / draft)
@@ -58,6 +57,6 @@ def subscribe_at_latest(topic: Replay) -> DataFrame:
 
     The starting offsets are saved, so a restarted subscriber misses nothing.
     """
-    if not topic.root.has("subscription.json"):
-        topic.root.create_text("subscription.json", json.dumps(latest_offsets(topic.delivered())))
-    return after_offsets(topic.stream(), json.loads(topic.root.read_text("subscription.json")))
+    if not topic.root.has("subscription"):
+        topic.root.create_record("subscription", latest_offsets(topic.delivered()))
+    return after_offsets(topic.stream(), topic.root.read_record("subscription"))

@@ -116,7 +116,8 @@ class AwkwardTables:
 
     def log_line(self) -> str:
         pairs = {field.name: json.dumps(self.value(field)) for field in SKIP_V1.features}
-        pairs[self.pick([*pairs, "user_id"] + ["other"] * 12)] = self.pick(["1.5E3", "fast", "", "TRUE", "-3"])
+        damaged = self.pick([*pairs, "user_id"] + ["other"] * 12)
+        pairs[damaged] = self.pick(["1.5E3", "fast", "", "TRUE", "-3"])
         del pairs[self.pick(list(pairs))]
         record = (
             f"INFO served : request_id={self.pick(['r1', '', 'null', 'smoke test ♪'])}"

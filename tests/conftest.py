@@ -7,6 +7,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
+from backbeat.operators import skew
 from backbeat.session import build_session
 from tests.awkward import AwkwardTables
 
@@ -35,12 +36,25 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     before = {}
 
     def change(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name))
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture(params=["ordinary keys", "hot keys"])
+def either_path(request: pytest.FixtureRequest) -> Iterator[None]:
+    """Runs a test twice, the second time with every key of more than two rows taken for hot."""
+    with pytest.MonkeyPatch.context() as patch:
+        if request.param == "hot keys":
+            patch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+            patch.setattr(skew, "ROWS_PER_SLICE", 2)
+        yield
 
 
 @pytest.fixture(scope="session")

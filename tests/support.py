@@ -1,14 +1,18 @@
 """Building inputs and comparing results."""
 
+import json
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -72,12 +76,12 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence], tole
     found, wanted = tuples(table), in_order(expected)
     assert len(found) == len(wanted), f"{len(found)} rows, not {len(wanted)}"
     slack = [3e-7 if pa.types.is_float32(field.type) else tolerance for field in table.schema]
-    for found_row, wanted_row in zip(found, wanted):
-        if found_row != wanted_row:
-            for name, left, right, limit in zip(table.column_names, found_row, wanted_row, slack, strict=True):
+    for row, wanted_row in zip(found, wanted):
+        if row != wanted_row:
+            for name, left, right, limit in zip(table.column_names, row, wanted_row, slack, strict=True):
                 close = isinstance(left, float) and right is not None
                 same = math.isclose(left, right, rel_tol=limit, abs_tol=limit) if close else left == right
-                assert same, f"{name} differs:\n{found_row}\n{wanted_row}"
+                assert same, f"{name} differs:\n{row}\n{wanted_row}"
 
 
 def assert_matches_sql(actual: DataFrame, name: str, data_dir: str | Path, tolerance: float = 1e-9) -> int:
@@ -88,7 +92,30 @@ def assert_matches_sql(actual: DataFrame, name: str, data_dir: str | Path, toler
     return expected.num_rows
 
 
-def executed_plan(result: DataFrame) -> str:
-    """Run ``result`` and return the physical plan that adaptive execution ended up with."""
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().executedPlan().toString()
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_task_share(result: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage returns."""
+    tasks = Counter(result.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(tasks.values()) / tasks.total()
+
+
+def area_under_roc(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """The share of pairs of a positive and a negative that are ranked right, with ties worth half."""
+    labels, scores = np.asarray(labels, dtype=bool), np.asarray(scores)
+    negatives = np.sort(scores[~labels])
+    beaten = sum(np.searchsorted(negatives, scores[labels], side).sum() for side in ("left", "right"))
+    return beaten / 2 / labels.sum() / len(negatives)
+
+
+def mean_log_loss(labels: Sequence[int], scores: Sequence[float], clip: float = 1e-15) -> float:
+    given = np.where(np.asarray(labels, dtype=bool), scores, 1 - np.asarray(scores))
+    return -np.log(given.clip(clip, 1 - clip)).mean()
+
+
+def play_message(offset: int, track: str, time: str, **fields: object) -> tuple:
+    """A row of the topic that arrives at the time of its play."""
+    payload = {"track_id": track, "event_timestamp": at(time).isoformat(), **fields}
+    return 0, offset, at(time), track, json.dumps(payload)
