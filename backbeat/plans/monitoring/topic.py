@@ -81,7 +81,7 @@ def watermark_delay_sweep(
         arrivals.select("appended_at", "newest"),
         keys=[],
         position="appended_at",
-        block=utc.period_index("appended_at", 10 * utc.SECOND),
+        block=utc.period_index("appended_at", utc.MINUTE),
         combine=F.max,
     )
     n_windows = REALTIME_WINDOW // REALTIME_SLIDE

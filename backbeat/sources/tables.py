@@ -20,6 +20,8 @@ from backbeat.schema import conform
 from backbeat.sources.files import Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# How Spark starts the dates that Python's calendar lacks. Their folders are never skipped.
+_REMOTE_YEARS = ("-", "0000", "+")
 
 
 @dataclass(frozen=True)
@@ -181,15 +183,16 @@ class DatedTable(Table):
         Returns those dates as they are now stored.
         """
         rows = conform(rows, self.schema, f"rows for {self.root.path}")
-        days = {day for (day,) in rows.select(utc.utc_date(EVENT_TIME)).distinct().collect()}
+        day = F.coalesce(utc.utc_date(EVENT_TIME).cast("string"), F.lit(_NULL_PARTITION))
+        days = {text for (text,) in rows.select(day).distinct().collect()}
         touched = [name for name in self.versions.current().folders if _day_of(name) in days]
         return self._scan(self._swap(touched, combine(self._scan(touched).unionByName(rows)), notes))
 
     def _folders_between(self, start: datetime | None, end: datetime | None) -> list[str]:
-        first = date.min if start is None else utc.as_utc(start).date()
-        last = date.max if end is None else utc.as_utc(end).date()
-        folders = self.versions.current().folders
-        return [name for name in folders if (day := _day_of(name)) and first <= day <= last]
+        first = (date.min if start is None else utc.as_utc(start).date()).isoformat()
+        last = (date.max if end is None else utc.as_utc(end).date()).isoformat()
+        days = {name: _day_of(name) for name in self.versions.current().folders}
+        return [name for name, day in days.items() if first <= day <= last or day.startswith(_REMOTE_YEARS)]
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         rows = rows.withColumn("dt", utc.utc_date(EVENT_TIME))
@@ -199,9 +202,8 @@ class DatedTable(Table):
         return [f"{folder}/{name}" for name in self.root.names(folder)]
 
 
-def _day_of(folder: str) -> date | None:
-    text = folder.rpartition("dt=")[2]
-    return None if text == _NULL_PARTITION else date.fromisoformat(text)
+def _day_of(folder: str) -> str:
+    return folder.rpartition("dt=")[2]
 
 
 class KeyedTable(Table):

@@ -32,6 +32,8 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
             "startingOffsets": "latest",
+            # A topic has few partitions, and one of them gets all messages of the hottest key.
+            "minPartitions": spark.conf.get("spark.sql.shuffle.partitions"),
         }
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 

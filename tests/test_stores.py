@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backbeat import SchemaError
-from backbeat.functions.utc import DAY, HOUR
+from backbeat.functions.utc import DAY, HOUR, period_end
 from backbeat.operators.windows import merge_sums
 from backbeat.plans.service import TRACK_REALTIME as VIEW
 from backbeat.session import map_together, shared_dir, stage
@@ -104,6 +104,16 @@ def test_a_range_of_a_dated_table_touches_only_its_dates(spark, rows, work_dir):
     assert_rows(table.read(), [ROWS[0], ("c", NOON, 9, 9), *ROWS[2:]])
 
 
+def test_a_dated_table_takes_times_beyond_the_year_9999(spark, rows, work_dir):
+    last_hour = rows([("a", at("9999-12-31 23:59"), 1, 0), ("b", None, 1, 0)])
+    hour_ends = last_hour.withColumn("event_timestamp", period_end("event_timestamp", HOUR))
+    table = DatedTable(spark, work_dir, VIEW.schema)
+    for _ in range(2):
+        table.merge(hour_ends, partial(merge_sums, keys=["track_id", "event_timestamp"]))
+    assert_rows(table.read().drop("event_timestamp"), [("a", 2, 0), ("b", 2, 0)])
+    assert_rows(table.read(start=NOON).select("track_id"), [("a",)])
+
+
 def test_a_keyed_table_is_compacted_without_forgetting_its_batches(spark, work_dir):
     update = frame(spark, [("a", 1), ("a", 1), ("b", 5)], "key string, n long")
     table = KeyedTable(spark, work_dir, update.schema, partial(merge_sums, keys=["key"]), max_updates=2)
