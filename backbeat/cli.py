@@ -27,7 +27,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="backbeat", description="Feature pipeline jobs on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in jobs().items():
-        description = inspect.getdoc(job).replace("``", "")
+        description = _help_text(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("--data", required=True, help="folder with the input tables")
@@ -36,8 +36,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="new folder for the result; by default it is shown")
         for option in _options(job):
             if _is_group(option):
+                group = command.add_argument_group(option.name, _help_text(option.default))
                 for field in dataclasses.fields(option.default):
-                    _add_flag(command, field.name, field.type, getattr(option.default, field.name))
+                    _add_flag(group, field.name, field.type, getattr(option.default, field.name))
             else:
                 _add_flag(command, option.name, option.annotation, option.default)
     return parser
@@ -60,6 +61,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result.show(truncate=False)
 
 
+def _help_text(documented: object) -> str:
+    return inspect.getdoc(documented).replace("``", "")
+
+
 def _options(job: Job) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]

@@ -19,7 +19,7 @@ LABEL = "label"
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of a fit."""
+    """The settings of a fit. It takes one pass over the examples per tree and level of depth."""
 
     n_trees: int = 200
     max_depth: int = 6

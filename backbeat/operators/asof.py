@@ -4,8 +4,9 @@ Probes and history rows are put on one timeline per key, and a window carries th
 forward to each probe. No probe is ever paired with more than one row, so the cost is that of a sort.
 
 A key's timeline is cut into periods a few TTLs wide. A period that still holds too many probes is
-salted, and one with too many history rows is first reduced to one row per timestamp. Histories that
-share their keys share one shuffle, and without hot keys that shuffle is the only one.
+salted, and one with too many history rows is first reduced to one row per timestamp. Should even
+that leave too many, the periods are made narrower. Histories that share their keys share one shuffle,
+and without hot keys that shuffle is the only one.
 """
 
 from collections.abc import Sequence
@@ -24,6 +25,8 @@ from backbeat.operators.skew import CELL, HotCells, sample
 # A row that outlives its period is copied into the next one. This makes that a quarter of the rows.
 _TTLS_PER_PERIOD = 4
 _PERIOD_WITHOUT_TTL = timedelta(days=4)
+# What the width of the periods is divided by, in turn, until the history of each fits one task.
+_NARROWINGS = (1, 100, 10_000, 1_000_000)
 
 _CLOCK = "_clock"
 _PERIOD = "_period"
@@ -59,19 +62,16 @@ def asof_join(
 
     The call itself samples the key and time columns of all inputs, so stage costly inputs first.
     """
-    timelines = [
-        _Timeline([history for history in histories if tuple(history.keys) == keys], time, forward)
-        for keys in dict.fromkeys(tuple(history.keys) for history in histories)
-    ]
-    if not timelines:
+    if not histories:
         return probes
-    probe_cells = F.explode(F.array(*[timeline.cell(timeline.clock(time)) for timeline in timelines]))
-    history_samples = [
-        sample(rows).select(timeline.cell(F.col(_CLOCK)).alias(CELL), _CLOCK)
-        for timeline in timelines
-        for rows in timeline.usable_rows.values()
-    ]
-    hot = HotCells(sample(probes).select(probe_cells.alias(CELL)), union_all(history_samples), _CLOCK)
+    by_keys: dict[tuple[str, ...], list[History]] = {}
+    for history in histories:
+        by_keys.setdefault(tuple(history.keys), []).append(history)
+    for narrowing in _NARROWINGS:
+        timelines = [_Timeline(group, time, forward, narrowing) for group in by_keys.values()]
+        hot = _hot_cells(probes, timelines)
+        if not hot.too_dense:
+            break
     joined = probes
     for timeline in timelines:
         joined = timeline.join(joined, probes, hot)
@@ -102,15 +102,25 @@ def _period_width(ttl: timedelta | None) -> timedelta:
     return _PERIOD_WITHOUT_TTL if ttl is None else max(ttl * _TTLS_PER_PERIOD, utc.SECOND)
 
 
+def _hot_cells(probes: DataFrame, timelines: list["_Timeline"]) -> HotCells:
+    probe_cells = F.explode(F.array(*[timeline.cell(timeline.probe_clock) for timeline in timelines]))
+    history_samples = [
+        sample(rows).select(timeline.cell(F.col(_CLOCK)).alias(CELL), _CLOCK)
+        for timeline in timelines
+        for rows in timeline.usable_rows.values()
+    ]
+    return HotCells(sample(probes).select(probe_cells.alias(CELL)), union_all(history_samples), _CLOCK)
+
+
 class _Timeline:
     """One shuffle of the join. Its clock counts microseconds, backwards in a forward join."""
 
-    def __init__(self, histories: list[History], probe_time: Column | str, forward: bool):
+    def __init__(self, histories: list[History], probe_time: Column | str, forward: bool, narrowing: int):
         self.histories = histories
         self.keys = list(histories[0].keys)
-        self.width = utc.micros(max(_period_width(history.ttl) for history in histories))
-        self.probe_time = probe_time
+        self.width = utc.micros(max(_period_width(history.ttl) for history in histories)) // narrowing
         self.forward = forward
+        self.probe_clock = self.clock(probe_time)
         self.best = F.min if forward else F.max
         self.usable_rows = {history.name: self._usable_rows(history) for history in histories}
 
@@ -126,8 +136,7 @@ class _Timeline:
     def join(self, probes: DataFrame, unjoined: DataFrame, hot: HotCells) -> DataFrame:
         """``unjoined`` is ``probes`` before any other timeline was joined, and cheaper to read."""
         names = [history.name for history in self.histories]
-        clock = self.clock(self.probe_time)
-        placed = probes.withColumns({_CLOCK: clock, _PERIOD: self.period(clock)})
+        placed = probes.withColumns({_CLOCK: self.probe_clock, _PERIOD: self.period(self.probe_clock)})
         rows = union_all([placed, *[self._entries(history, unjoined, hot) for history in self.histories]])
         is_probe = all_of(F.isnull(name) for name in names)
         # At one instant the best history row comes after the others, and the probes after it.
@@ -162,7 +171,7 @@ class _Timeline:
             self.cell(F.col(_CLOCK)),
             lambda crowded: crowded.groupBy(*self.keys, _CLOCK).agg(best_row),
         )
-        if history.ttl is not None:
+        if history.ttl is not None and utc.micros(history.ttl) <= self.width:
             last_period = self.period(F.col(_CLOCK) + utc.micros(history.ttl))
             return entries.withColumn(_PERIOD, F.explode(F.sequence(own_period, last_period)))
         entries = entries.withColumn(_PERIOD, own_period)
@@ -170,7 +179,7 @@ class _Timeline:
 
     def _carried_over(self, name: str, entries: DataFrame, probes: DataFrame) -> DataFrame:
         """For each period in use, the last row before it, found among one row per key and period."""
-        probed = probes.select(*self.keys, self.period(self.clock(self.probe_time)).alias(_PERIOD))
+        probed = probes.select(*self.keys, self.period(self.probe_clock).alias(_PERIOD))
         earlier = Window.partitionBy(*self.keys).orderBy(_PERIOD).rowsBetween(Window.unboundedPreceding, -1)
         return (
             union_all([entries, probed])

@@ -3,7 +3,7 @@
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backbeat.definitions import EVENT_TIME
@@ -21,9 +21,8 @@ class Calendar:
     @classmethod
     def spanning(cls, events: DataFrame, step: timedelta = utc.DAY) -> "Calendar":
         """From the start of the step of the earliest event to the start of that of the latest."""
-        index = utc.period_index(EVENT_TIME, step)
-        first, last = events.agg(F.min(index), F.max(index)).first()
-        return cls(0, -1, step) if first is None else cls(first, last, step)
+        span, width = Span.of(events), utc.micros(step)
+        return cls(0, -1, step) if span.first is None else cls(span.first // width, span.last // width, step)
 
     @classmethod
     def between(cls, start: datetime, end: datetime, step: timedelta = utc.DAY) -> "Calendar":
@@ -41,6 +40,30 @@ class Calendar:
         return numbers.select(utc.period_start(F.col("id"), self.step).alias("snapshot"))
 
 
+@dataclass(frozen=True)
+class Span:
+    """The first and last time of some rows, in epoch microseconds, or none if they have no time."""
+
+    first: int | None
+    last: int | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, time: Column | str = EVENT_TIME) -> "Span":
+        return cls(*rows.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first())
+
+    def widened(
+        self, before: timedelta = timedelta(), after: timedelta = timedelta()
+    ) -> tuple[datetime | None, datetime | None]:
+        """The start and end of a range to read. It is left open if Python's calendar cannot hold it."""
+        if self.first is None:
+            return utc.EPOCH, utc.EPOCH
+        try:
+            first, last = (utc.EPOCH + time * utc.MICROSECOND for time in (self.first, self.last))
+            return first - before, last + after
+        except OverflowError:
+            return None, None
+
+
 def whole_steps(span: timedelta, step: timedelta) -> int:
     """How many steps make up ``span``."""
     steps, rest = divmod(span, step)

@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+_BYTES_PER_BROADCAST_ROW = 64
+
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the other columns of ``table`` to ``rows``, null where it lacks the key.
@@ -33,9 +37,20 @@ def lookup_all(rows: DataFrame, tables: Iterable[tuple[DataFrame, Sequence[str]]
     return rows
 
 
-def restrict_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The part of ``table`` whose keys occur in ``rows``.
+class KeyFilter:
+    """Spares a large table its shuffle when it is about to be joined with only a few ``rows``.
 
-    When ``rows`` is a small batch, Spark broadcasts its keys and the large table is never shuffled.
+    If the text columns ``keys`` of ``rows`` are measured to be small, they are broadcast and the table
+    is filtered as it is read. Otherwise the table is left whole, and the join does all the work.
     """
-    return table.join(rows.select(*keys).distinct(), list(keys), "left_semi")
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        row_bytes = F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_BROADCAST_ROW
+        self._rows = rows
+        self._is_small = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES
+
+    def apply(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """At least those rows of ``table`` that share ``keys``, some of the measured ones, with a row."""
+        if not self._is_small:
+            return table
+        return table.join(F.broadcast(self._rows.select(*keys)), list(keys), "left_semi")

@@ -14,6 +14,7 @@ CELL = "_cell"
 ROWS_PER_SLICE = 20_000
 SAMPLE_FRACTION = 0.005
 MAX_SLICES = 10_000
+MAX_POSITIONS_PER_CELL = 1_000_000
 # Bounds the list of hot cells, which is collected and broadcast, to a few megabytes. A cell that
 # does not make the list holds less than one in this many rows, and is processed unsplit.
 MAX_HOT_CELLS = 100_000
@@ -40,9 +41,10 @@ class HotCells:
 
     def __init__(self, probe_sample: DataFrame, history_sample: DataFrame, position: str):
         """Both samples have the column ``CELL``, and that of the history also has ``position``."""
+        positions = F.approx_count_distinct(position, rsd=0.2)
         # Each slice needs its own copy of the cell's history, so it is given at least as many probes
         # as that history has rows. The copies then never outweigh the probes.
-        probes_per_slice = F.greatest(F.approx_count_distinct(position, rsd=0.2), _sampled_slice())
+        probes_per_slice = F.greatest(positions, _sampled_slice())
         slices = F.least(F.ceil(F.count_if(F.isnull(position)) / probes_per_slice), F.lit(MAX_SLICES))
         self._position = position
         self._cells = _largest(
@@ -51,11 +53,17 @@ class HotCells:
             .agg(
                 F.greatest(slices, F.lit(1)).cast("int").alias("_slices"),
                 (F.count(position) > _sampled_slice()).alias("_crowded"),
+                (positions > MAX_POSITIONS_PER_CELL * SAMPLE_FRACTION).alias("_too_dense"),
                 F.count("*").alias("_size"),
             )
             .where("_slices > 1 OR _crowded")
         )
 
+    @property
+    def too_dense(self) -> bool:
+        """Whether a cell's history has too many distinct positions, which only smaller cells can help."""
+        return any(self._cells["_too_dense"].to_pylist())
+
     def thin_out(
         self, history: DataFrame, cell: Column, reduce: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:

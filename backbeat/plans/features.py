@@ -12,7 +12,8 @@ from backbeat.functions.encoding import encode_category, hash_feature
 from backbeat.functions.logic import present
 from backbeat.ml.boosting import LABEL
 from backbeat.operators.asof import History, asof_join
-from backbeat.operators.calendar import Calendar
+from backbeat.operators.calendar import Calendar, Span
+from backbeat.operators.lookup import KeyFilter
 from backbeat.operators.retrieval import ViewReader, historical_features
 from backbeat.operators.windows import COUNT, MODE, cumulative_sums, sliding_sums, tumbling_sums
 from backbeat.plans.service import SKIP_V1, TRACK_REALTIME, TRACK_STATS, USER_STATS
@@ -143,14 +144,15 @@ def with_outcomes(
     later; the smallest event id wins a tie. Requests are timed in whole seconds, so plays are
     matched by their second, which leaves at most one play per second of even the hottest pair.
     """
-    candidates = plays.select(
-        "user_id",
-        "track_id",
+    keys = ["user_id", "track_id"]
+    in_reach = utc.within(EVENT_TIME, *Span.of(served, request_time()).widened(after=horizon))
+    candidates = plays.where(in_reach).select(
+        *keys,
         utc.floor_time(EVENT_TIME, utc.SECOND).alias(EVENT_TIME),
         F.col(EVENT_TIME).alias("played_at"),
         "event_id",
         F.col("skipped").alias(LABEL),
     )
-    history = History("outcome", candidates, ["user_id", "track_id"], horizon - utc.SECOND)
+    history = History("outcome", KeyFilter(served, keys).apply(candidates, keys), keys, horizon - utc.SECOND)
     matched = asof_join(served, [history], request_time(), forward=True)
     return matched.select(*served.columns, "outcome.event_id", "outcome.played_at", f"outcome.{LABEL}")

@@ -14,7 +14,7 @@ from backbeat.plans.workspace import Workspace, accepted, quarantined
 from backbeat.sources.plays import PLAYS, decode_plays
 from backbeat.sources.tables import Batch
 from backbeat.sources.topic import ARRIVAL_ORDER, MESSAGE_ID
-from backbeat.streaming.enrich import history_for
+from backbeat.streaming.enrich import for_keys_of
 from backbeat.streaming.operators import first_per_key
 from backbeat.streaming.runner import BACKLOG, StreamOptions
 
@@ -78,8 +78,8 @@ def stream_training_rows(
     output = ws.log("training/live_rows", StructType([*kept, *struct_of(SKIP_V1.features)]))
 
     def append(rows: DataFrame, batch: Batch) -> None:
-        examples = historical_features(rows, SKIP_V1, history_for(rows, ws.offline))
-        output.append(examples.select(*output.schema.names), batch)
+        read = for_keys_of(rows, SKIP_V1, ws.offline.reader_for(rows))
+        output.append(historical_features(rows, SKIP_V1, read).select(*output.schema.names), batch)
 
     with ws.queries("training_rows", stream) as queries:
         queries.each_batch("labels", labels, append)

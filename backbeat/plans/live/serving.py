@@ -12,17 +12,17 @@ from backbeat.definitions import EVENT_TIME
 from backbeat.functions import utc
 from backbeat.ml.boosting import LABEL
 from backbeat.operators.frames import summarise
+from backbeat.operators.retrieval import historical_features
 from backbeat.operators.windows import merge_sums
 from backbeat.plans.features import OUTCOME_HORIZON
 from backbeat.plans.live.features import push_realtime_windows
-from backbeat.plans.monitoring.skew import with_expected_features
 from backbeat.plans.service import SKIP_V1
 from backbeat.plans.serving.publish import fill_empty_views
 from backbeat.plans.serving.scoring import DEPLOYED, ModelChoice, serve
 from backbeat.plans.workspace import Workspace
 from backbeat.sources.served import REQUESTS, SCORE, request_time, unpack_served
 from backbeat.sources.tables import Batch, KeyedTable
-from backbeat.streaming.enrich import for_keys_of, history_for
+from backbeat.streaming.enrich import for_keys_of
 from backbeat.streaming.operators import join_within
 from backbeat.streaming.replay import Replay, subscribe_at_latest
 from backbeat.streaming.runner import BACKLOG, Queries, StreamOptions
@@ -127,7 +127,8 @@ def stream_skew_monitor(
         return {"feature": F.lit(name), "n_rows": F.count("*"), "n_different": F.count_if(differs)}
 
     def count(served: DataFrame, batch: Batch) -> None:
-        both = with_expected_features(served, history_for(served, ws.offline, request_time()))
+        read = for_keys_of(served, SKIP_V1, ws.offline.reader_for(served, request_time()))
+        both = historical_features(served, SKIP_V1, read, request_time())
         hourly = both.withColumn("hour_end", utc.period_end(request_time(), utc.HOUR))
         monitor.upsert(summarise(hourly, map(mismatches, SKIP_V1.feature_names), ["hour_end"]), batch)
 
@@ -142,7 +143,7 @@ def _answer_requests(
     scorer, responses = model.load(ws), ws.log(_RESPONSE_LOG, RESPONSES)
 
     def answer(rows: DataFrame, batch: Batch) -> None:
-        served = serve(ws, rows, for_keys_of(rows, ws.online.read), scorer, batch)
+        served = serve(ws, rows, for_keys_of(rows, SKIP_V1, ws.online.read), scorer, batch)
         responses.append(served.select(*RESPONSES.names), batch)
 
     return queries.each_batch("requests", requests, answer)

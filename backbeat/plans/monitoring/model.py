@@ -9,7 +9,7 @@ from backbeat.ml.boosting import LABEL
 from backbeat.ml.metrics import binary_metrics
 from backbeat.operators.frames import named, stack, summarise, summarise_elements
 from backbeat.plans.features import training_examples, with_outcomes
-from backbeat.plans.monitoring.skew import with_expected_features
+from backbeat.plans.monitoring.skew import served_and_expected
 from backbeat.plans.service import SKIP_V1
 from backbeat.plans.serving.scoring import DEPLOYED, ModelChoice
 from backbeat.plans.workspace import Workspace
@@ -77,7 +77,7 @@ def model_file_parity(
 def skew_score_impact(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The deployed model's score for each request from its served and from its offline features."""
     ws = Workspace(spark, data_dir, work_dir)
-    both = with_expected_features(ws.read("served_features"), ws.offline.read)
+    both = served_and_expected(ws)
     vectors = {
         "p_served": feature_vector(both.schema, SKIP_V1.feature_names, inside="features"),
         "p_offline": feature_vector(both.schema, SKIP_V1.feature_names),

@@ -12,7 +12,7 @@ from backbeat.operators.asof import History, asof_join
 from backbeat.operators.drift import population_stability
 from backbeat.operators.frames import stack, summarise
 from backbeat.operators.lookup import lookup_join
-from backbeat.operators.retrieval import ViewReader, historical_features, rows_as_of
+from backbeat.operators.retrieval import historical_features, rows_as_of
 from backbeat.plans.features import REALTIME_SLIDE, REALTIME_WINDOW
 from backbeat.plans.service import SKIP_V1, TRACK_REALTIME
 from backbeat.plans.workspace import Workspace
@@ -38,8 +38,7 @@ def feature_skew_report(spark: SparkSession, data_dir: str, work_dir: str | None
             "mean_abs_diff": F.avg(F.abs(served.cast("double") - expected.cast("double"))),
         }
 
-    both = with_expected_features(ws.read("served_features"), ws.offline.read)
-    return summarise(both, map(compare, SKIP_V1.feature_names))
+    return summarise(served_and_expected(ws), map(compare, SKIP_V1.feature_names))
 
 
 def skew_cause_breakdown(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -49,11 +48,11 @@ def skew_cause_breakdown(spark: SparkSession, data_dir: str, work_dir: str | Non
     that existed by then) or ``unexplained``.
     """
     ws, views = Workspace(spark, data_dir, work_dir), SKIP_V1.stored_views
-    histories = {view: ws.offline.read(view) for view in views}
-    served = rows_as_of(unpack_served(ws.read("served_features")), views, histories.get, request_time())
-    for view, history in histories.items():
+    served = unpack_served(ws.read("served_features"))
+    served = rows_as_of(served, views, ws.offline.reader_for(served, request_time()), request_time())
+    for view in views:
         state = [*view.keys, *view.feature_names]
-        first_held = history.groupBy(*state).agg(F.min(EVENT_TIME).alias(f"{view.name}_since"))
+        first_held = ws.offline.read(view).groupBy(*state).agg(F.min(EVENT_TIME).alias(f"{view.name}_since"))
         served = lookup_join(served, first_held.where(present(*view.keys)), state)
 
     def verdict(view: FeatureView) -> dict[str, Column]:
@@ -151,9 +150,10 @@ def feature_drift_report(
     return drift.withColumnRenamed("period", "request_date")
 
 
-def with_expected_features(served: DataFrame, read: ViewReader) -> DataFrame:
-    """Served records with, beside their ``features``, a column per feature as training sees it."""
-    return historical_features(served, SKIP_V1, read, request_time())
+def served_and_expected(ws: Workspace) -> DataFrame:
+    """The served records with, beside their ``features``, a column per feature as training sees it."""
+    served = ws.read("served_features")
+    return historical_features(served, SKIP_V1, ws.offline.reader_for(served, request_time()), request_time())
 
 
 def _with_both_counts(minutes: DataFrame) -> DataFrame:

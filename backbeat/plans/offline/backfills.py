@@ -11,7 +11,7 @@ from backbeat.functions import utc
 from backbeat.functions.logic import present
 from backbeat.operators.calendar import Calendar
 from backbeat.operators.frames import greatest_per_key, union_all
-from backbeat.operators.lookup import lookup_join, restrict_to
+from backbeat.operators.lookup import KeyFilter, lookup_join
 from backbeat.operators.retrieval import newest_rows
 from backbeat.operators.windows import COUNT, FIRST, expand_runs, merge_sums, sliding_runs, sums_of
 from backbeat.plans.features import (
@@ -126,7 +126,7 @@ def backfill_late_plays(spark: SparkSession, data_dir: str, work_dir: str | None
     applied = table.notes()[_APPLIED_OFFSETS]
     messages = after_offsets(ws.read("play_messages"), applied)
     arrived = stage(accepted(decode_plays(messages)).select("event_id", *_TRACK_AND_TIME, "skipped"))
-    known = restrict_to(plays.select("event_id"), arrived, ["event_id"]).distinct()
+    known = KeyFilter(arrived, ["event_id"]).apply(plays.select("event_id"), ["event_id"]).distinct()
     unknown = lookup_join(arrived, known.withColumn("known", F.lit(True)), ["event_id"])
     added = stage(track_hourly(unknown.where(F.isnull("known"))))
     progress = {_APPLIED_OFFSETS: applied | latest_offsets(messages)}

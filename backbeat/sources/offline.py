@@ -2,10 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from backbeat.definitions import EVENT_TIME, FeatureView
 from backbeat.functions import utc
+from backbeat.operators.calendar import Span
+from backbeat.operators.retrieval import ViewReader
 from backbeat.sources.files import Folder
 from backbeat.sources.inputs import read_declared
 from backbeat.sources.tables import DatedTable
@@ -37,6 +39,11 @@ class OfflineStore:
         export = read_declared(self.spark, f"{self.exports}/{_export_name(view)}", view.schema)
         return export.where(utc.within(EVENT_TIME, start, end))
 
+    def reader_for(self, probes: DataFrame, time: Column | str = EVENT_TIME) -> ViewReader:
+        """Reads only the dates that a point-in-time join could match to ``probes``."""
+        span = Span.of(probes, time)
+        return lambda view: self.read(view, *span.widened(before=view.ttl))
+
     def editable(self, view: FeatureView) -> DatedTable:
         """The view's table, first filled from the export if that is where its history still is."""
         table = self.table(view)

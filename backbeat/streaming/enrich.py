@@ -1,37 +1,13 @@
 """Reading only as much of a feature store as one micro-batch needs."""
 
-from datetime import timedelta
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from backbeat.definitions import EVENT_TIME, FeatureView
-from backbeat.functions import utc
-from backbeat.operators.lookup import restrict_to
+from backbeat.definitions import FeatureService
+from backbeat.operators.lookup import KeyFilter
 from backbeat.operators.retrieval import ViewReader
-from backbeat.sources.offline import OfflineStore
 
 
-def for_keys_of(batch: DataFrame, read: ViewReader) -> ViewReader:
+def for_keys_of(batch: DataFrame, service: FeatureService, read: ViewReader) -> ViewReader:
     """``read`` narrowed to the keys in ``batch``, so that what is shuffled grows with the batch."""
-    return lambda view: restrict_to(read(view), batch, view.keys)
-
-
-def history_for(
-    batch: DataFrame, offline: OfflineStore, time: Column | str = EVENT_TIME
-) -> ViewReader:
-    """The offline rows that a point-in-time join could match to ``batch``, by key and by date."""
-    first, last = batch.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
-
-    def read(view: FeatureView) -> DataFrame:
-        return offline.read(view, _moment(first, -view.ttl), _moment(last))
-
-    return for_keys_of(batch, read)
-
-
-def _moment(epoch_micros: int | None, offset: timedelta = timedelta()):
-    """A bound of a date range, or none if there is no time or it is beyond Python's calendar."""
-    try:
-        return None if epoch_micros is None else utc.EPOCH + epoch_micros * utc.MICROSECOND + offset
-    except OverflowError:
-        return None
+    wanted = KeyFilter(batch, [entity.key for entity in service.entities])
+    return lambda view: wanted.apply(read(view), view.keys)

@@ -84,6 +84,26 @@ def test_copies_of_one_probe_are_spread_over_the_tasks(spark, configure, monkeyp
     assert_rows(joined.groupBy("row.value").count(), [(key and 7, 64_000)])
 
 
+def test_a_history_that_is_dense_in_time_is_spread_over_the_tasks(spark, configure, monkeypatch):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(skew, "MAX_POSITIONS_PER_CELL", skew.ROWS_PER_SLICE)
+    instants = spark.range(120_000).select(
+        F.lit("hot").alias("key"), F.timestamp_millis("id").alias("event_timestamp"), "id"
+    )
+    history = History("row", instants.where("id % 2 = 0 AND id <= 100000"), ["key"], HOUR)
+    joined = asof_join(instants, [history])
+    assert largest_task_share(joined) < 1 / 4
+    assert joined.where("row.id = least(id - id % 2, 100000)").count() == 120_000
+
+
+def test_narrow_periods_change_no_match(spark, monkeypatch):
+    monkeypatch.setattr(skew.HotCells, "too_dense", True)
+    probes, rows = stamps(0, 300), history_rows(1)
+    history = History("row", frame(spark, rows, HISTORY), ["key"], 2 * HOUR)
+    expected = [(*probe, search(probe, rows, history.ttl)) for probe in probes]
+    assert_rows(asof_join(frame(spark, probes, PROBES), [history]), expected)
+
+
 def test_validity_intervals_hold_what_the_join_finds(spark):
     rows = history_rows(1)
     intervals = tuples(validity_intervals(frame(spark, rows, HISTORY), ["key"], 2 * HOUR))
