@@ -7,7 +7,7 @@ from py4j.java_collections import JavaArray
 from py4j.java_gateway import JavaClass
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backbeat.functions.encoding import feature_vector
@@ -64,7 +64,8 @@ class BoostedModel:
         return cls(GBTClassificationModel.load(folder), tuple(notes["feature_names"]))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        ModelStore(spark, path).publish(self.trees.save, {"feature_names": self.feature_names})
+        notes = {"feature_names": self.feature_names, "tree_weights": self.trees.treeWeights}
+        ModelStore(spark, path).publish(self.trees.save, notes)
 
     def score(self, rows: DataFrame, into: str) -> DataFrame:
         """Add the probability of label 1 as the column ``into``."""
@@ -100,5 +101,36 @@ class BoostedModel:
         return BoostedModel(GBTClassificationModel._from_java(shorter), self.feature_names)
 
 
+def saved_trees(spark: SparkSession, path: str, feature_order: Sequence[str]) -> DataFrame:
+    """The model last saved at ``path`` as a ``trees.TREES`` table for vectors in ``feature_order``."""
+    folder, notes = ModelStore(spark, path).current()
+    positions = F.lit([list(feature_order).index(name) for name in notes["feature_names"]])
+    # Spark goes left for a value up to the limit, and its log-odds are twice the weighted leaves.
+    limit, left, right = F.get("split.leftCategoriesOrThreshold", 0), F.col("leftChild"), F.col("rightChild")
+    split = {
+        "feature": F.get(positions, F.col("split.featureIndex")),
+        "threshold": _least_float_above(limit),
+        "yes_node": left,
+        "no_node": right,
+        "missing_node": F.when(limit >= 0, left).otherwise(right),
+    }
+    weight = F.get(F.lit(notes["tree_weights"]), "treeID")
+    leaf = F.when(left < 0, 2 * weight * F.col("prediction")).cast("float").alias("leaf")
+    node = F.struct(*[F.when(left >= 0, value).alias(name) for name, value in split.items()], leaf)
+    return (
+        spark.read.parquet(f"{folder}/data")
+        .select("treeID", "nodeData.*")
+        .groupBy(F.col("treeID").cast("long").alias("tree_id"))
+        .agg(F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))["node"].alias("nodes"))
+    )
+
+
+def _least_float_above(limit: Column) -> Column:
+    nearest = limit.cast("float")
+    # Between a half and one and a half times the gap to the next float, so the sum rounds to that.
+    nudge = F.greatest(F.abs(nearest) * 0.7 * 2.0**-23, F.lit(2.0**-149))
+    return F.when(nearest > limit, nearest).otherwise((nearest + nudge).cast("float"))
+
+
 def _with_vector(rows: DataFrame, feature_names: Sequence[str]) -> DataFrame:
     return rows.withColumn("_vector", array_to_vector(feature_vector(rows.schema, feature_names)))

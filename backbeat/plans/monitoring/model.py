@@ -1,4 +1,7 @@
-"""How good the served predictions were, and how the deployed model reacts to faults in its inputs."""
+"""How good the served predictions were, and how the deployed model reacts to faults in its inputs.
+
+Where a job takes ``model_dir``, the model that a training job saved there stands in for the deployed one.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +10,7 @@ from backbeat.functions import utc
 from backbeat.functions.encoding import feature_vector, margin_log_loss, sigmoid
 from backbeat.ml.boosting import LABEL
 from backbeat.ml.metrics import binary_metrics
+from backbeat.ml.trees import TreeEnsemble
 from backbeat.operators.frames import named, stack, summarise, summarise_elements
 from backbeat.plans.features import training_examples, with_outcomes
 from backbeat.plans.monitoring.skew import served_and_expected
@@ -64,7 +68,7 @@ def model_file_parity(
     date = utc.utc_date(request_time()).alias("request_date")
     gap = F.abs(F.col("from_file") - F.col("from_trees"))
     return (
-        scored.select(date, "from_file", *_probabilities(ws, vectors))
+        scored.select(date, "from_file", *_probabilities(ws.trees(), vectors))
         .groupBy("request_date")
         .agg(
             F.count("*").alias("n_requests"),
@@ -74,7 +78,9 @@ def model_file_parity(
     )
 
 
-def skew_score_impact(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def skew_score_impact(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, model_dir: str | None = None
+) -> DataFrame:
     """The deployed model's score for each request from its served and from its offline features."""
     ws = Workspace(spark, data_dir, work_dir)
     both = served_and_expected(ws)
@@ -82,7 +88,7 @@ def skew_score_impact(spark: SparkSession, data_dir: str, work_dir: str | None =
         "p_served": feature_vector(both.schema, SKIP_V1.feature_names, inside="features"),
         "p_offline": feature_vector(both.schema, SKIP_V1.feature_names),
     }
-    return both.select(*REQUESTS.names, *_probabilities(ws, vectors))
+    return both.select(*REQUESTS.names, *_probabilities(ws.trees(model_dir), vectors))
 
 
 def missing_value_score_gap(
@@ -100,19 +106,24 @@ def missing_value_score_gap(
         "p_missing_kept": feature_vector(served.schema, names, fill=None),
     }
     return served.where(n_missing > 0).select(
-        *REQUESTS.names, n_missing.alias("n_missing"), *_probabilities(ws, vectors)
+        *REQUESTS.names, n_missing.alias("n_missing"), *_probabilities(ws.trees(), vectors)
     )
 
 
 def staged_log_loss(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, every: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    every: int = 10,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """The deployed model's log loss on the whole history if it were cut after every tenth tree.
 
     All stages come from one evaluation of the trees per example.
     """
     ws = Workspace(spark, data_dir, work_dir)
-    trees, examples = ws.deployed_trees(), training_examples(ws.read("plays"), ws.offline.read)
+    trees, examples = ws.trees(model_dir), training_examples(ws.read("plays"), ws.offline.read)
     stages = range(0, trees.n_trees + 1, every)
     margins = trees.staged_margins(feature_vector(examples.schema, SKIP_V1.feature_names), stages)
     measures = {
@@ -124,10 +135,12 @@ def staged_log_loss(
     return by_stage.where("n_trees > 0").fillna(0, ["n_examples"])
 
 
-def view_outage_impact(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def view_outage_impact(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, model_dir: str | None = None
+) -> DataFrame:
     """How the deployed model's loss and scores change when one view is down and served as zeros."""
     ws, names = Workspace(spark, data_dir, work_dir), SKIP_V1.feature_names
-    trees, examples = ws.deployed_trees(), training_examples(ws.read("plays"), ws.offline.read)
+    trees, examples = ws.trees(model_dir), training_examples(ws.read("plays"), ws.offline.read)
     outages = {"none": []} | {view.name: view.feature_names for view in SKIP_V1.stored_views}
     examples = examples.withColumn("lost", F.lit(0))
     margins = {
@@ -149,6 +162,5 @@ def view_outage_impact(spark: SparkSession, data_dir: str, work_dir: str | None
     return summarise(examples.select(LABEL, *named(margins)), map(measure, outages))
 
 
-def _probabilities(ws: Workspace, vectors: dict[str, Column]) -> list[Column]:
-    trees = ws.deployed_trees()
+def _probabilities(trees: TreeEnsemble, vectors: dict[str, Column]) -> list[Column]:
     return named({name: sigmoid(trees.margin(vector)) for name, vector in vectors.items()})

@@ -78,11 +78,13 @@ def rank_tracks_for_users(
     n_best: int = 10,
     hour_of_day: int = 20,
     is_weekend: bool = True,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """For every user, the ``n_best`` of the most played tracks that they are least likely to skip.
 
     The ``n_candidates`` tracks reach each task as one small array, so the work is that many scores
-    per user. Ties go to the smaller track id.
+    per user. Ties go to the smaller track id. ``model_dir`` puts a trained model in place of the
+    deployed one.
     """
     ws = Workspace(spark, data_dir, work_dir)
     fill_empty_views(ws)
@@ -104,7 +106,7 @@ def rank_tracks_for_users(
         .select(*users.columns, F.inline("shortlist"))
         .withColumns({"hour_of_day": F.lit(hour_of_day), "is_weekend": F.lit(is_weekend)})
     )
-    margin = ws.deployed_trees().margin(feature_vector(pairs.schema, SKIP_V1.feature_names))
+    margin = ws.trees(model_dir).margin(feature_vector(pairs.schema, SKIP_V1.feature_names))
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy("margin", "track_id"))
     return (
         pairs.select("user_id", "track_id", margin.alias("margin"))

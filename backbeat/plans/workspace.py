@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from backbeat.ml.boosting import saved_trees
 from backbeat.ml.onnx import OnnxModel
 from backbeat.ml.trees import TREES, TreeEnsemble
 from backbeat.plans.service import SKIP_V1, TRACK_REALTIME
@@ -68,9 +69,11 @@ class Workspace:
         """The ONNX classifier with this name in the input ``model_files``."""
         return OnnxModel.from_table(self.read("model_files"), name, SKIP_V1.feature_names)
 
-    def deployed_trees(self) -> TreeEnsemble:
-        """The deployed model as the input ``model_trees`` spells it out."""
-        return TreeEnsemble(self.read("model_trees"), len(SKIP_V1.features))
+    def trees(self, model_dir: str | None = None) -> TreeEnsemble:
+        """The trees that a training job saved in ``model_dir``, or else those of the deployed model."""
+        names = SKIP_V1.feature_names
+        table = saved_trees(self.spark, model_dir, names) if model_dir else self.read("model_trees")
+        return TreeEnsemble(table, len(names))
 
     def path(self, name: str) -> str:
         return f"{self.work_dir}/{name}"

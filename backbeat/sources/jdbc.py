@@ -7,16 +7,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from backbeat.definitions import EVENT_TIME, FeatureView
 from backbeat.functions import utc
-from backbeat.schema import conform
+from backbeat.schema import check_columns, conform
 from backbeat.session import is_local, stage
 from backbeat.sources.tables import no_rows
 
-INSERT_BATCH_ROWS = 10_000
+BATCH_ROWS = 10_000
 
-# JDBC timestamps pass through the JVM's time zone, where one hour a year is ambiguous.
 _EPOCH_MICROS = "event_epoch_micros"
 _LOAD_ATTEMPTS = 3
 
@@ -33,7 +33,12 @@ def embedded_database(spark: SparkSession) -> str:
 
 
 class SqlOfflineStore:
-    """One table per view, named after it, with times stored as epoch microseconds."""
+    """One table per view, named after it.
+
+    A SQL timestamp without a zone passes through the JVM's zone, where one hour a year is ambiguous.
+    So times are stored in ``event_epoch_micros``, unless ``zoned_timestamps`` says that the database
+    keeps instants, as PostgreSQL does. Then they are stored in ``event_timestamp``.
+    """
 
     def __init__(
         self,
@@ -41,11 +46,13 @@ class SqlOfflineStore:
         url: str,
         properties: Mapping[str, str] | None = None,
         connections: int = 8,
+        zoned_timestamps: bool = False,
     ):
         self.spark = spark
         self.url = url
         self.properties = dict(properties or {})
         self.connections = connections
+        self._time_column = EVENT_TIME if zoned_timestamps else _EPOCH_MICROS
         self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
 
     def replace(self, view: FeatureView, rows: DataFrame) -> None:
@@ -61,7 +68,7 @@ class SqlOfflineStore:
             with self._staging_table(view) as staging:
                 self._insert(rows, staging)
                 # A task that is lost just after its commit runs again and inserts its rows twice.
-                if self._first_row(f"SELECT COUNT(*) FROM {staging}") == [expected]:
+                if self._query(f"SELECT COUNT(*) AS n_rows FROM {staging}").first()[0] == expected:
                     columns = self._column_list(view)
                     self.transact(
                         f"TRUNCATE TABLE {view.name}",
@@ -80,25 +87,41 @@ class SqlOfflineStore:
     def read(
         self, view: FeatureView, start: datetime | None = None, end: datetime | None = None
     ) -> DataFrame:
-        """The view's declared columns, fetched in parallel by ranges of time."""
-        time = self._dialect.quoteIdentifier(_EPOCH_MICROS)
-        bounds = [
-            f"{time} {comparison} {utc.micros(utc.as_utc(moment) - utc.EPOCH)}"
-            for comparison, moment in ((">=", start), ("<=", end))
-            if moment is not None
-        ]
-        source = f"{view.name} WHERE {' AND '.join(bounds)}" if bounds else view.name
-        low, high = self._first_row(f"SELECT MIN({time}), MAX({time}) FROM {source}")
-        rows = self.spark.read.jdbc(
-            self.url,
-            f"(SELECT {self._column_list(view)} FROM {source}) history",
-            column=_EPOCH_MICROS,
-            lowerBound=low,
-            upperBound=high,
-            numPartitions=self.connections,
-            properties={"fetchsize": str(INSERT_BATCH_ROWS), **self.properties},
+        """The view's table, or the part from ``start`` to ``end``, both included."""
+        return self.read_query(view, f"SELECT * FROM {view.name}", self._time_column, start, end)
+
+    def read_query(
+        self,
+        view: FeatureView,
+        query: str,
+        time_column: str = EVENT_TIME,
+        start: datetime | None = None,
+        end: datetime | None = None,
+    ) -> DataFrame:
+        """The view's history from any query, fetched in parallel by ranges of ``time_column``.
+
+        That column holds timestamps or epoch microseconds. Only the view's columns are transferred.
+        """
+        time = self._dialect.quoteIdentifier(time_column)
+        span = self._query(f"SELECT MIN({time}) AS low, MAX({time}) AS high FROM ({query}) history")
+        in_micros = isinstance(span.schema[0].dataType, LongType)
+        inside, low, high = F.lit(True), F.col("low"), F.col("high")
+        if start is not None:
+            bound = F.unix_micros(utc.instant(start)) if in_micros else utc.instant(start)
+            inside, low = inside & (F.col(time_column) >= bound), F.greatest(low, bound)
+        if end is not None:
+            bound = F.unix_micros(utc.instant(end)) if in_micros else utc.instant(end)
+            inside, high = inside & (F.col(time_column) <= bound), F.least(high, bound)
+        ranges = {}
+        if bounds := span.where(low < high).select(low.cast("string"), high.cast("string")).first():
+            ranges = {"partitionColumn": time_column, "lowerBound": bounds[0], "upperBound": bounds[1]}
+        rows = (
+            self._query(query, numPartitions=self.connections, fetchsize=BATCH_ROWS, **ranges)
+            .where(inside)
+            .withColumn(EVENT_TIME, F.timestamp_micros(time_column) if in_micros else F.col(time_column))
         )
-        return rows.withColumn(EVENT_TIME, F.timestamp_micros(_EPOCH_MICROS)).select(*view.schema.names)
+        check_columns(rows.schema, view.schema, f"SQL history of {view.name}", allow_extra=True)
+        return rows.select(*view.schema.names)
 
     def transact(self, *commands: str) -> None:
         """Run SQL commands, such as those that add indexes, all or none."""
@@ -112,13 +135,18 @@ class SqlOfflineStore:
                 connection.rollback()
                 raise
 
+    def _query(self, query: str, **options: object) -> DataFrame:
+        source = {"url": self.url, "dbtable": f"({query}) queried"}
+        return self.spark.read.format("jdbc").options(**(options | self.properties | source)).load()
+
     def _insert(self, rows: DataFrame, table: str) -> None:
-        stored = rows.withColumn(_EPOCH_MICROS, F.unix_micros(EVENT_TIME)).drop(EVENT_TIME)
-        writer = stored.write.options(batchsize=INSERT_BATCH_ROWS, numPartitions=self.connections)
+        if self._time_column == _EPOCH_MICROS:
+            rows = rows.withColumn(_EPOCH_MICROS, F.unix_micros(EVENT_TIME)).drop(EVENT_TIME)
+        writer = rows.write.options(batchsize=BATCH_ROWS, numPartitions=self.connections)
         writer.jdbc(self.url, table, mode="append", properties=self.properties)
 
     def _column_list(self, view: FeatureView) -> str:
-        names = [*view.keys, _EPOCH_MICROS, *view.feature_names]
+        names = [*view.keys, self._time_column, *view.feature_names]
         return ", ".join(self._dialect.quoteIdentifier(name) for name in names)
 
     @contextmanager
@@ -135,9 +163,3 @@ class SqlOfflineStore:
         properties = java.util.Properties()
         properties.putAll(self.properties)
         return closing(java.sql.DriverManager.getConnection(self.url, properties))
-
-    def _first_row(self, query: str) -> list[int]:
-        with self._connect() as connection, closing(connection.createStatement()) as statement:
-            result = statement.executeQuery(query)
-            result.next()
-            return [result.getLong(n + 1) for n in range(result.getMetaData().getColumnCount())]

@@ -1,10 +1,12 @@
 """Stateful operators on streams."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from backbeat.definitions import EVENT_TIME
 from backbeat.functions import utc
@@ -81,21 +83,36 @@ def join_within(
 
     Rows leave the state once the other stream's clock has passed them. The join key includes a
     period one horizon wide, so a hot key's rows are spread over the state and each row is compared
-    only with its neighbours in time.
+    only with its neighbours in time. Copies of a row travel as one row and a count, and every pair
+    is repeated afterwards as often as they would have made it. No column may be nested.
     """
-    own_period = utc.period_index(cause_time, horizon)
-    left = with_event_time(causes.where(present(*keys, cause_time)), delay, cause_time).withColumn(
-        "_period", F.explode(F.array(own_period, own_period + 1))
-    )
+
+    def prepared(stream: DataFrame, time: str, copies: str) -> DataFrame:
+        counted = _count_copies(stream.where(present(*keys, time)), copies)
+        return with_event_time(counted, delay, time).withColumn("_period", utc.period_index(time, horizon))
+
     aliases = {name: f"_effect_{name}" for name in (*keys, "_period")}
-    right = (
-        with_event_time(effects.where(present(*keys, effect_time)), delay, effect_time)
-        .withColumn("_period", utc.period_index(effect_time, horizon))
-        .withColumnsRenamed(aliases)
-    )
+    own_and_next = F.explode(F.array("_period", F.col("_period") + 1))
+    left = prepared(causes, cause_time, "_n_causes").withColumn("_period", own_and_next)
+    right = prepared(effects, effect_time, "_n_effects").withColumnsRenamed(aliases)
     conditions = [
         *[F.col(name) == F.col(alias) for name, alias in aliases.items()],
         F.col(effect_time) >= F.col(cause_time),
         F.col(effect_time) < F.col(cause_time) + F.lit(horizon),
     ]
-    return left.join(right, conditions).drop("_period", *aliases.values())
+    pairs = left.join(right, conditions).drop("_period", *aliases.values())
+    for copies in ("_n_causes", "_n_effects"):
+        pairs = pairs.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
+    return pairs
+
+
+def _count_copies(stream: DataFrame, into: str) -> DataFrame:
+    """Merge equal rows within each Arrow batch. Unlike an aggregate, this needs no shuffle or state."""
+    names = stream.columns
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted = pa.table(batch).group_by(names, use_threads=False).aggregate([([], "count_all")])
+            yield from counted.select([*names, "count_all"]).rename_columns([*names, into]).to_batches()
+
+    return stream.mapInArrow(count, StructType([*stream.schema]).add(into, "long"))

@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from backbeat.functions.encoding import feature_vector, sigmoid
 from backbeat.ml import trees
-from backbeat.ml.boosting import BoostedModel, Boosting
+from backbeat.ml.boosting import BoostedModel, Boosting, saved_trees
 from backbeat.ml.calibration import Calibration
 from backbeat.ml.effects import crossed_effects
 from backbeat.ml.linear import LogisticModel
@@ -45,6 +46,22 @@ def test_saved_and_shortened_boosted_models_score_like_fitted_ones(spark, exampl
     assert_rows(BoostedModel.load(spark, work_dir).score(examples, "p"), tuples(smaller.score(examples, "p")))
 
 
+def test_a_saved_model_scores_the_same_as_a_table_of_trees(spark, examples, work_dir):
+    model = BoostedModel.fit(examples, FEATURES, Boosting(n_trees=3, max_depth=3))
+    model.save(spark, work_dir)
+    order = FEATURES[::-1]
+    table = saved_trees(spark, work_dir, order)
+    assert table.schema.simpleString() == TREES.simpleString()
+
+    cuts = table.select(F.inline("nodes")).where(F.col("feature") == order.index("rate")).toPandas().threshold
+    near_cuts = [*cuts, *np.nextafter(cuts, np.float32(0)), None]
+    edges = frame(spark, [(rate, 5, True, 7, True) for rate in near_cuts], examples.schema)
+    rows = model.score(examples.union(edges), "by_spark")
+    margin = TreeEnsemble(table, len(order)).margin(feature_vector(rows.schema, order))
+    scores = rows.withColumn("by_table", sigmoid(margin)).toPandas()
+    np.testing.assert_allclose(scores.by_table, scores.by_spark, atol=1e-6)
+
+
 def test_a_model_that_is_not_there_is_an_error(spark, examples, small_dir, work_dir):
     with pytest.raises(FileNotFoundError, match="no model has been saved"):
         BoostedModel.load(spark, work_dir)

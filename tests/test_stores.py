@@ -150,9 +150,10 @@ def test_an_interrupted_incremental_run_records_no_end(spark, rows, work_dir, mo
     assert_rows(online.read(VIEW), ROWS[2:3])
 
 
-def test_a_sql_table_keeps_odd_ids_and_is_read_by_range(spark, rows):
+@pytest.mark.parametrize("zoned", [False, True])
+def test_a_sql_table_keeps_odd_ids_and_is_read_by_range(spark, rows, zoned):
     odd = [(key, NOON + DAY, 1, 0) for key in ("", "a ", " a", "é♪\U0001d11e", "'); --", "x" * 40_000)]
-    database = SqlOfflineStore(spark, embedded_database(spark))
+    database = SqlOfflineStore(spark, embedded_database(spark), zoned_timestamps=zoned)
     database.append(VIEW, rows([("old", NOON, 1, 1)]))
     for _ in range(2):
         database.replace(VIEW, rows(ROWS + odd))
@@ -160,6 +161,23 @@ def test_a_sql_table_keeps_odd_ids_and_is_read_by_range(spark, rows):
     assert_rows(database.read(VIEW, NOON, NOON + HOUR), ROWS[1:3])
 
 
+def test_a_view_can_be_published_from_any_sql_query(spark, work_dir):
+    database = SqlOfflineStore(spark, embedded_database(spark))
+    epoch_micros = int(NOON.timestamp()) * 1_000_000
+    database.transact(
+        "CREATE TABLE charts (song VARCHAR(9), counted BIGINT, heard BIGINT, finished BIGINT)",
+        f"INSERT INTO charts VALUES ('a', 0, 1, 1), ('a', {epoch_micros}, 5, 3)",
+    )
+    query = "SELECT song AS {}, counted, heard AS {}, heard - finished AS {} FROM charts".format(
+        *[f'"{name}"' for name in (*VIEW.keys, *VIEW.feature_names)]
+    )
+    online = OnlineStore(spark, work_dir)
+    online.upsert(VIEW, database.read_query(VIEW, query, time_column="COUNTED"))
+    assert_rows(online.read(VIEW), [("a", NOON, 5, 2)])
+    with pytest.raises(SchemaError, match="missing track_id"):
+        database.read_query(VIEW, "SELECT * FROM charts", time_column="COUNTED")
+
+
 def test_a_sql_load_that_the_database_refuses_leaves_the_old_rows(spark, rows):
     database = SqlOfflineStore(spark, embedded_database(spark))
     database.replace(VIEW, rows(ROWS[:1]))
