@@ -12,6 +12,7 @@ from datetime import timedelta
 from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampType
 
 EVENT_TIME = "event_timestamp"
+LABEL = "label"
 
 
 @dataclass(frozen=True)

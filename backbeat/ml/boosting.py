@@ -10,12 +10,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backbeat.definitions import LABEL
 from backbeat.functions.encoding import feature_vector
 from backbeat.ml.store import ModelStore
 from backbeat.session import shared_dir
 
-LABEL = "label"
-
 
 @dataclass(frozen=True)
 class Boosting:

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from backbeat.definitions import LABEL
 from backbeat.functions.encoding import check_model_inputs, sigmoid
-from backbeat.ml.boosting import LABEL
 from backbeat.operators.frames import summarise_elements
 from backbeat.sources.tables import Table
 

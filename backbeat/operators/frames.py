@@ -24,7 +24,8 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], first_by: Sequence[st
     row before the shuffle.
     """
     order = [*first_by, *[name for name in rows.columns if name not in (*keys, *first_by)]]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_winner"))
+    # The aggregate sorts by its groups, which a leading hash speeds up when ids start alike.
+    winners = rows.groupBy(F.xxhash64(*keys), *keys).agg(F.max(F.struct(*order)).alias("_winner"))
     return winners.select(*keys, "_winner.*").select(*rows.columns)
 
 

@@ -6,23 +6,19 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backbeat.definitions import EVENT_TIME
+from backbeat.definitions import EVENT_TIME, LABEL
 from backbeat.functions import utc
 from backbeat.functions.encoding import encode_category, hash_feature
 from backbeat.functions.logic import present
-from backbeat.ml.boosting import LABEL
-from backbeat.operators.asof import History, asof_join
-from backbeat.operators.calendar import Calendar, Span
-from backbeat.operators.lookup import KeyFilter
+from backbeat.operators.calendar import Calendar
 from backbeat.operators.retrieval import ViewReader, historical_features
 from backbeat.operators.windows import COUNT, MODE, cumulative_sums, sliding_sums, tumbling_sums
 from backbeat.plans.service import SKIP_V1, TRACK_REALTIME, TRACK_STATS, USER_STATS
-from backbeat.sources.served import REQUEST_EPOCH, request_time
+from backbeat.sources.served import REQUEST_EPOCH
 
 USER_LOOKBACK = timedelta(days=7)
 REALTIME_WINDOW = timedelta(hours=1)
 REALTIME_SLIDE = timedelta(minutes=1)
-OUTCOME_HORIZON = timedelta(minutes=10)
 
 # The codes of the genre feature, which the deployed model was trained on.
 GENRE_CODES = {"classical": 0, "electronic": 1, "hip-hop": 2, "jazz": 3, "pop": 4, "rock": 5}
@@ -133,26 +129,3 @@ def usable_labels(plays: DataFrame) -> DataFrame:
 def training_examples(plays: DataFrame, read: ViewReader) -> DataFrame:
     """The usable labels with the skip model's features as they were known at the time."""
     return historical_features(usable_labels(plays), SKIP_V1, read)
-
-
-def with_outcomes(
-    served: DataFrame, plays: DataFrame, horizon: timedelta = OUTCOME_HORIZON
-) -> DataFrame:
-    """Add the ``event_id``, ``played_at`` and ``label`` of the play that followed each request.
-
-    That is the user's earliest play of the track at or after the request and less than ``horizon``
-    later; the smallest event id wins a tie. Requests are timed in whole seconds, so plays are
-    matched by their second, which leaves at most one play per second of even the hottest pair.
-    """
-    keys = ["user_id", "track_id"]
-    in_reach = utc.within(EVENT_TIME, *Span.of(served, request_time()).widened(after=horizon))
-    candidates = plays.where(in_reach).select(
-        *keys,
-        utc.floor_time(EVENT_TIME, utc.SECOND).alias(EVENT_TIME),
-        F.col(EVENT_TIME).alias("played_at"),
-        "event_id",
-        F.col("skipped").alias(LABEL),
-    )
-    history = History("outcome", KeyFilter(served, keys).apply(candidates, keys), keys, horizon - utc.SECOND)
-    matched = asof_join(served, [history], request_time(), forward=True)
-    return matched.select(*served.columns, "outcome.event_id", "outcome.played_at", f"outcome.{LABEL}")

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from backbeat.definitions import EVENT_TIME, struct_of
+from backbeat.definitions import EVENT_TIME, LABEL, struct_of
 from backbeat.functions import utc
-from backbeat.ml.boosting import LABEL
 from backbeat.operators.retrieval import historical_features
 from backbeat.plans.features import label_frame
 from backbeat.plans.service import SKIP_V1

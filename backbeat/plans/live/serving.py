@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from backbeat.definitions import EVENT_TIME
+from backbeat.definitions import EVENT_TIME, LABEL
 from backbeat.functions import utc
-from backbeat.ml.boosting import LABEL
 from backbeat.operators.frames import summarise
 from backbeat.operators.retrieval import historical_features
 from backbeat.operators.windows import merge_sums
-from backbeat.plans.features import OUTCOME_HORIZON
 from backbeat.plans.live.features import push_realtime_windows
+from backbeat.plans.outcomes import OUTCOME_HORIZON, OUTCOME_KEYS
 from backbeat.plans.service import SKIP_V1
 from backbeat.plans.serving.publish import fill_empty_views
 from backbeat.plans.serving.scoring import DEPLOYED, ModelChoice, serve
@@ -103,8 +102,7 @@ def stream_outcome_join(
         F.col(EVENT_TIME).alias("played_at"),
         F.col("skipped").alias(LABEL),
     )
-    keys = ["user_id", "track_id"]
-    pairs = join_within(served, plays, keys, "requested_at", "played_at", OUTCOME_HORIZON)
+    pairs = join_within(served, plays, OUTCOME_KEYS, "requested_at", "played_at", OUTCOME_HORIZON)
     feedback = pairs.drop("requested_at")
     with ws.queries("feedback", stream) as queries:
         queries.append_files("pairs", feedback, ws.path("served/feedback"))

@@ -6,14 +6,15 @@ Where a job takes ``model_dir``, the model that a training job saved there stand
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from backbeat.definitions import LABEL
 from backbeat.functions import utc
 from backbeat.functions.encoding import feature_vector, margin_log_loss, sigmoid
-from backbeat.ml.boosting import LABEL
 from backbeat.ml.metrics import binary_metrics
 from backbeat.ml.trees import TreeEnsemble
 from backbeat.operators.frames import named, stack, summarise, summarise_elements
-from backbeat.plans.features import training_examples, with_outcomes
+from backbeat.plans.features import training_examples
 from backbeat.plans.monitoring.skew import served_and_expected
+from backbeat.plans.outcomes import served_with_outcomes
 from backbeat.plans.service import SKIP_V1
 from backbeat.plans.serving.scoring import DEPLOYED, ModelChoice
 from backbeat.plans.workspace import Workspace
@@ -26,8 +27,7 @@ _METRIC_NAMES = {"positive_rate": "skip_rate", "mean_score": "mean_p_skip"}
 
 def served_outcome_join(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each served prediction with its features and the play that followed within ten minutes, if any."""
-    ws = Workspace(spark, data_dir, work_dir)
-    return with_outcomes(unpack_served(ws.read("served_features")), ws.read("plays"))
+    return served_with_outcomes(Workspace(spark, data_dir, work_dir))
 
 
 def served_daily_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -47,7 +47,7 @@ def shadow_model_comparison(
     requests that have an outcome.
     """
     ws = Workspace(spark, data_dir, work_dir)
-    labelled = served_outcome_join(spark, data_dir, ws.work_dir).where(F.isnotnull(LABEL))
+    labelled = served_with_outcomes(ws).where(F.isnotnull(LABEL))
     both = model.load(ws).score(labelled.withColumnRenamed(SCORE, "logged"), "shadow")
     lines = [{"model": F.lit(name), SCORE: F.col(name)} for name in ("logged", "shadow")]
     metrics = binary_metrics(both.select(LABEL, stack(lines)), ["model"], SCORE, _LOGGED_SCORE_CLIP)

@@ -67,7 +67,7 @@ def backfill_user_stats_range(
     whole table.
     """
     ws = Workspace(spark, data_dir, work_dir)
-    plays = ws.read("plays").where(utc.within(EVENT_TIME, start - USER_LOOKBACK, end))
+    plays = ws.read("plays", start - USER_LOOKBACK, end)
     table = ws.offline.editable(USER_STATS)
     table.replace_range(user_stats(plays, Calendar.between(start, end)), start, end)
     return table.read()
@@ -91,7 +91,7 @@ def incremental_track_stats(
     earlier = F.col(EVENT_TIME) < utc.instant(snapshot)
     complete = table.read(end=snapshot).where(earlier & present(count, rate))
     base = stage(newest_rows(complete, TRACK_STATS).withColumnRenamed(EVENT_TIME, "base_time"))
-    plays = ws.read("plays").where(earlier & F.isnotnull("track_id"))
+    plays = ws.read("plays", end=snapshot).where(earlier & F.isnotnull("track_id"))
     added = (
         lookup_join(plays, base.select("track_id", "base_time"), ["track_id"])
         .where(F.isnull("base_time") | (F.col(EVENT_TIME) >= F.col("base_time")))

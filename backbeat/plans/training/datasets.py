@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backbeat.definitions import EVENT_TIME, OnDemandView
+from backbeat.definitions import EVENT_TIME, LABEL, OnDemandView
 from backbeat.functions.encoding import feature_vector
-from backbeat.ml.boosting import LABEL
 from backbeat.operators.frames import summarise_elements, union_all
 from backbeat.operators.on_demand import apply_on_demand
 from backbeat.operators.retrieval import historical_features, rows_as_of

@@ -1,6 +1,7 @@
 """Where a job reads its inputs and keeps what it makes."""
 
 from contextlib import AbstractContextManager
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,14 +52,15 @@ class Workspace:
     def input_path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 
-    def read(self, name: str) -> DataFrame:
-        """An input by its declared schema. A missing or mistyped column is an error."""
-        return read_declared(self.spark, self.input_path(name), INPUTS[name])
+    def read(self, name: str, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """An input, or its events from ``start`` to ``end``. A missing or mistyped column is an error."""
+        return read_declared(self.spark, self.input_path(name), INPUTS[name], start, end)
 
     def stream(self, name: str, options: StreamOptions) -> DataFrame:
         """An input as a stream."""
         if name == "play_messages" and options.brokers:
-            return KafkaTopic(options.brokers, options.topic).subscribe(self.spark)
+            topic = KafkaTopic(options.brokers, options.topic)
+            return topic.subscribe(self.spark, options.messages_per_batch)
         return stream_declared(self.spark, self.input_path(name), INPUTS[name], options.files_per_batch)
 
     def live_plays(self) -> DataFrame:

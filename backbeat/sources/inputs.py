@@ -1,18 +1,38 @@
 """Reading Parquet inputs by their declared schemas, as tables or as streams."""
 
 import re
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
+from backbeat.definitions import EVENT_TIME
+from backbeat.functions import utc
 from backbeat.schema import check_columns
 
 
-def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The declared columns of a Parquet file or folder. Other columns are not read."""
+def read_declared(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """The declared columns of a Parquet file or folder, whole or from ``start`` to ``end``.
+
+    Other columns are not read. Nor are other dates, if the files lie in folders by ``dt``, the UTC
+    date of ``event_timestamp``.
+    """
     check_stored_columns(spark, path, schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    rows = spark.read.schema(schema).parquet(path)
+    if start or end:
+        rows = rows.where(utc.within(EVENT_TIME, start, end))
+        if ("dt", "date") in rows.dtypes:
+            first, last = (utc.as_utc(time).date() for time in (start or datetime.min, end or datetime.max))
+            rows = rows.where(F.col("dt").between(first.isoformat(), last.isoformat()))
+    return rows.select(*schema.names)
 
 
 def stream_declared(

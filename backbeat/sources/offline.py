@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from backbeat.definitions import EVENT_TIME, FeatureView
-from backbeat.functions import utc
 from backbeat.operators.calendar import Span
 from backbeat.operators.retrieval import ViewReader
 from backbeat.sources.files import Folder
@@ -36,8 +35,7 @@ class OfflineStore:
         table = self.table(view)
         if self.exports is None or table.exists():
             return table.read(start, end)
-        export = read_declared(self.spark, f"{self.exports}/{_export_name(view)}", view.schema)
-        return export.where(utc.within(EVENT_TIME, start, end))
+        return read_declared(self.spark, f"{self.exports}/{_export_name(view)}", view.schema, start, end)
 
     def reader_for(self, probes: DataFrame, time: Column | str = EVENT_TIME) -> ViewReader:
         """Reads only the dates that a point-in-time join could match to ``probes``."""

@@ -26,7 +26,7 @@ class KafkaTopic:
     brokers: str
     name: str
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
+    def subscribe(self, spark: SparkSession, messages_per_batch: int | None = None) -> DataFrame:
         """The messages from now on. A restarted query goes on from its checkpoint instead."""
         options = {
             "kafka.bootstrap.servers": self.brokers,
@@ -35,6 +35,8 @@ class KafkaTopic:
             # A topic has few partitions, and one of them gets all messages of the hottest key.
             "minPartitions": spark.conf.get("spark.sql.shuffle.partitions"),
         }
+        if messages_per_batch:
+            options["maxOffsetsPerTrigger"] = str(messages_per_batch)
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame) -> None:

@@ -19,13 +19,15 @@ class StreamOptions:
     """How a stream job runs. By default it works through the files that are there, and stops.
 
     ``interval``, such as "1 minute", keeps it running. ``brokers`` makes it read play messages from
-    the Kafka ``topic`` instead of from files.
+    the Kafka ``topic`` instead of from files. ``files_per_batch`` and ``messages_per_batch`` cut a long
+    backlog into smaller batches.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
     brokers: str | None = None
     topic: str = "plays"
+    messages_per_batch: int | None = None
 
 
 BACKLOG = StreamOptions()

@@ -84,6 +84,24 @@ def test_copies_of_one_probe_are_spread_over_the_tasks(spark, configure, monkeyp
     assert_rows(joined.groupBy("row.value").count(), [(key and 7, 64_000)])
 
 
+def test_salted_probes_come_back_once_when_shuffle_output_is_lost(spark, configure, monkeypatch):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 500)
+    rows = spark.range(0, 20_000, numPartitions=5).selectExpr(
+        "'hot' AS user", "'hot' AS track", "timestamp_seconds(id % 3) AS event_timestamp", "id"
+    )
+    histories = [History(f"of_{key}", rows[key, "event_timestamp"], [key], HOUR) for key in ("user", "track")]
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    seen = []
+    # Partitions are fetched one at a time, so the later ones read shuffles that were made again.
+    for row in asof_join(rows, histories).toLocalIterator():
+        seen.append(row.id)
+        assert row.of_user.event_timestamp == row.of_track.event_timestamp == row.event_timestamp
+        if len(seen) % 4000 == 0:
+            executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert sorted(seen) == list(range(20_000))
+
+
 def test_a_history_that_is_dense_in_time_is_spread_over_the_tasks(spark, configure, monkeypatch):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr(skew, "MAX_POSITIONS_PER_CELL", skew.ROWS_PER_SLICE)

@@ -12,6 +12,7 @@ from backbeat import FeatureService, SchemaError
 from backbeat.functions import utc
 from backbeat.functions.encoding import encode_category, feature_vector, hash_feature, margin_log_loss
 from backbeat.functions.logic import all_broken, first_broken
+from backbeat.operators.frames import summarise, summarise_elements
 from backbeat.plans.service import SKIP_V1, USER_STATS
 from backbeat.schema import check_columns
 from tests.support import assert_rows, at, frame
@@ -100,3 +101,11 @@ def test_the_service_has_the_order_of_the_deployed_model():
 def test_a_service_cannot_hold_a_name_twice():
     with pytest.raises(ValueError, match="user_plays_7d"):
         FeatureService("twice", (USER_STATS, USER_STATS))
+
+
+def test_a_report_has_all_its_lines_even_without_rows(spark):
+    empty = frame(spark, [], "a int, b int")
+    lines = [{"name": F.lit(name), "top": F.max(name)} for name in "ab"]
+    by_element = summarise_elements(empty, F.array("a", "b"), ["a", "b"], {"top": F.max("value")})
+    for report in (summarise(empty, lines), by_element):
+        assert_rows(report, [("a", None), ("b", None)])

@@ -1,6 +1,7 @@
 """Inputs, tables and stores: every change is checked, and made whole, once, or not at all."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backbeat import SchemaError
-from backbeat.functions.utc import DAY, HOUR, period_end
+from backbeat.functions.utc import DAY, HOUR, period_end, utc_date
 from backbeat.operators.windows import merge_sums
 from backbeat.plans.service import TRACK_REALTIME as VIEW
 from backbeat.session import map_together, shared_dir, stage
@@ -39,6 +40,15 @@ def test_an_input_is_read_by_its_declared_columns(spark, rows, work_dir):
     assert_rows(read_declared(spark, work_dir, VIEW.schema), ROWS)
 
 
+def test_a_range_of_an_input_in_folders_by_date_skips_the_other_folders(spark, rows, work_dir):
+    rows(ROWS).withColumn("dt", utc_date("event_timestamp")).write.partitionBy("dt").parquet(work_dir)
+    later = Path(work_dir, "dt=2024-06-03")
+    later.mkdir()
+    (later / "part-0.parquet").write_text("made up for the test, and fails any job that reads it")
+    assert_rows(read_declared(spark, work_dir, VIEW.schema, NOON - HOUR, NOON), ROWS[1:2])
+    assert_rows(read_declared(spark, work_dir, VIEW.schema, end=NOON), ROWS[:2])
+
+
 def test_an_input_with_a_missing_or_mistyped_column_is_refused(spark, rows, work_dir):
     rows(ROWS).drop("track_id").withColumn("event_timestamp", F.lit("noon")).write.parquet(work_dir)
     with pytest.raises(SchemaError, match="missing track_id; mistyped event_timestamp"):

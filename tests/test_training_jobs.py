@@ -78,6 +78,11 @@ def test_each_week_is_scored_by_a_model_of_the_weeks_before(spark, medium_dir, l
         assert 0.6 < area_under_roc(fold.label, fold.p_skip) < 0.9
 
 
+def test_a_week_without_a_past_gets_even_odds(spark, awkward_dir):
+    scored = rolling_backtest(spark, awkward_dir, first_fold=at("2024-05-06"), n_folds=1)
+    assert_rows(scored.select("n_train", "p_skip").distinct(), [(0, 0.5)])
+
+
 def test_tuning_saves_the_model_with_the_least_loss(spark, medium_dir, work_dir):
     grid = tune_skip_model(spark, medium_dir, work_dir, depths=(1, 3), tree_counts=(1, 3)).collect()
     (best,) = [row for row in grid if row.is_best]
