@@ -24,6 +24,7 @@ _CONVERTERS = {str: str, int: int, float: float, datetime: moment}
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser made from the jobs' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="backbeat", description="Feature pipeline jobs on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in jobs().items():

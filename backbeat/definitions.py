@@ -52,6 +52,11 @@ class FeatureView:
     ttl: timedelta
     cadence: timedelta = timedelta(days=1)
 
+    def __post_init__(self) -> None:
+        if not self.entities or min(self.ttl, self.cadence) <= timedelta():
+            raise ValueError(f"view {self.name} needs an entity, and a positive TTL and cadence")
+        _check_unique(self.schema.names, f"view {self.name}")
+
     @property
     def keys(self) -> list[str]:
         return [entity.key for entity in self.entities]
@@ -62,6 +67,7 @@ class FeatureView:
 
     @property
     def schema(self) -> StructType:
+        """The columns of the view's tables: keys, time and features."""
         keys = [Field(key, StringType()) for key in self.keys]
         return struct_of([*keys, Field(EVENT_TIME, TimestampType()), *self.features])
 
@@ -93,10 +99,7 @@ class FeatureService:
     views: tuple[FeatureView | OnDemandView, ...]
 
     def __post_init__(self) -> None:
-        names = Counter([view.name for view in self.views] + self.feature_names)
-        repeated = sorted(name for name, uses in names.items() if uses > 1)
-        if repeated:
-            raise ValueError(f"service {self.name} declares these names twice: {repeated}")
+        _check_unique([view.name for view in self.views] + self.feature_names, f"service {self.name}")
 
     @property
     def stored_views(self) -> list[FeatureView]:
@@ -118,8 +121,15 @@ class FeatureService:
 
     @property
     def features(self) -> list[Field]:
+        """All features, in model order."""
         return [feature for view in self.views for feature in view.features]
 
     @property
     def feature_names(self) -> list[str]:
         return [feature.name for feature in self.features]
+
+
+def _check_unique(names: Iterable[str], subject: str) -> None:
+    repeated = sorted(name for name, uses in Counter(names).items() if uses > 1)
+    if repeated:
+        raise ValueError(f"{subject} declares these names twice: {repeated}")

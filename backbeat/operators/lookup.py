@@ -6,9 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-
-_BYTES_PER_BROADCAST_ROW = 64
+# What a row takes in memory beyond its text.
+_ROW_OVERHEAD_BYTES = 32
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,14 +39,15 @@ def lookup_all(rows: DataFrame, tables: Iterable[tuple[DataFrame, Sequence[str]]
 class KeyFilter:
     """Spares a large table its shuffle when it is about to be joined with only a few ``rows``.
 
-    If the text columns ``keys`` of ``rows`` are measured to be small, they are broadcast and the table
-    is filtered as it is read. Otherwise the table is left whole, and the join does all the work.
+    The text columns ``keys`` of ``rows`` are measured. If they are within the session's broadcast
+    threshold, they filter the table as it is read. Otherwise the join does all the work.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        row_bytes = F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_BROADCAST_ROW
+        row_bytes = F.octet_length(F.concat_ws("", *keys)) + _ROW_OVERHEAD_BYTES
+        total_bytes = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
         self._rows = rows
-        self._is_small = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES
+        self._is_small = total_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
     def apply(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
         """At least those rows of ``table`` that share ``keys``, some of the measured ones, with a row."""

@@ -4,14 +4,16 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from backbeat.definitions import EVENT_TIME, FeatureService, FeatureView
+from backbeat.definitions import EVENT_TIME, FeatureService, FeatureView, Field, struct_of
 from backbeat.functions import utc
 from backbeat.functions.logic import first_that_holds, present
 from backbeat.operators.asof import History, asof_join
 from backbeat.operators.frames import greatest_per_key
 from backbeat.operators.lookup import lookup_all
 from backbeat.operators.on_demand import apply_on_demand
+from backbeat.schema import SchemaError, check_columns
 
 type ViewReader = Callable[[FeatureView], DataFrame]
 
@@ -48,6 +50,7 @@ def historical_features(
     labels: DataFrame, service: FeatureService, read: ViewReader, time: Column | str = EVENT_TIME
 ) -> DataFrame:
     """Each label with the service's features as they were known at its time, in model order."""
+    _check_probes(labels, service, "labels")
     matched = rows_as_of(labels, service.stored_views, read, time)
     return _unpack(matched, service).select(*labels.columns, *service.feature_names)
 
@@ -61,6 +64,7 @@ def online_features(
     Then rows past their TTL are withheld, and ``<view>_status`` says ``present``, ``expired`` or
     ``not_found``.
     """
+    _check_probes(requests, service, "requests")
     found = current_rows(requests, service.stored_views, read)
     statuses = {}
     if fresh_at is not None:
@@ -75,6 +79,15 @@ def online_features(
     return _unpack(found, service).select(*requests.columns, *service.feature_names, *statuses)
 
 
+def _check_probes(rows: DataFrame, service: FeatureService, subject: str) -> None:
+    """The rows must have every key, and no column that a view or feature would overwrite."""
+    keys = struct_of(Field(entity.key, StringType()) for entity in service.entities)
+    check_columns(rows.schema, keys, f"{subject} for {service.name}", allow_extra=True)
+    taken = sorted({*rows.columns} & {*service.feature_names, *[view.name for view in service.views]})
+    if taken:
+        raise SchemaError(f"{subject} for {service.name} already have the columns {', '.join(taken)}")
+
+
 def _unpack(rows: DataFrame, service: FeatureService) -> DataFrame:
     """Make a column of every stored feature, then compute the on-demand ones, which may use them."""
     rows = rows.withColumns(

@@ -95,6 +95,7 @@ class Workspace:
         return self.log("served/log", INPUTS["served_features"])
 
     def queries(self, job: str, options: StreamOptions) -> AbstractContextManager[Queries]:
+        """A block in which to start the streaming queries of ``job``, and which waits for them."""
         return run_queries(self.path(f"checkpoints/{job}"), options)
 
 

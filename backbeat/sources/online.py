@@ -40,12 +40,14 @@ class OnlineStore:
         self.path = path
 
     def read(self, view: FeatureView) -> DataFrame:
+        """The view's rows as they are now. Later writes do not change what is returned."""
         return self._table(view).read().select(*view.schema.names)
 
     def read_with_push_ids(self, view: FeatureView) -> DataFrame:
         return self._table(view).read().select(*push_schema(view).names)
 
     def is_empty(self, view: FeatureView) -> bool:
+        """Whether nothing was ever published or pushed to the view."""
         return not self._table(view).exists()
 
     def upsert(

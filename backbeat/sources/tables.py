@@ -41,6 +41,7 @@ class Version:
     notes: dict = field(default_factory=dict)
 
     def holds(self, batch: Batch | None) -> bool:
+        """Whether this batch of its stream, or a later one, has been stored."""
         return batch is not None and batch.number <= self.notes.get(f"stream {batch.stream_id}", -1)
 
 

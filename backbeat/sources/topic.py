@@ -40,6 +40,7 @@ class KafkaTopic:
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame) -> None:
+        """Send each ``message_key`` and ``payload`` at least once: a retried task sends its rows again."""
         options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name}
         to_kafka_records(messages).write.format("kafka").options(**options).save()
 

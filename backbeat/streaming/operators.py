@@ -1,7 +1,7 @@
 """Stateful operators on streams."""
 
 from collections.abc import Iterator, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,12 +15,9 @@ from backbeat.operators.windows import Measures, sums_of
 
 ALLOWED_DISORDER = timedelta(seconds=30)
 
-
-def with_event_time(
-    stream: DataFrame, delay: timedelta = ALLOWED_DISORDER, time: str = EVENT_TIME
-) -> DataFrame:
-    """Let the stream's clock follow ``time``, ``delay`` behind the greatest value seen."""
-    return stream.withWatermark(time, utc.interval_text(delay))
+# Spark's watermark starts in 1970, and would drop older events even from a first batch. So a stream's
+# clock runs exactly 2000 years ahead, which is also how progress reports show the watermark.
+_CLOCK_LEAD = date(4000, 1, 1) - date(2000, 1, 1)
 
 
 def closed_windows(
@@ -37,12 +34,12 @@ def closed_windows(
     task before the shuffle, and a key's windows are spread over the state's partitions, so a hot key
     needs no care. Events without a key or time are left out and do not move the clock.
     """
-    window = F.window(EVENT_TIME, utc.interval_text(size), utc.interval_text(slide))
+    window = F.window(EVENT_TIME, *map(utc.interval_text, (size, slide, _CLOCK_LEAD % slide)))
     return (
-        with_event_time(events.where(present(*keys, EVENT_TIME)), delay)
+        _on_stream_clock(events.where(present(*keys, EVENT_TIME)), EVENT_TIME, delay)
         .groupBy(*keys, window)
         .agg(*sums_of(measures))
-        .withColumn(EVENT_TIME, F.col("window.end"))
+        .withColumn(EVENT_TIME, utc.shift("window.end", -_CLOCK_LEAD))
         .drop("window")
     )
 
@@ -89,7 +86,7 @@ def join_within(
 
     def prepared(stream: DataFrame, time: str, copies: str) -> DataFrame:
         counted = _count_copies(stream.where(present(*keys, time)), copies)
-        return with_event_time(counted, delay, time).withColumn("_period", utc.period_index(time, horizon))
+        return _on_stream_clock(counted, time, delay).withColumn("_period", utc.period_index(time, horizon))
 
     aliases = {name: f"_effect_{name}" for name in (*keys, "_period")}
     own_and_next = F.explode(F.array("_period", F.col("_period") + 1))
@@ -103,7 +100,13 @@ def join_within(
     pairs = left.join(right, conditions).drop("_period", *aliases.values())
     for copies in ("_n_causes", "_n_effects"):
         pairs = pairs.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
-    return pairs
+    return pairs.withColumns({time: utc.shift(time, -_CLOCK_LEAD) for time in (cause_time, effect_time)})
+
+
+def _on_stream_clock(stream: DataFrame, time: str, delay: timedelta) -> DataFrame:
+    """Move ``time`` to the stream's clock, which follows it ``delay`` behind the greatest value seen."""
+    ahead = stream.withColumn(time, utc.shift(time, _CLOCK_LEAD))
+    return ahead.withWatermark(time, utc.interval_text(delay))
 
 
 def _count_copies(stream: DataFrame, into: str) -> DataFrame:

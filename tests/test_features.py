@@ -92,6 +92,13 @@ def test_no_label_sees_itself_or_its_future(plays, histories):
     assert_rows(examples.select("event_id", *counts, "is_weekend"), expected)
 
 
+def test_labels_need_every_key_and_no_column_named_like_a_feature(plays, histories):
+    with pytest.raises(SchemaError, match="missing track_id"):
+        historical_features(label_frame(plays).drop("track_id"), SKIP_V1, histories.get)
+    with pytest.raises(SchemaError, match="already have the columns genre"):
+        historical_features(plays, SKIP_V1, histories.get)
+
+
 def test_serving_with_ttls_gives_the_features_of_training(spark, histories):
     times = ["2024-01-09 13:00:00", "2024-01-09 13:00:01", "2024-01-10 00:00:01", "2024-01-11 00:00:01"]
     pairs = [("u1", "t1"), ("u2", "t2"), ("u9", None)]

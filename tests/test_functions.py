@@ -2,13 +2,14 @@
 
 import hashlib
 import math
+from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
-from backbeat import FeatureService, SchemaError
+from backbeat import FeatureService, Field, SchemaError
 from backbeat.functions import utc
 from backbeat.functions.encoding import encode_category, feature_vector, hash_feature, margin_log_loss
 from backbeat.functions.logic import all_broken, first_broken
@@ -98,7 +99,11 @@ def test_the_service_has_the_order_of_the_deployed_model():
     ]
 
 
-def test_a_service_cannot_hold_a_name_twice():
+def test_faulty_declarations_are_refused():
+    with pytest.raises(ValueError, match="positive TTL"):
+        replace(USER_STATS, ttl=-utc.DAY)
+    with pytest.raises(ValueError, match=r"twice: \['user_id'\]"):
+        replace(USER_STATS, features=(Field("user_id", LongType()),))
     with pytest.raises(ValueError, match="user_plays_7d"):
         FeatureService("twice", (USER_STATS, USER_STATS))
 

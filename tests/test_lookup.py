@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from backbeat.operators import lookup
 from backbeat.operators.lookup import KeyFilter, lookup_all
 from tests.support import assert_rows, frame, physical_plan
 
@@ -36,8 +35,8 @@ def test_a_hot_key_is_split_even_if_the_tables_were_just_grouped_by_it(spark, as
         assert result[count].equals(result.groupby("user")["user"].transform("size"))
 
 
-def test_keys_are_broadcast_only_if_they_are_measured_to_be_small(spark, monkeypatch):
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 1000)
+def test_keys_are_broadcast_only_if_they_are_measured_to_be_small(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1000")
     table = frame(spark, [("a", 1), ("b", 2), (None, 3)], "key string, value int")
     few, long = (frame(spark, zip(keys), "key string") for keys in (["a", "a", None], ["a", "x" * 1000]))
     assert_rows(KeyFilter(few, ["key"]).apply(table, ["key"]), [("a", 1)])

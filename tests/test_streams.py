@@ -106,6 +106,13 @@ def test_a_late_play_counts_only_in_windows_still_open(spark, configure, data_di
     assert_rows(windows, run_of("a", 1, 5, plays=1) + run_of("a", 6, 60, plays=2) + run_of("b", 6, 65, 1))
 
 
+def test_no_play_of_a_backlog_is_late_however_old_it_is(spark, data_dir, work_dir):
+    times = {"unset": "0001-01-01", "old": "1969-07-01", "new": "2024-01-01"}
+    deliver(data_dir, "play_messages", [play_message(0, track, time) for track, time in times.items()])
+    expected = [(track, at(times[track]) + HOUR, 1, 0) for track in ("unset", "old")]
+    assert_rows(track_realtime_stream_job(spark, data_dir, work_dir), expected)
+
+
 def test_a_failed_push_fails_its_batch_and_is_made_again(spark, data_dir, work_dir, monkeypatch):
     def refuse(*_):
         raise OSError("store is down")
@@ -173,7 +180,7 @@ def test_a_new_subscriber_gets_only_later_messages_even_after_a_restart(spark, w
 
 
 def test_a_stream_join_forgets_rows_that_can_find_no_partner(spark, data_dir, work_dir):
-    deliver(data_dir, "play_messages", [play_message(n, "a", f"2024-01-{n:02} 10:00") for n in range(1, 21)])
+    deliver(data_dir, "play_messages", [play_message(0, "a", f"{year}-01-01") for year in range(1960, 1980)])
     messages = spark.readStream.schema(MESSAGES).parquet(str(data_dir / "play_messages.parquet"))
     asked, played = (messages.selectExpr("message_key", f"appended_at AS {t}") for t in ("asked", "played"))
     pairs = join_within(asked, played, ["message_key"], "asked", "played", HOUR)
