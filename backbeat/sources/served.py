@@ -31,6 +31,7 @@ _LABELS = {
     SCORE: " p_skip=",
     "pairs": " features={",
 }
+_NAME_WITHOUT_VALUE = r", (?:[^,=]++|,(?! ))*+, "
 _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 
@@ -62,8 +63,9 @@ def parse_served_lines(lines: DataFrame, service: FeatureService) -> DataFrame:
     the score may have a decimal comma.
     """
     # A pair added at the end is the first of its name only if the record has none.
-    defaults = "".join(f", {name}=null" for name in service.feature_names)
-    unbraced = F.when(F.col("pairs").endswith("}"), F.left("pairs", F.length("pairs") - 1))
+    defaults = ", ".join(f"{name}=null" for name in service.feature_names)
+    unbraced = F.nullif(F.left("pairs", F.length("pairs") - 1), F.lit(""))
+    pairs = F.when(F.col("pairs").endswith("}"), F.concat_ws(", ", F.lit(""), unbraced, F.lit(defaults)))
     texts = {
         f"_{name}_text": F.regexp_extract("pairs", rf", {re.escape(name)}=((?:[^,]++|,(?! ))*+)", 1)
         for name in service.feature_names
@@ -75,12 +77,12 @@ def parse_served_lines(lines: DataFrame, service: FeatureService) -> DataFrame:
     }
     features = {field.name: _typed(F.col(f"_{field.name}_text"), field.dtype) for field in service.features}
     rules = {
-        "incomplete": present(*numbers, "pairs"),
+        "incomplete": present(*numbers) & ~F.col("pairs").rlike(_NAME_WITHOUT_VALUE),
         "bad_value": all_of(F.isnotnull(name) | (F.col(f"_{name}_text") == "null") for name in features),
     }
     return (
         _split_at_labels(lines.where(F.col("line").contains(_LABELS["request_id"])))
-        .withColumn("pairs", F.concat(F.lit(", "), unbraced, F.lit(defaults)))
+        .withColumn("pairs", pairs)
         .withColumns(texts)
         .withColumns(ids | numbers | features)
         .select(*lines.columns, *ids, *numbers, *features, filter_barrier(first_broken(rules)).alias(REASON))

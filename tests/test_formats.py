@@ -148,6 +148,7 @@ def test_served_lines_become_typed_records(spark):
 def test_damaged_served_lines_get_a_reason(spark):
     unsuitable = ["genre=1.0", "genre=3000000000", "tempo=NaN", "tempo=1e99", "tempo=", "is_weekend=TRUE"]
     incomplete = [log_line()[:-1], log_line() + " ", log_line(score="high"), log_line("request_id=r")]
+    incomplete += [log_line(pairs="genre=1, tempo"), log_line(pairs="genre=1, ")]
     expected = [(log_line(pairs=pair), "bad_value") for pair in unsuitable]
     expected += [(line, "incomplete") for line in incomplete]
     lines = frame(spark, expected, "line string").withColumn("line_id", F.lit(0))
