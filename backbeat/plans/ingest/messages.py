@@ -1,9 +1,12 @@
 """Between typed plays and the JSON messages of the topic."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from backbeat.plans.workspace import Workspace, quarantined
-from backbeat.sources.plays import PLAYS, decode_plays, encode_plays
+from backbeat.plans.workspace import Workspace, accepted, quarantined
+from backbeat.session import stage
+from backbeat.sources.plays import PLAYS, REASON, decode_plays, encode_plays
+from backbeat.sources.repairs import repair_payload
 from backbeat.sources.topic import MESSAGE_ID, KafkaTopic
 
 
@@ -24,6 +27,22 @@ def quarantine_play_messages(
     return ws.save("quarantine/messages", quarantined(decode_plays(ws.read("play_messages"))))
 
 
+def repair_play_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Recover the invalid messages that are only misspelt, and put them in an outbox to be sent again.
+
+    Older clients write camelCase names, times in epoch milliseconds, and numbers or booleans in
+    quotes. Returns the recovered plays, each with the reason that it was ``rejected_for``.
+    """
+    ws = Workspace(spark, data_dir, work_dir)
+    invalid = stage(quarantined(decode_plays(ws.read("play_messages"))))
+    rewritten = invalid.select(
+        *MESSAGE_ID, repair_payload(F.col("payload")).alias("payload"), F.col(REASON).alias("rejected_for")
+    )
+    recovered = accepted(decode_plays(rewritten)).select(*MESSAGE_ID, *PLAYS.names, "rejected_for")
+    ws.save("outbox/repaired", encode_plays(recovered))
+    return recovered
+
+
 def publish_play_messages(
     spark: SparkSession,
     data_dir: str,

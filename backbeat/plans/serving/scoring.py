@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from backbeat.functions.encoding import feature_vector, sigmoid
 from backbeat.functions.logic import first_broken
 from backbeat.ml.boosting import BoostedModel
+from backbeat.ml.calibration import Calibration
 from backbeat.operators.lookup import lookup_join
 from backbeat.operators.retrieval import ViewReader, online_features
 from backbeat.plans.service import SKIP_V1, TRACK_REALTIME, TRACK_STATS, USER_STATS
@@ -26,17 +27,34 @@ class Model(Protocol):
     def score(self, rows: DataFrame, into: str) -> DataFrame: ...
 
 
+@dataclass(frozen=True)
+class CalibratedModel:
+    """A model whose probabilities are corrected by a map that was fitted to its earlier ones."""
+
+    model: Model
+    calibration: Calibration
+
+    def score(self, rows: DataFrame, into: str) -> DataFrame:
+        return self.calibration.apply(self.model.score(rows, into), into, into)
+
+
 @dataclass(frozen=True)
 class ModelChoice:
-    """The model that a training job saved in ``model_dir``, or else the file named ``model_name``."""
+    """The model that a training job saved in ``model_dir``, or else the file named ``model_name``.
+
+    ``calibration_dir`` names a map from ``recalibrate_served_scores`` to pass its scores through.
+    """
 
     model_name: str = SKIP_V1.name
     model_dir: str | None = None
+    calibration_dir: str | None = None
 
     def load(self, ws: Workspace) -> Model:
-        if self.model_dir:
-            return BoostedModel.load(ws.spark, self.model_dir)
-        return ws.model_file(self.model_name)
+        spark = ws.spark
+        model = BoostedModel.load(spark, self.model_dir) if self.model_dir else ws.model_file(self.model_name)
+        if self.calibration_dir:
+            return CalibratedModel(model, Calibration.load(spark, self.calibration_dir))
+        return model
 
 
 DEPLOYED = ModelChoice()

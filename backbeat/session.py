@@ -38,7 +38,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(conf or {})}).getOrCreate()
-    for name, value in (SESSION_DEFAULTS if is_local(spark) else SESSION_DEFAULTS | CLUSTER_DEFAULTS).items():
+    local_defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for name, value in (SESSION_DEFAULTS | (local_defaults if is_local(spark) else CLUSTER_DEFAULTS)).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

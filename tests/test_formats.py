@@ -7,12 +7,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from backbeat.plans.ingest.messages import repair_play_messages
 from backbeat.plans.service import SKIP_V1
 from backbeat.plans.workspace import accepted
 from backbeat.sources.plays import DEVICES, MESSAGE_GENRES, PLAYS, decode_plays, encode_plays
 from backbeat.sources.served import SERVER_LOG, parse_served_lines
 from backbeat.sources.topic import MESSAGES, after_offsets, from_kafka_records, to_kafka_records
-from tests.support import assert_rows, at, frame, physical_plan
+from tests.support import add_file, arrow_table, assert_rows, at, frame, physical_plan
 
 FIELDS = {
     "event_id": "e1",
@@ -115,6 +116,26 @@ def test_decoding_undoes_encoding(spark, plays):
     assert_rows(accepted(decoded).select(*PLAYS.names), plays)
 
 
+def test_misspelt_messages_are_repaired_and_no_others(spark, tmp_path, work_dir):
+    time = at(FIELDS["event_timestamp"])
+    millis = int(time.timestamp() * 1000)
+    in_camel_case = payload(event_timestamp=millis).replace("_id", "Id").replace("_timestamp", "Timestamp")
+    repairable = {
+        in_camel_case.replace("_ms", "Ms").replace("_len", "Len"): "bad_time",
+        json.dumps({"about": {"event_timestamp": 10**12}, **FIELDS, "event_timestamp": millis}): "bad_time",
+        payload().replace("track_id", "trackId"): "bad_track",
+        payload(played_ms="12000", skipped="true"): "bad_type",
+    }
+    others = [payload(), payload(event_timestamp=millis // 1000), payload(played_ms="12 s"), "{", None]
+    messages = [(0, offset, time, None, text) for offset, text in enumerate([*repairable, *others])]
+    add_file(tmp_path, "play_messages", arrow_table(messages, MESSAGES))
+
+    play = (FIELDS | {"event_timestamp": time}).values()
+    expected = [(0, offset, *play, reason) for offset, reason in enumerate(repairable.values())]
+    assert_rows(repair_play_messages(spark, tmp_path, work_dir), expected)
+    assert_rows(spark.read.parquet(f"{work_dir}/outbox/repaired/data/*"), [("t_3", payload())] * 4)
+
+
 def test_kafka_records_become_messages_and_back(spark):
     schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
     records = frame(spark, [("t_é".encode(), b"{}", "plays", 4, 17, at("2024-06-01"))], schema)

@@ -10,7 +10,7 @@ from backbeat.ml.boosting import BoostedModel, Boosting
 from backbeat.plans.catalog import plain_sql
 from backbeat.plans.monitoring.model import model_file_parity, served_outcome_join, shadow_model_comparison
 from backbeat.plans.service import SKIP_V1
-from backbeat.plans.serving.scoring import ModelChoice, score_requests_job
+from backbeat.plans.serving.scoring import ModelChoice, rescore_served_log, score_requests_job
 from backbeat.plans.training.experiments import (
     feature_view_ablation,
     holdout_evaluation,
@@ -111,12 +111,18 @@ def test_the_linear_baseline_ranks_plays(spark, medium_dir, labels):
     assert 0.65 < area_under_roc(scored.label, scored.p_skip) < 0.9
 
 
-def test_recalibrated_scores_rise_and_keep_the_skip_rate(spark, awkward_dir):
-    fitted = recalibrate_served_scores(spark, awkward_dir).toPandas().sort_values("p_skip")
-    outcomes = run_sql(plain_sql("served_outcome_join"), awkward_dir).to_pandas().dropna(subset="label")
+@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
+def test_recalibrated_scores_rise_keep_the_skip_rate_and_can_be_served(spark, request, work_dir, tables):
+    data_dir = request.getfixturevalue(tables)
+    fitted = recalibrate_served_scores(spark, data_dir, work_dir).toPandas().sort_values("p_skip")
+    outcomes = run_sql(plain_sql("served_outcome_join"), data_dir).to_pandas().dropna(subset="label")
     assert fitted.calibrated_p.is_monotonic_increasing and fitted.n_examples.sum() == len(outcomes)
     assert np.average(fitted.calibrated_p, weights=fitted.n_examples) == pytest.approx(outcomes.label.mean())
 
+    choices = [ModelChoice(), ModelChoice(calibration_dir=f"{work_dir}/models/calibration")]
+    raw, mapped = (sorted(rescore_served_log(spark, data_dir, model=c).toPandas().p_skip) for c in choices)
+    np.testing.assert_allclose(mapped, np.interp(raw, fitted.p_skip, fitted.calibrated_p))
+
 
 def test_no_single_skip_effect_can_be_improved(spark, small_dir):
     rates = user_track_skip_effects(spark, small_dir).toPandas().set_index(["entity", "entity_id"])
