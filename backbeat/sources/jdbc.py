@@ -19,6 +19,8 @@ BATCH_ROWS = 10_000
 
 _EPOCH_MICROS = "event_epoch_micros"
 _LOAD_ATTEMPTS = 3
+# Other databases may commit a TRUNCATE at once, so their tables are emptied with the slower DELETE.
+_ROLLS_BACK_TRUNCATE = ("jdbc:postgresql:", "jdbc:derby:")
 
 
 def embedded_database(spark: SparkSession) -> str:
@@ -63,6 +65,7 @@ class SqlOfflineStore:
         """
         rows = stage(conform(rows, view.schema, f"rows for SQL table {view.name}"))
         expected = rows.count()
+        empty_out = "TRUNCATE TABLE" if self.url.startswith(_ROLLS_BACK_TRUNCATE) else "DELETE FROM"
         self._insert(no_rows(self.spark, view.schema), view.name)
         for _ in range(_LOAD_ATTEMPTS):
             with self._staging_table(view) as staging:
@@ -71,7 +74,7 @@ class SqlOfflineStore:
                 if self._query(f"SELECT COUNT(*) AS n_rows FROM {staging}").first()[0] == expected:
                     columns = self._column_list(view)
                     self.transact(
-                        f"TRUNCATE TABLE {view.name}",
+                        f"{empty_out} {view.name}",
                         f"INSERT INTO {view.name} ({columns}) SELECT {columns} FROM {staging}",
                     )
                     return

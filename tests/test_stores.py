@@ -188,7 +188,10 @@ def test_a_view_can_be_published_from_any_sql_query(spark, work_dir):
         database.read_query(VIEW, "SELECT * FROM charts", time_column="COUNTED")
 
 
-def test_a_sql_load_that_the_database_refuses_leaves_the_old_rows(spark, rows):
+@pytest.mark.parametrize("truncates", [True, False])
+def test_a_sql_load_that_the_database_refuses_leaves_the_old_rows(spark, rows, monkeypatch, truncates):
+    if not truncates:
+        monkeypatch.setattr("backbeat.sources.jdbc._ROLLS_BACK_TRUNCATE", ())
     database = SqlOfflineStore(spark, embedded_database(spark))
     database.replace(VIEW, rows(ROWS[:1]))
     database.transact(f'ALTER TABLE {VIEW.name} ADD CHECK ("track_plays_last_1h" < 4)')
