@@ -116,7 +116,7 @@ def _draw_by_id(docs: DataFrame, seed: int) -> DataFrame:
 
 def _draw_by_copy(docs: DataFrame, seed: int, most_copies: int) -> DataFrame:
     """Draws for rows whose ids repeat: equal rows are counted and numbered, so that they scatter too."""
-    counted = docs.groupBy(F.struct("*").alias("row")).agg(F.count("*").alias("n"))
+    counted = docs.select(F.struct("*").alias("row")).groupBy("row").agg(F.count("*").alias("n"))
     counted = settle(counted.withColumn("content", F.xxhash64(F.col("row").cast("string"))))
     runs = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "n", F.lit(_COPIES_AT_ONCE))))
     if most_copies > _COPIES_AT_ONCE:
