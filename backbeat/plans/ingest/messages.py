@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from backbeat.plans.workspace import Workspace, accepted, quarantined
 from backbeat.session import stage
 from backbeat.sources.plays import PLAYS, REASON, decode_plays, encode_plays
-from backbeat.sources.repairs import repair_payload
+from backbeat.sources.repairs import repair_payloads
 from backbeat.sources.topic import MESSAGE_ID, KafkaTopic
 
 
@@ -34,10 +34,9 @@ def repair_play_messages(spark: SparkSession, data_dir: str, work_dir: str | Non
     quotes. Returns the recovered plays, each with the reason that it was ``rejected_for``.
     """
     ws = Workspace(spark, data_dir, work_dir)
-    invalid = stage(quarantined(decode_plays(ws.read("play_messages"))))
-    rewritten = invalid.select(
-        *MESSAGE_ID, repair_payload(F.col("payload")).alias("payload"), F.col(REASON).alias("rejected_for")
-    )
+    invalid = quarantined(decode_plays(ws.read("play_messages")))
+    objects = invalid.where(F.col(REASON) != "bad_json").withColumnRenamed(REASON, "rejected_for")
+    rewritten = stage(repair_payloads(objects))
     recovered = accepted(decode_plays(rewritten)).select(*MESSAGE_ID, *PLAYS.names, "rejected_for")
     ws.save("outbox/repaired", encode_plays(recovered))
     return recovered

@@ -2,34 +2,45 @@
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField
 
 from backbeat.definitions import EVENT_TIME
 from backbeat.sources.plays import PLAYS
 
 # Thirteen digits are the years 2001 to 2286 in milliseconds, and no plausible time in any other unit.
-_EPOCH_MILLIS = r"\d{13}"
+_EPOCH_MILLIS = r"\A\d{13}\z"
+_QUOTED_VALUES = {LongType(): r"\A-?\d+\z", BooleanType(): r"\A(true|false)\z"}
 
 
-def repair_payload(payload: Column) -> Column:
-    """``payload`` without camelCase names, epoch milliseconds and quoted numbers or booleans.
+def repair_payloads(messages: DataFrame) -> DataFrame:
+    """Rid each ``payload``, a JSON object, of camelCase names, epoch milliseconds and needless quotes.
 
-    Nothing is guessed and nothing is checked: the result must still pass ``decode_plays``.
+    Only top-level fields count, and one under its proper name beats its camelCase twin. Nothing is
+    guessed and nothing is checked: the result must still pass ``decode_plays``.
     """
-    for name in PLAYS.names:
-        camel_case = re.sub(r"_(\w)", lambda match: match[1].upper(), name)
-        if camel_case != name:
-            payload = F.regexp_replace(payload, _start_of(camel_case), f'$2"{name}":')
-    payload = F.regexp_replace(payload, _start_of("played_ms|track_len_ms") + r'"(-?\d+)"', "$1$3")
-    payload = F.regexp_replace(payload, _start_of("skipped") + '"(true|false)"', "$1$3")
-
-    millis = F.regexp_substr(F.get_json_object(payload, f"$.{EVENT_TIME}"), F.lit(rf"\A{_EPOCH_MILLIS}\z"))
-    iso_text = F.date_format(F.timestamp_millis(millis.cast("long")), "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
-    replacement = F.coalesce(F.concat(F.lit('$1"'), iso_text, F.lit('"')), F.lit("$0"))
-    return F.regexp_replace(payload, _start_of(EVENT_TIME) + _EPOCH_MILLIS + r"(?=\s*[,}])", replacement)
-
-
-def _start_of(names: str) -> str:
-    """A pattern for a field up to its value, as group 1, with what precedes its name as group 2."""
-    return rf'(([{{,]\s*)"(?:{names})"\s*:\s*)'
+    spellings = dict.fromkeys(spelling for name in PLAYS.names for spelling in (name, _camel_case(name)))
+    parsed = F.from_json("payload", ", ".join(f"{spelling} variant" for spelling in spellings))
+    repaired = F.struct(*[_repaired(field).alias(field.name) for field in PLAYS])
+    return messages.withColumn("payload", parsed).withColumn("payload", F.to_json(repaired))
+
+
+def _repaired(field: StructField) -> Column:
+    """The field of the parsed ``payload`` as a variant, which is unchanged if no repair applies."""
+    proper, twin = (F.col("payload")[name] for name in (field.name, _camel_case(field.name)))
+    value = F.coalesce(F.when(~F.is_variant_null(proper), proper), twin)
+    text = value.try_cast("string")
+    if field.name == EVENT_TIME:
+        time = F.timestamp_millis(F.when(text.rlike(_EPOCH_MILLIS), text).cast("long"))
+        mended = F.date_format(time, "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
+    elif field.dataType in _QUOTED_VALUES:
+        is_quoted = (F.schema_of_variant(value) == "STRING") & text.rlike(_QUOTED_VALUES[field.dataType])
+        mended = F.when(is_quoted, text.try_cast(field.dataType))
+    else:
+        return value
+    return F.coalesce(mended.cast("variant"), value)
+
+
+def _camel_case(name: str) -> str:
+    return re.sub(r"_(\w)", lambda match: match[1].upper(), name)

@@ -125,6 +125,8 @@ def test_misspelt_messages_are_repaired_and_no_others(spark, tmp_path, work_dir)
         json.dumps({"about": {"event_timestamp": 10**12}, **FIELDS, "event_timestamp": millis}): "bad_time",
         payload().replace("track_id", "trackId"): "bad_track",
         payload(played_ms="12000", skipped="true"): "bad_type",
+        payload(event_timestamp=str(millis)): "bad_time",
+        json.dumps({**FIELDS, "trackId": "t_other", "skipped": "true"}): "bad_type",
     }
     others = [payload(), payload(event_timestamp=millis // 1000), payload(played_ms="12 s"), "{", None]
     messages = [(0, offset, time, None, text) for offset, text in enumerate([*repairable, *others])]
@@ -133,7 +135,7 @@ def test_misspelt_messages_are_repaired_and_no_others(spark, tmp_path, work_dir)
     play = (FIELDS | {"event_timestamp": time}).values()
     expected = [(0, offset, *play, reason) for offset, reason in enumerate(repairable.values())]
     assert_rows(repair_play_messages(spark, tmp_path, work_dir), expected)
-    assert_rows(spark.read.parquet(f"{work_dir}/outbox/repaired/data/*"), [("t_3", payload())] * 4)
+    assert_rows(spark.read.parquet(f"{work_dir}/outbox/repaired/data/*"), [("t_3", payload())] * 6)
 
 
 def test_kafka_records_become_messages_and_back(spark):
