@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from backbeat.ml.boosting import Boosting
-from backbeat.plans.features import BUILDERS
-from backbeat.plans.live.ingest import ARCHIVE, archive_play_stream
+from backbeat.plans.live.ingest import archive_play_stream
 from backbeat.plans.offline.builds import rebuild_views
 from backbeat.plans.service import SKIP_V1
 from backbeat.plans.serving.publish import online_contents, publish_views
 from backbeat.plans.serving.scoring import serve
 from backbeat.plans.training.models import FULL_MODEL, fit_and_save, staged_examples
 from backbeat.plans.workspace import Workspace
-from backbeat.sources.plays import read_plays
 from backbeat.sources.served import REQUESTS, SCORE, unpack_served
 from backbeat.streaming.runner import BACKLOG, StreamOptions
 
@@ -25,8 +23,7 @@ def daily_refresh_job(
     """
     ws = Workspace(spark, data_dir, work_dir)
     archive_play_stream(spark, data_dir, ws.work_dir, stream=stream)
-    plays = read_plays(spark, ws.input_path("plays"), ws.path(ARCHIVE))
-    rebuild_views(plays, SKIP_V1.stored_views, BUILDERS, ws.offline)
+    rebuild_views(ws, SKIP_V1.stored_views)
     publish_views(ws, SKIP_V1.stored_views)
     return online_contents(ws)
 
@@ -39,7 +36,7 @@ def history_to_predictions(
     Returns each answered request with its score and one looked-up feature per view.
     """
     ws = Workspace(spark, data_dir, work_dir)
-    rebuild_views(ws.read("plays"), SKIP_V1.stored_views, BUILDERS, ws.offline)
+    rebuild_views(ws, SKIP_V1.stored_views)
     publish_views(ws, SKIP_V1.stored_views)
     model = fit_and_save(staged_examples(ws), boosting, ws.path(f"models/{SKIP_V1.name}"))
     served = serve(ws, ws.read("predict_requests"), ws.online.read, model)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from backbeat.definitions import EVENT_TIME
 from backbeat.functions import utc
 from backbeat.functions.logic import present
-from backbeat.operators.frames import named
+from backbeat.operators.frames import greatest_per_key, named
 from backbeat.operators.windows import COUNT
 from backbeat.plans.features import (
     REALTIME_SLIDE,
@@ -41,8 +41,9 @@ def track_realtime_stream_job(
     its last window with plays. Returns the online table.
     """
     ws = Workspace(spark, data_dir, work_dir)
+    messages = ws.timed_stream("play_messages", stream, "track_realtime")
     with ws.queries("track_realtime", stream) as queries:
-        push_realtime_windows(ws, queries, ws.stream("play_messages", stream), "track_realtime")
+        push_realtime_windows(ws, queries, messages, "track_realtime")
     return ws.online.read(TRACK_REALTIME)
 
 
@@ -51,7 +52,7 @@ def sliding_counts_stream(
 ) -> DataFrame:
     """Append every closed one-hour window of every track to a table, and return that table."""
     ws = Workspace(spark, data_dir, work_dir)
-    _append_windows(ws, ws.stream("play_messages", stream), "sliding_counts", stream)
+    _append_windows(ws, ws.timed_stream("play_messages", stream, "sliding_counts"), "sliding_counts", stream)
     return ws.log("windows/sliding_counts", TRACK_REALTIME.schema).read()
 
 
@@ -102,21 +103,28 @@ def stream_user_stats(
 ) -> DataFrame:
     """Keep the user view fresh from a stream of plays, in place of the daily rebuild.
 
-    Once a midnight has passed, its snapshots are appended to the offline table and published
-    online. Returns the offline table that the stream writes.
+    Once a midnight has passed, its snapshots are published online and added to the view's history,
+    where they replace any stored rows of the same user and time. Returns all snapshots emitted.
     """
     ws, view = Workspace(spark, data_dir, work_dir), USER_STATS
-    plays, table = ws.stream("plays", stream), ws.offline.table(view)
+    plays, table = ws.timed_stream("plays", stream, "user_stats"), ws.offline.editable(view)
+    emitted = ws.log("windows/user_stats", view.schema)
     windows = closed_windows(plays, view.keys, listening_measures(), USER_LOOKBACK, view.cadence)
 
     def store(rows: DataFrame, batch: Batch) -> None:
+        def prefer_new(both: DataFrame) -> DataFrame:
+            return both.join(rows, [*view.keys, EVENT_TIME], "anti").unionByName(rows)
+
         run_together(
-            spark, lambda: table.append(rows, batch), lambda: ws.online.upsert(view, rows, batch)
+            spark,
+            lambda: table.merge(rows, prefer_new),
+            lambda: ws.online.upsert(view, rows, batch),
+            lambda: emitted.append(rows, batch),
         )
 
     with ws.queries("user_stats", stream) as queries:
         queries.each_batch("snapshots", as_user_stats(windows), store)
-    return table.read()
+    return emitted.read()
 
 
 def stream_track_lifetime(
@@ -166,7 +174,8 @@ def push_realtime_windows(
     decoded = decode_plays(messages)
     queries.append_files("quarantine", quarantined(decoded), ws.path(f"quarantine/{quarantine}"))
     push = partial(ws.online.upsert, TRACK_REALTIME)
-    return queries.each_batch("windows", realtime_windows(accepted(decoded)), push)
+    newest = partial(greatest_per_key, keys=TRACK_REALTIME.keys, first_by=[EVENT_TIME])
+    return queries.each_batch("windows", realtime_windows(accepted(decoded)), push, reduce=newest)
 
 
 def _append_windows(ws: Workspace, messages: DataFrame, name: str, stream: StreamOptions) -> None:

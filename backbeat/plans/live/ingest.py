@@ -9,7 +9,7 @@ from backbeat.functions import utc
 from backbeat.operators.retrieval import historical_features
 from backbeat.plans.features import label_frame
 from backbeat.plans.service import SKIP_V1
-from backbeat.plans.workspace import Workspace, accepted, quarantined
+from backbeat.plans.workspace import ARCHIVE, Workspace, accepted, quarantined
 from backbeat.sources.plays import PLAYS, decode_plays
 from backbeat.sources.tables import Batch
 from backbeat.sources.topic import ARRIVAL_ORDER, MESSAGE_ID
@@ -17,7 +17,6 @@ from backbeat.streaming.enrich import for_keys_of
 from backbeat.streaming.operators import first_per_key
 from backbeat.streaming.runner import BACKLOG, StreamOptions
 
-ARCHIVE = "history/archive"
 ARCHIVE_FILE_RECORDS = 10_000
 
 

@@ -77,7 +77,7 @@ def live_serving_loop(
     fill_empty_views(ws)
     if stream.interval:
         with ws.queries("live", stream) as queries:
-            push_realtime_windows(ws, queries, ws.stream("play_messages", stream), "live")
+            push_realtime_windows(ws, queries, ws.timed_stream("play_messages", stream, "live"), "live")
             _answer_requests(ws, queries, ws.stream("predict_requests", stream), model)
     else:
         _replay_on_one_clock(ws, replace(stream, interval="100 milliseconds"), model, tick_minutes)
@@ -92,10 +92,10 @@ def stream_outcome_join(
     Every pair is appended to the feedback table, which is returned.
     """
     ws = Workspace(spark, data_dir, work_dir)
-    served = ws.stream("served_features", stream).select(
+    served = ws.timed_stream("served_features", stream, "feedback").select(
         *RESPONSES.names, request_time().alias("requested_at")
     )
-    plays = ws.stream("plays", stream).select(
+    plays = ws.timed_stream("plays", stream, "feedback").select(
         "user_id",
         "track_id",
         "event_id",

@@ -63,7 +63,7 @@ def model_file_parity(
     here, as requests whose two probabilities differ by more than ``tolerance``.
     """
     ws = Workspace(spark, data_dir, work_dir)
-    scored = ws.model_file().score(unpack_served(ws.read("served_features")), "from_file")
+    scored = ws.model_file().score(unpack_served(ws.served()), "from_file")
     vectors = {"from_trees": feature_vector(scored.schema, SKIP_V1.feature_names)}
     date = utc.utc_date(request_time()).alias("request_date")
     gap = F.abs(F.col("from_file") - F.col("from_trees"))
@@ -99,7 +99,7 @@ def missing_value_score_gap(
     In training, a missing value took a branch of its own.
     """
     ws, names = Workspace(spark, data_dir, work_dir), SKIP_V1.feature_names
-    served = unpack_served(ws.read("served_features"))
+    served = unpack_served(ws.served())
     n_missing = sum(F.isnull(name).cast("int") for name in names)
     vectors = {
         "p_zero_filled": feature_vector(served.schema, names),

@@ -48,7 +48,7 @@ def skew_cause_breakdown(spark: SparkSession, data_dir: str, work_dir: str | Non
     that existed by then) or ``unexplained``.
     """
     ws, views = Workspace(spark, data_dir, work_dir), SKIP_V1.stored_views
-    served = unpack_served(ws.read("served_features"))
+    served = unpack_served(ws.served())
     served = rows_as_of(served, views, ws.offline.reader_for(served, request_time()), request_time())
     for view in views:
         state = [*view.keys, *view.feature_names]
@@ -143,7 +143,7 @@ def feature_drift_report(
     Values are binned by the deciles of the requests before it. As a rule of thumb, an index above
     0.25 is a real shift.
     """
-    served = unpack_served(Workspace(spark, data_dir, work_dir).read("served_features"))
+    served = unpack_served(Workspace(spark, data_dir, work_dir).served())
     is_baseline = request_time() < utc.instant(baseline_end)
     date = utc.utc_date(request_time())
     drift = population_stability(served, SKIP_V1.feature_names, is_baseline, date)
@@ -152,7 +152,7 @@ def feature_drift_report(
 
 def served_and_expected(ws: Workspace) -> DataFrame:
     """The served records with, beside their ``features``, a column per feature as training sees it."""
-    served = ws.read("served_features")
+    served = ws.served()
     return historical_features(served, SKIP_V1, ws.offline.reader_for(served, request_time()), request_time())
 
 

@@ -23,6 +23,7 @@ from backbeat.plans.features import (
     track_hourly,
     user_stats,
 )
+from backbeat.plans.offline.builds import APPLIED_OFFSETS
 from backbeat.plans.service import TRACK_REALTIME, TRACK_STATS, USER_STATS
 from backbeat.plans.workspace import Workspace, accepted
 from backbeat.session import run_together, stage
@@ -31,7 +32,7 @@ from backbeat.sources.plays import decode_plays
 from backbeat.sources.tables import DatedTable
 from backbeat.sources.topic import after_offsets, latest_offsets
 
-_APPLIED_OFFSETS = "applied_offsets"
+_SLIDING = "sliding_windows"
 _TRACK_AND_TIME = ["track_id", EVENT_TIME]
 
 
@@ -45,11 +46,11 @@ def backfill_sliding_counts(
     equal windows, and are expanded only as they are written.
     """
     ws = Workspace(spark, data_dir, work_dir)
-    plays = ws.read("plays").where(F.isnotnull("track_id"))
+    plays = ws.history().where(F.isnotnull("track_id"))
     runs = sliding_runs(plays, ["track_id"], skip_measures(), REALTIME_WINDOW, REALTIME_SLIDE)
     day = utc.utc_date(utc.period_start(F.col(FIRST), REALTIME_SLIDE))
     windows = expand_runs(runs.withColumn("day", day).hint("rebalance", "day"), REALTIME_SLIDE)
-    ws.offline.table(TRACK_REALTIME, rebalance=False).replace(as_track_realtime(windows))
+    ws.offline.table(TRACK_REALTIME, rebalance=False).replace(as_track_realtime(windows), {_SLIDING: True})
     return ws.offline.read(TRACK_REALTIME)
 
 
@@ -92,12 +93,14 @@ def incremental_track_stats(
     complete = table.read(end=snapshot).where(earlier & present(count, rate))
     base = stage(newest_rows(complete, TRACK_STATS).withColumnRenamed(EVENT_TIME, "base_time"))
     plays = ws.read("plays", end=snapshot).where(earlier & F.isnotnull("track_id"))
-    added = (
-        lookup_join(plays, base.select("track_id", "base_time"), ["track_id"])
-        .where(F.isnull("base_time") | (F.col(EVENT_TIME) >= F.col("base_time")))
-        .groupBy("track_id")
-        .agg(*sums_of(skip_measures()))
-    )
+    # Plays are summed per day before the join. Only days that some base time cuts keep their exact times.
+    cut_days = base.where(~utc.on_grid("base_time", utc.DAY)).select(utc.period_index("base_time", utc.DAY))
+    is_cut = utc.period_index(EVENT_TIME, utc.DAY).isin([day for (day,) in cut_days.distinct().collect()])
+    since = F.when(is_cut, F.col(EVENT_TIME)).otherwise(utc.floor_time(EVENT_TIME, utc.DAY))
+    sums = plays.groupBy("track_id", since.alias("since")).agg(*sums_of(skip_measures()))
+    sums = lookup_join(sums, base.select("track_id", "base_time"), ["track_id"])
+    fresh = sums.where("base_time IS NULL OR since >= base_time").drop("since", "base_time")
+    added = merge_sums(fresh, ["track_id"])
     n_plays = F.zeroifnull(count) + F.zeroifnull(COUNT)
     n_skips = F.zeroifnull(F.col(count) * F.col(rate).cast("double")) + F.zeroifnull("n_skips")
     rolled = base.join(added, "track_id", "full").select(
@@ -116,20 +119,22 @@ def backfill_late_plays(spark: SparkSession, data_dir: str, work_dir: str | None
     """Add the topic's plays that the history lacks to the hourly table, however late they are.
 
     Only the dates they fall on are rewritten. The offsets reached are saved in the same step as the
-    counts, so no message is ever added twice. A table that has no saved offsets is first built from
-    the history. Returns the hours that this run changed, with their new totals.
+    counts, so no message is ever added twice. An absent table is first built from the history, and one
+    of sliding windows is refused. Returns the hours that this run changed, with their new totals.
     """
     ws = Workspace(spark, data_dir, work_dir)
     plays, table = ws.read("plays"), ws.offline.table(TRACK_REALTIME)
-    if _APPLIED_OFFSETS not in table.notes():
-        table.replace(track_hourly(plays), {_APPLIED_OFFSETS: {}})
-    applied = table.notes()[_APPLIED_OFFSETS]
+    if not table.exists():
+        table.replace(track_hourly(plays))
+    if _SLIDING in table.notes():
+        raise ValueError("the realtime table holds sliding windows, to which hourly counts cannot be added")
+    applied = table.notes().get(APPLIED_OFFSETS, {})
     messages = after_offsets(ws.read("play_messages"), applied)
     arrived = stage(accepted(decode_plays(messages)).select("event_id", *_TRACK_AND_TIME, "skipped"))
     known = KeyFilter(arrived, ["event_id"]).apply(plays.select("event_id"), ["event_id"]).distinct()
     unknown = lookup_join(arrived, known.withColumn("known", F.lit(True)), ["event_id"])
     added = stage(track_hourly(unknown.where(F.isnull("known"))))
-    progress = {_APPLIED_OFFSETS: applied | latest_offsets(messages)}
+    progress = {APPLIED_OFFSETS: applied | latest_offsets(messages)}
     rewritten = table.merge(added, partial(merge_sums, keys=_TRACK_AND_TIME), progress)
 
     total = F.col("track_plays_last_1h")

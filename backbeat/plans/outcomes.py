@@ -24,7 +24,7 @@ def served_with_outcomes(ws: Workspace) -> DataFrame:
     later; the smallest event id wins a tie. Requests are timed in whole seconds, so plays are
     matched by their second, which leaves at most one play per second of even the hottest pair.
     """
-    served = unpack_served(ws.read("served_features"))
+    served = unpack_served(ws.served())
     start, end = Span.of(served, request_time()).widened(after=OUTCOME_HORIZON)
     plays = KeyFilter(served, OUTCOME_KEYS).apply(ws.read("plays", start, end), OUTCOME_KEYS)
     candidates = plays.select(

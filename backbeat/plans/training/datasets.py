@@ -25,7 +25,7 @@ def historical_training_set(
     so no label sees its own future.
     """
     ws = Workspace(spark, data_dir, work_dir)
-    return historical_features(label_frame(ws.read("plays")), SKIP_V1, ws.offline.read)
+    return historical_features(label_frame(ws.history()), SKIP_V1, ws.offline.read)
 
 
 def asof_join_track_realtime(
@@ -33,7 +33,7 @@ def asof_join_track_realtime(
 ) -> DataFrame:
     """For every play, which row of the realtime view it is matched with, and how old that row was."""
     ws, view = Workspace(spark, data_dir, work_dir), TRACK_REALTIME
-    plays = ws.read("plays").select("event_id", "track_id", EVENT_TIME)
+    plays = ws.history().select("event_id", "track_id", EVENT_TIME)
     matched_at = F.col(f"{view.name}.{EVENT_TIME}")
     return rows_as_of(plays, [view], ws.offline.read).select(
         *plays.columns,
@@ -47,7 +47,7 @@ def label_sample(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, size: int = 10_000
 ) -> DataFrame:
     """A repeatable sample of distinct labels for quick training runs, drawn by hashing event ids."""
-    labels = usable_labels(Workspace(spark, data_dir, work_dir).read("plays"))
+    labels = usable_labels(Workspace(spark, data_dir, work_dir).history())
     return smallest_digests(labels, "event_id", size)
 
 
@@ -61,7 +61,7 @@ def on_demand_request_features(
     """Run one on-demand view over both the training labels and the serving requests."""
     ws = Workspace(spark, data_dir, work_dir)
     sides = {
-        "training": label_frame(ws.read("plays")).withColumnRenamed("event_id", "row_id"),
+        "training": label_frame(ws.history()).withColumnRenamed("event_id", "row_id"),
         "serving": ws.read("predict_requests").withColumnRenamed("request_id", "row_id"),
     }
     return union_all(
@@ -81,7 +81,7 @@ def export_training_matrix(
     and, as metadata of the vector column, in every file.
     """
     ws = Workspace(spark, data_dir, work_dir)
-    examples = training_examples(ws.read("plays"), ws.offline.read)
+    examples = training_examples(ws.history(), ws.offline.read)
     order = {"feature_names": SKIP_V1.feature_names}
     vector = feature_vector(examples.schema, SKIP_V1.feature_names).alias("feature_vector", metadata=order)
     matrix = examples.select("event_id", F.col(LABEL).cast("int"), vector)
@@ -107,7 +107,7 @@ def training_feature_profile(
         "std_dev": F.stddev_pop(value),
         "label_correlation": F.when(F.min(value) < F.max(value), correlation),
     }
-    examples = training_examples(ws.read("plays"), ws.offline.read)
+    examples = training_examples(ws.history(), ws.offline.read)
     values = F.array(*[F.col(name).cast("double") for name in names])
     profile = summarise_elements(examples, values, names, aggregates)
     return profile.withColumnRenamed("name", "feature").fillna(0, ["n_rows", "n_null"])

@@ -7,18 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from backbeat.definitions import EVENT_TIME
 from backbeat.ml.boosting import saved_trees
 from backbeat.ml.onnx import OnnxModel
 from backbeat.ml.trees import TREES, TreeEnsemble
 from backbeat.plans.service import SKIP_V1, TRACK_REALTIME
 from backbeat.session import scratch_dir
+from backbeat.sources.files import Folder
 from backbeat.sources.inputs import read_declared, stream_declared
 from backbeat.sources.offline import OfflineStore
 from backbeat.sources.online import OnlineStore, push_schema
-from backbeat.sources.plays import PLAYS, REASON, decode_plays
-from backbeat.sources.served import REQUESTS, SERVER_LOG, served_schema
+from backbeat.sources.plays import PLAYS, REASON, decode_plays, read_plays
+from backbeat.sources.served import REQUESTS, SERVER_LOG, request_time, served_schema
 from backbeat.sources.tables import Log, Table
-from backbeat.sources.topic import MESSAGE_ID, MESSAGES, KafkaTopic
+from backbeat.sources.topic import MESSAGE_ID, MESSAGES, KafkaTopic, latest_offsets
+from backbeat.streaming.backlog import OrderedBacklog
 from backbeat.streaming.runner import Queries, StreamOptions, run_queries
 
 INPUTS = {
@@ -31,6 +34,14 @@ INPUTS = {
     "model_trees": TREES,
     "model_files": StructType().add("model_name", "string").add("model_bytes", "binary"),
 }
+ARCHIVE = "history/archive"
+
+# How the rows of each input that feeds a watermark get their event time.
+_WITH_EVENT_TIME = {
+    "plays": lambda plays: plays,
+    "play_messages": decode_plays,
+    "served_features": lambda served: served.withColumn(EVENT_TIME, request_time()),
+}
 
 
 class Workspace:
@@ -56,13 +67,45 @@ class Workspace:
         """An input, or its events from ``start`` to ``end``. A missing or mistyped column is an error."""
         return read_declared(self.spark, self.input_path(name), INPUTS[name], start, end)
 
-    def stream(self, name: str, options: StreamOptions) -> DataFrame:
-        """An input as a stream."""
+    def history(self) -> DataFrame:
+        """All plays so far: the input, and those that were archived from the topic."""
+        archives = [self.path(ARCHIVE)] if self._has(ARCHIVE) else []
+        return read_plays(self.spark, self.input_path("plays"), *archives)
+
+    def archived_offsets(self) -> dict[str, int]:
+        """How far into each partition of the topic ``history`` reaches."""
+        if not self._has(ARCHIVE):
+            return {}
+        return latest_offsets(self.log(ARCHIVE, StructType([MESSAGES[name] for name in MESSAGE_ID])).read())
+
+    def served(self) -> DataFrame:
+        """All predictions so far: the input ``served_features``, and those that jobs have served."""
+        given, log = self.read("served_features"), self.served_log()
+        return given.unionByName(log.read()) if log.root.has("") else given
+
+    def stream(self, name: str, options: StreamOptions, start: str = "earliest") -> DataFrame:
+        """An input as a stream. Kafka is first read from ``start``, unless the options say otherwise."""
         if name == "play_messages" and options.brokers:
             topic = KafkaTopic(options.brokers, options.topic)
-            return topic.subscribe(self.spark, options.messages_per_batch)
+            return topic.subscribe(self.spark, options.starting_offsets or start, options.messages_per_batch)
         return stream_declared(self.spark, self.input_path(name), INPUTS[name], options.files_per_batch)
 
+    def timed_stream(self, name: str, options: StreamOptions, job: str) -> DataFrame:
+        """``stream`` for a ``job`` with a watermark: however a backlog is cut, none of its rows is late.
+
+        A job that first ran with ``files_per_batch`` reads a copy in order of event time from then on.
+        """
+        copy = f"backlogs/{job}/{name}"
+        if not (options.files_per_batch or options.messages_per_batch or self._has(copy)):
+            return self.stream(name, options, start="latest")
+        if options.interval or options.brokers:
+            raise ValueError(f"{job} can only be cut into batches on a backlog of files, or rows become late")
+        if self._has(f"checkpoints/{job}") and not self._has(copy):
+            raise ValueError(f"{job} first ran without files_per_batch, and cannot resume with it")
+        backlog = OrderedBacklog(self.read(name), self.path(copy))
+        backlog.catch_up(_WITH_EVENT_TIME[name])
+        return backlog.stream(options.files_per_batch)
+
     def live_plays(self) -> DataFrame:
         """The valid messages of the recorded topic, decoded."""
         return accepted(decode_plays(self.read("play_messages")))
@@ -98,6 +141,9 @@ class Workspace:
         """A block in which to start the streaming queries of ``job``, and which waits for them."""
         return run_queries(self.path(f"checkpoints/{job}"), options)
 
+    def _has(self, name: str) -> bool:
+        return Folder(self.spark, self.work_dir).has(name)
+
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The rows that were given no ``reason`` for rejection."""

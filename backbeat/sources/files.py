@@ -35,6 +35,9 @@ class Folder:
     def make(self, subfolder: str) -> None:
         self._fs.mkdirs(self._at(subfolder))
 
+    def set_modified(self, name: str, epoch_millis: int) -> None:
+        self._fs.setTimes(self._at(name), epoch_millis, -1)
+
     @staticmethod
     def new_draft() -> str:
         """An unused name for a subfolder, which Spark's readers skip wherever it ends up."""

@@ -26,18 +26,22 @@ class KafkaTopic:
     brokers: str
     name: str
 
-    def subscribe(self, spark: SparkSession, messages_per_batch: int | None = None) -> DataFrame:
-        """The messages from now on. A restarted query goes on from its checkpoint instead."""
+    def subscribe(self, spark: SparkSession, start: str, messages_per_batch: int | None = None) -> DataFrame:
+        """The messages from the offsets ``start`` on. A restarted query goes on from its checkpoint."""
+        options = self.source_options(spark, start, messages_per_batch)
+        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+
+    def source_options(self, spark: SparkSession, start: str, messages_per_batch: int | None) -> dict:
         options = {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
-            "startingOffsets": "latest",
+            "startingOffsets": start,
             # A topic has few partitions, and one of them gets all messages of the hottest key.
             "minPartitions": spark.conf.get("spark.sql.shuffle.partitions"),
         }
         if messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(messages_per_batch)
-        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+        return options
 
     def publish(self, messages: DataFrame) -> None:
         """Send each ``message_key`` and ``payload`` at least once: a retried task sends its rows again."""

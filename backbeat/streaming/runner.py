@@ -19,8 +19,10 @@ class StreamOptions:
     """How a stream job runs. By default it works through the files that are there, and stops.
 
     ``interval``, such as "1 minute", keeps it running. ``brokers`` makes it read play messages from
-    the Kafka ``topic`` instead of from files. ``files_per_batch`` and ``messages_per_batch`` cut a long
-    backlog into smaller batches.
+    the Kafka ``topic`` instead of from files. A first run starts there at ``starting_offsets``: by
+    default at the latest if it counts windows, and else at the earliest. ``files_per_batch`` and
+    ``messages_per_batch`` cut a long backlog into smaller batches. A job with a watermark first sorts
+    the files by event time, and refuses a cut that could make rows late.
     """
 
     interval: str | None = None
@@ -28,6 +30,7 @@ class StreamOptions:
     brokers: str | None = None
     topic: str = "plays"
     messages_per_batch: int | None = None
+    starting_offsets: str | None = None
 
 
 BACKLOG = StreamOptions()
@@ -49,18 +52,24 @@ class Queries:
         return self._start(name, writer.partitionBy(*partition_by) if partition_by else writer)
 
     def each_batch(
-        self, name: str, stream: DataFrame, handle: BatchHandler, mode: str = "append"
+        self,
+        name: str,
+        stream: DataFrame,
+        handle: BatchHandler,
+        mode: str = "append",
+        reduce: Callable[[DataFrame], DataFrame] | None = None,
     ) -> StreamingQuery:
         """Give ``handle`` every batch that has rows. If it fails, so do the batch and the query.
 
-        After a restart the last batch may come again, under the same ``Batch``.
+        After a restart the last batch may come again, under the same ``Batch``. ``reduce`` shrinks a
+        batch before it is cached for the handler.
         """
 
         def on_batch(rows: DataFrame, number: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             # Counting runs the batch once and in full, which saves its state even if the handler
             # has nothing to do, and tells the planner how small the batch is.
-            rows.persist()
+            rows = (reduce(rows) if reduce else rows).persist()
             try:
                 if rows.count():
                     handle(rows, Batch(stream_id, number))

@@ -10,10 +10,10 @@ from pyspark.errors import StreamingQueryException
 from backbeat.functions.utc import HOUR
 from backbeat.plans.catalog import jobs
 from backbeat.plans.live.features import sliding_counts_stream, track_realtime_stream_job
-from backbeat.plans.live.ingest import ARCHIVE, archive_play_stream
+from backbeat.plans.live.ingest import archive_play_stream
 from backbeat.plans.live.serving import live_serving_loop, score_request_stream
 from backbeat.plans.service import TRACK_REALTIME
-from backbeat.plans.workspace import INPUTS, Workspace
+from backbeat.plans.workspace import ARCHIVE, INPUTS, Workspace
 from backbeat.session import CLUSTER_DEFAULTS
 from backbeat.sources.online import OnlineStore
 from backbeat.sources.plays import read_plays
