@@ -18,7 +18,11 @@ from backbeat.session import shared_dir
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of a fit. It takes one pass over the examples per tree and level of depth."""
+    """The settings of a fit, which takes one pass over its rows per tree and level of depth.
+
+    Of more than ``max_fit_rows`` examples, a seeded sample of about that many is fitted. Scores and
+    metrics always cover all examples.
+    """
 
     n_trees: int = 200
     max_depth: int = 6
@@ -26,6 +30,7 @@ class Boosting:
     min_leaf_rows: int = 20
     max_bins: int = 64
     seed: int = 42
+    max_fit_rows: int = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -52,8 +57,11 @@ class BoostedModel:
             seed=settings.seed,
         )
         matrix = _with_vector(examples, feature_names).select("_vector", F.col(LABEL).cast("int"))
-        if matrix.isEmpty():
+        n_examples = matrix.count()
+        if not n_examples:
             raise ValueError("there are no labelled examples to fit a model to")
+        if n_examples > settings.max_fit_rows:
+            matrix = matrix.sample(settings.max_fit_rows / n_examples, seed=settings.seed)
         return cls(classifier.fit(matrix), tuple(feature_names))
 
     @classmethod

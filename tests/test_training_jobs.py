@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from backbeat.ml.boosting import BoostedModel, Boosting
+from backbeat.ml.store import ModelStore
 from backbeat.plans.catalog import plain_sql
 from backbeat.plans.monitoring.model import model_file_parity, served_outcome_join, shadow_model_comparison
 from backbeat.plans.service import SKIP_V1
@@ -49,10 +50,15 @@ def test_the_trained_model_beats_the_skip_rate_and_can_serve(spark, medium_dir,
     assert_rows(served, tuples(saved.score(served.drop("p_skip"), "p_skip")))
 
 
-def test_a_quick_run_fits_the_labels_with_the_smallest_digests(spark, awkward_dir):
-    scored = train_skip_model(spark, awkward_dir, sample_size=50, boosting=Boosting(n_trees=1, max_depth=1))
-    sample = f"SELECT event_id FROM ({plain_sql('label_sample')}) ORDER BY md5(event_id) LIMIT 50"
-    assert_rows(scored.select("event_id"), tuples(run_sql(sample, awkward_dir)))
+@pytest.mark.parametrize("sample_size, max_fit_rows", [(50, 1000), (None, 50)])
+def test_a_bounded_fit_still_scores_every_event(spark, awkward_dir, work_dir, sample_size, max_fit_rows):
+    stump = Boosting(n_trees=1, max_depth=1, max_fit_rows=max_fit_rows)
+    scored = train_skip_model(spark, awkward_dir, model_dir=work_dir, sample_size=sample_size, boosting=stump)
+    labelled = "SELECT DISTINCT event_id FROM plays WHERE skipped IS NOT NULL AND event_timestamp IS NOT NULL"
+    events = tuples(run_sql(labelled, awkward_dir))
+    assert_rows(scored.select("event_id"), events)
+    nodes = spark.read.parquet(f"{ModelStore(spark, work_dir).current()[0]}/data")
+    assert 25 < nodes.selectExpr("max(nodeData.rawCount)").first()[0] < 75 < len(events)
 
 
 def test_holdout_metrics_follow_from_the_saved_predictions(spark, medium_dir, work_dir, labels):
