@@ -84,7 +84,7 @@ def find_passages(docs: DataFrame, settings: Passages = Passages()) -> DataFrame
     aligned = settle(_align(chained, words.drop("text_hash"), settings))
     windows = settle(_windows(_open_stretches(chained, aligned, settings), words.drop("text_hash"), settings))
     passages = aligned.union(_verbatim(_borrowed_seeds(windows), settings))
-    return settle(passages.join(words.drop("words"), "doc_id"))
+    return settle(passages.join(words.drop("words"), "doc_id").distinct())
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
