@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backbeat.llm.frames import annotate_salted, settle
+from backbeat.operators.frames import named
 
 # Common public suffixes of more than one label. Any other host's suffix is its last label.
 LONG_SUFFIXES = tuple(
@@ -128,14 +129,19 @@ def _ancestors(site: Column, reputation: Reputation) -> dict[str, Column]:
 
 
 def _prior_strength(children: DataFrame, parent: str) -> float:
-    """The beta-binomial's ``alpha + beta``, by moments: from how far siblings vary beyond chance."""
+    """The beta-binomial's ``alpha + beta``, by moments: from how far siblings vary beyond chance.
+
+    A family counts by its siblings and not by its pages, so one huge host cannot set everyone's prior.
+    """
     n, n_bad = F.col("n").cast("double"), F.col("n_bad").cast("double")
     rate = F.sum(n_bad) / F.sum(n)
     noise, freedom = rate * (1 - rate), F.count("*") - 1
     excess = F.sum(n_bad * n_bad / n) - F.sum(n_bad) * rate - noise * freedom
-    room = noise * (F.sum(n) - F.sum(n * n) / F.sum(n) - freedom)
-    families = children.where(n > 0).groupBy(parent).agg(excess.alias("excess"), room.alias("room"))
-    correlation = families.where("room > 1e-9").agg(F.sum("excess") / F.sum("room")).first()[0]
+    repeats = F.sum(n) - F.sum(n * n) / F.sum(n) - freedom
+    moments = {"excess": excess, "room": noise * repeats, "weight": F.least(freedom, repeats)}
+    families = children.where(n > 0).groupBy(parent).agg(*named(moments)).where("room > 1e-9")
+    own = F.greatest(F.lit(-1.0), F.least(F.col("excess") / F.col("room"), F.lit(1.0)))
+    correlation = families.agg(F.sum(own * F.col("weight")) / F.sum("weight")).first()[0]
     if correlation is None:
         return _UNINFORMED
     return max(_WEAKEST, 1 / max(correlation, 1 / (_STRONGEST + 1)) - 1)
