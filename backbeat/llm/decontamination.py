@@ -14,6 +14,8 @@ from backbeat.llm.frames import annotate, document_key, settle, without
 from backbeat.operators.frames import named
 
 MAX_BROADCAST_BYTES = 64 << 20
+# Runs of this many tokens are rare enough to tell where a window may match.
+ANCHOR_TOKENS = 5
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 # A word, a number with its separators, or a currency or percent sign. Other characters are skipped.
@@ -59,22 +61,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     ``reparameterised``, which tells that some slot has another value than in the item. Case and
     punctuation do not matter to a verbatim match. Null and empty texts match nothing, on either side.
 
-    A benchmark of checked size is broadcast, and then only the windows that match it are shuffled.
+    A benchmark of checked size is broadcast. Then only the windows that can match it are formed, and only
+    those that do are shuffled. The result is the same either way.
     """
     items = benchmark.select(F.struct("item_id", F.xxhash64("text")).alias("item"), "text").distinct()
     items = _with_templates(items, matching).withColumn("item_tokens", F.array_size("words"))
     items = items.where(F.col("item_tokens") >= matching.min_literals)
     items = items.withColumn("width", F.least("item_tokens", F.lit(matching.window)))
     slots = F.slice("template", "at", "width").alias("slots")
-    wanted = _windows(items, "item", "item_tokens", "width", slots)
+    wanted = _windows(_all_starts(items), "item", "item_tokens", "width", slots)
     wanted = settle(wanted.withColumnsRenamed({"at": "item_at", "words": "item_words"}))
     row_bytes = 2 * F.octet_length(F.array_join("item_words", "")) + 32 * F.col("width") + 128
     widths, n_bytes = wanted.agg(F.collect_set("width"), F.sum(row_bytes)).first()
 
     texts = _with_templates(docs.select(*named(document_key()), "text"), matching)
     texts = texts.withColumn("width", F.explode(F.lit(widths or [matching.window])))
-    wanted = F.broadcast(wanted) if (n_bytes or 0) <= MAX_BROADCAST_BYTES else wanted
-    hits = _windows(texts, *document_key()).join(wanted, "key")
+    if (n_bytes or 0) <= MAX_BROADCAST_BYTES:
+        starts, wanted = _anchored_starts(texts, items), F.broadcast(wanted)
+    else:
+        starts = _all_starts(texts)
+    hits = _windows(starts, *document_key()).join(wanted, "key")
 
     accepted = _consistent_stretches(hits, matching).withColumn("token", F.explode("tokens"))
     leaks = accepted.groupBy(*document_key(), "item", "item_tokens").agg(
@@ -125,18 +131,42 @@ def _with_templates(texts: DataFrame, matching: Matching) -> DataFrame:
     return words.withColumn("template", F.zip_with("tokens", "words", canonical)).drop("text", "tokens")
 
 
-def _windows(templates: DataFrame, *carried: Column | str) -> DataFrame:
-    """The ``words`` of each window that starts ``at`` a token, counted from 1, under one or two ``key``s.
+def _all_starts(templates: DataFrame) -> DataFrame:
+    """Each text once for every token, counted from 1, ``at`` which a window of its ``width`` starts."""
+    n_windows = F.array_size("words") - F.col("width") + 1
+    return templates.withColumn("at", F.explode(F.when(n_windows > 0, F.sequence(F.lit(1), n_windows))))
+
+
+def _anchored_starts(templates: DataFrame, items: DataFrame) -> DataFrame:
+    """Those of ``_all_starts`` whose window holds an anchor that occurs in one of the broadcast ``items``.
 
-    One key is the hash of its template. If it has slots, the hash of its words is another, by which a
-    copy in another case is found.
+    Anchors are short runs of a text's tokens, spaced so that every window holds one whole. A matching
+    window matches in its anchor too, so none is lost, and most of a text is never cut into windows.
     """
-    n_windows = F.array_size("words") - F.col("width") + 1
-    starts = templates.withColumn("at", F.explode(F.when(n_windows > 0, F.sequence(F.lit(1), n_windows))))
-    template, words = (F.slice(name, "at", "width") for name in ("template", "words"))
-    hashed = starts.withColumns({"of_template": F.xxhash64(template), "of_words": F.xxhash64(words)})
-    keyed = hashed.withColumn("key", F.explode(F.array("of_template", F.nullif("of_words", "of_template"))))
-    return keyed.select(*carried, "key", "at", words.alias("words"))
+    length = F.least("width", F.lit(ANCHOR_TOKENS))
+    known = _keyed(_all_starts(items.withColumn("width", length)), "at", length).select("key")
+    stride, n_tokens, anchor = F.col("width") - length + 1, F.array_size("words"), F.col("anchor")
+    anchors = F.when(n_tokens >= F.col("width"), F.sequence(stride, n_tokens - length + 1, stride))
+    found = _keyed(templates.withColumn("anchor", F.explode(anchors)), "anchor", length)
+    around = F.sequence(anchor - stride + 1, F.least(anchor, n_tokens - F.col("width") + 1))
+    return found.join(F.broadcast(known), "key", "semi").withColumn("at", F.explode(around))
+
+
+def _windows(starts: DataFrame, *carried: Column | str) -> DataFrame:
+    """The ``words`` of the window ``at`` each start, under each of its keys."""
+    words = F.slice("words", "at", "width").alias("words")
+    return _keyed(starts, "at", F.col("width")).select(*carried, "key", "at", words)
+
+
+def _keyed(templates: DataFrame, start: str, length: Column) -> DataFrame:
+    """Each row under one or two ``key``s of the ``length`` tokens from ``start``.
+
+    One key is the hash of their template. If it has slots, the hash of their words is another, by which
+    a copy in another case is found.
+    """
+    hashes = {f"of_{name}": F.xxhash64(F.slice(name, start, length)) for name in ("template", "words")}
+    keys = F.array("of_template", F.nullif("of_words", "of_template"))
+    return templates.withColumns(hashes).withColumn("key", F.explode(keys))
 
 
 def _consistent_stretches(hits: DataFrame, matching: Matching) -> DataFrame:
