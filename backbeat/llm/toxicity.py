@@ -35,7 +35,8 @@ class Training:
     ``max_examples`` bounds the labelled documents that are read, chosen by a seeded hash of their ids.
     A feature gets a coordinate once it is in ``min_toxic_examples`` different toxic texts, and only the
     commonest ``max_features`` do. ``alpha`` and ``beta`` set the per-coordinate learning rates, and
-    ``l1`` is the penalty per epoch that keeps most weights at exactly zero.
+    ``l1`` is the penalty per epoch that keeps most weights at exactly zero. Each shard of
+    ``examples_per_shard`` examples hands back at most one step per coordinate and epoch.
     """
 
     max_examples: int = 40_000
@@ -70,18 +71,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     if not n_examples:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -math.inf)
     features = _admitted_features(sample, training)
-    examples = settle(_encode(sample, features))
-    scales = _class_ratios(examples, len(features), base_rate=(n_toxic + 0.5) / (n_examples + 1))
-
     n_shards = math.ceil(n_examples / training.examples_per_shard)
-    shards = examples.repartitionById(n_shards, F.pmod("text_hash", F.lit(n_shards)).cast("int"))
+    shard = F.pmod("text_hash", F.lit(n_shards)).cast("int")
+    shards = _encode(sample, features).repartitionById(n_shards, shard)
+    # Unlike a staged table, a checkpoint keeps the shards and their order for all epochs.
+    shards = shards.sortWithinPartitions("text_hash").checkpoint()
+    scales = _class_ratios(shards, len(features), base_rate=(n_toxic + 0.5) / (n_examples + 1))
+
     state = np.zeros((2, len(scales)))
     for epoch in range(1, training.epochs + 1):
         shared = docs.sparkSession.sparkContext.broadcast((state, scales))
         learn = partial(_learn_shard, shared=shared, l1=training.l1 * epoch, training=training)
-        steps = shards.sortWithinPartitions("text_hash").mapInArrow(learn, "at long, z double, n double")
-        summed = steps.groupBy("at").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
-        state[:, summed["at"].to_numpy()] += np.array([summed["z"], summed["n"]]) / n_shards
+        steps = shards.mapInArrow(learn, "at long, z double, n double").toArrow()
+        state += np.array([np.bincount(steps["at"], steps[name], len(scales)) for name in "zn"]) / n_shards
         shared.destroy()
 
     weights = ftrl_weights(*state, training.l1 * training.epochs, training) * scales
