@@ -34,6 +34,8 @@ URL_RULES = (
 )
 # A page is a bad outcome for its host if it shows fewer words, or a smaller share of letters, than this.
 MIN_PAGE_WORDS, MIN_LETTER_SHARE = 50, 0.8
+# What a page does not show: scripts, styles, tags and character references.
+MARKUP = r"(?is)<(script|style)\b.*?(</\1>|\z)|<[^<>]*+>|&#?\w++;"
 
 
 def _weights_in_turn(sources: DataFrame) -> DataFrame:
@@ -127,7 +129,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by the curated rules or else by how many of its host's pages are junk."""
     pages = read_table(spark, data_dir, "pages")
-    outcomes = pages.select("url", _is_junk(F.col("html")).alias("bad"))
+    shown = pages.select("url", F.regexp_replace("html", MARKUP, " ").alias("shown"))
+    outcomes = shown.select("url", _is_junk(F.col("shown")).alias("bad"))
     judged = judge_urls(pages.select("page_id", "url"), outcomes, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_floor")
 
@@ -162,9 +165,8 @@ def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
 
 
-def _is_junk(html: Column) -> Column:
+def _is_junk(shown: Column) -> Column:
     """Whether a page's visible text is thin or full of symbols. Null if the page was not fetched."""
-    shown = F.regexp_replace(html, r"(?is)<(script|style)\b.*?(</\1>|\z)|<[^<>]*+>|&#?\w++;", " ")
     n_visible, n_letters = (F.length(F.regexp_replace(shown, others, "")) for others in (r"\s+", r"\P{L}+"))
     junk = (word_count(shown) < MIN_PAGE_WORDS) | (n_letters < MIN_LETTER_SHARE * n_visible)
-    return F.when(html.isNotNull(), junk)
+    return F.when(shown.isNotNull(), junk)
