@@ -107,6 +107,19 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
 
 
+def to_python(column: pa.Array) -> list:
+    """A column's values, with structs as tuples and null lists as empty ones.
+
+    ``to_pylist`` makes an Arrow scalar of every number in a nested column, which is many times slower.
+    """
+    if pa.types.is_list(column.type):
+        values, ends = to_python(column.flatten()), np.cumsum(column.value_lengths().fill_null(0)).tolist()
+        return [values[start:end] for start, end in pairwise([0, *ends])]
+    if pa.types.is_struct(column.type):
+        return list(zip(*map(to_python, column.flatten())))
+    return column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
+
+
 def utf8(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """The bytes of each text, with none for a null."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from backbeat.llm.arrays import to_python
 from backbeat.operators.frames import named
 from backbeat.session import stage
 
@@ -94,14 +95,14 @@ def with_group_totals(
 
 def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """The tuples that ``function`` yields for each row, given its columns as keyword arguments."""
-    declared = StructType.fromDDL(schema)
+    names, declared = rows.columns, StructType.fromDDL(schema)
     row_type = pa.struct(to_arrow_schema(declared))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _ROWS_AT_ONCE):
-                given = batch.slice(start, _ROWS_AT_ONCE).to_pylist()
-                made = [result for row in given for result in function(**row)]
+                given = zip(*map(to_python, batch.slice(start, _ROWS_AT_ONCE).columns))
+                made = [result for row in given for result in function(**dict(zip(names, row)))]
                 yield pa.RecordBatch.from_struct_array(pa.array(made, row_type))
 
     return rows.mapInArrow(apply, declared)

@@ -5,11 +5,10 @@ passage in a million documents makes a million matches and not their square. Mat
 chains are aligned on short excerpts of the two documents.
 """
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress
+from itertools import batched, compress
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ from backbeat.llm.frames import (
     settle,
     with_group_totals,
 )
-from backbeat.llm.words import WORD, hash_spans, hash_words, shingles
+from backbeat.llm.words import hash_spans, hash_words, shingles, word_starts
 from backbeat.operators.frames import named
 
 PASSAGES = "doc_id long, start int, end int, source_id long, source_start int, source_end int, edits int"
@@ -198,8 +197,8 @@ def _align(chained: DataFrame, words: DataFrame, settings: Passages) -> DataFram
         return F.substring("words", start * _WORD_BYTES + 1, (end - start) * _WORD_BYTES)
 
     def passages(doc_id: int, source_id: int, matches: list, own: bytes, other: bytes) -> Iterator[tuple]:
-        base, source_base = (max(matches[0][side] - settings.margin, 0) for side in ("at", "source_at"))
-        chain = [Match(one["at"] - base, one["source_at"] - source_base, one["length"]) for one in matches]
+        base, source_base = (max(start - settings.margin, 0) for start in matches[0][:2])
+        chain = [Match(at - base, source_at - source_base, length) for at, source_at, length in matches]
         excerpts = (np.frombuffer(side, np.uint32).tolist() for side in (own, other))
         for found in align(*excerpts, chain, penalty, penalty * settings.max_edit_run):
             n_words = found.end - found.start
@@ -222,16 +221,17 @@ def _open_stretches(chained: DataFrame, aligned: DataFrame, settings: Passages)
     """
     size, reach = settings.min_words, settings.min_words - settings.seed_words
 
-    def ask(doc_id: int, at: list, sources: list, source_at: list, spans: list | None) -> Iterator[tuple]:
+    def ask(doc_id: int, at: list, sources: list, source_at: list, spans: list) -> Iterator[tuple]:
         seeds, n_starts = np.array(at), at[-1] + 1
         first, last = _run_ends(seeds, settings.spacing)
-        done = covered(*np.array(spans or [], int).reshape(-1, 2).T, n_starts + size - 1)
+        done = covered(*np.array(spans, int).reshape(-1, 2).T, n_starts + size - 1)
         n_done = np.append(0, done.cumsum())
         possible = covered(first - settings.spacing + 1, last + settings.spacing - reach, n_starts)
         starts = np.flatnonzero(possible & (n_done[size:] - n_done[:-size] < size))
         low, high = np.searchsorted(starts, seeds - reach), np.searchsorted(starts, seeds, "right")
-        for seed in np.flatnonzero(low < high):
-            distances = at[seed] - int(starts[high[seed] - 1]), at[seed] - int(starts[low[seed]])
+        used = np.flatnonzero(low < high)
+        nearest, farthest = (seeds[used] - starts[edge] for edge in (high[used] - 1, low[used]))
+        for seed, *distances in zip(used.tolist(), nearest.tolist(), farthest.tolist()):
             yield doc_id, at[seed], *distances
             yield sources[seed], source_at[seed], *distances
 
@@ -298,7 +298,9 @@ def _is_first(values: np.ndarray) -> np.ndarray:
 def _cut(text: str | None, spans: list[list[int]] | None) -> tuple[str | None, int]:
     if text is None:
         return None, 0
-    words = re.findall(rf"{WORD}[\x20\x09-\x0D]*", text)
-    gone = covered(*np.array(spans).T, len(words))
-    indent = text[: len(text) - sum(map(len, words))]
-    return indent + "".join(compress(words, (~gone).tolist())), int(gone.sum())
+    data = text.encode()
+    starts = word_starts(data)
+    gone = covered(*np.array(spans).T, len(starts))
+    turns = np.flatnonzero(np.diff(gone, prepend=False, append=False))
+    edges = [0, *np.append(starts, len(data))[turns].tolist(), len(data)]
+    return b"".join(data[start:end] for start, end in batched(edges, 2)).decode(), int(gone.sum())

@@ -14,6 +14,7 @@ from backbeat.llm.arrays import Ragged, mix, ranges, utf8
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_IS_BLANK = bytes(chr(code) in string.whitespace for code in range(256))
 _BASE = 0x9E3779B97F4A7C15
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -23,6 +24,12 @@ def word_count(text: Column | str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def word_starts(text: bytes) -> np.ndarray:
+    """The offset of each word in the UTF-8 bytes of one text."""
+    blank = np.frombuffer((b" " + text).translate(_IS_BLANK), bool)
+    return np.flatnonzero(blank[:-1] & ~blank[1:])
+
+
 def hash_words(texts: pa.Array | pa.ChunkedArray, separators: str = string.whitespace) -> Ragged:
     """The hashes of each text's words, in order. A null text has none."""
     folding = bytes.maketrans(
