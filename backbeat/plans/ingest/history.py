@@ -8,12 +8,21 @@ from backbeat.definitions import EVENT_TIME
 from backbeat.functions import utc
 from backbeat.functions.logic import all_broken
 from backbeat.operators.frames import greatest_per_key, union_all
+from backbeat.operators.lookup import KeyFilter
 from backbeat.plans.workspace import Workspace, accepted, quarantined
 from backbeat.session import run_together, stage
+from backbeat.sources.inputs import files_digest
 from backbeat.sources.plays import DEVICES, PLAYS, REASON, decode_plays
-from backbeat.sources.tables import DatedTable, Table
+from backbeat.sources.tables import DatedTable
 from backbeat.sources.topic import ARRIVAL_ORDER, MESSAGES
 
+MERGED = StructType([*PLAYS, *[MESSAGES[name] for name in ARRIVAL_ORDER]]).add("in_history", "boolean")
+
+# Of the versions of an event, the greatest by these columns is stored.
+_PRECEDENCE = ["in_history", *ARRIVAL_ORDER]
+# The note in which the merged table records which files of the history it holds.
+_HISTORY_FILES = "history_files"
+
 
 def partition_play_history(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
@@ -73,6 +82,9 @@ def merge_topic_into_history(
     The history's values win. An event known only from the topic takes its last message, whole. The
     merged table remembers when that message arrived, so events outlive the topic's retention and a
     replay of older messages changes nothing. Messages without an event id are quarantined too.
+
+    The history is read only when its files have changed. Otherwise the table is probed with the
+    messages' ids, and only the dates on which an event appears, changes or leaves are rewritten.
     """
     ws = Workspace(spark, data_dir, work_dir)
     reason = F.coalesce(REASON, F.when(F.isnull("event_id"), "no_event_id"))
@@ -81,19 +93,31 @@ def merge_topic_into_history(
             {REASON: reason, "payload": F.when(reason.isNotNull(), F.col("payload"))}
         )
     )
-    schema = StructType([*PLAYS, *[MESSAGES[name] for name in ARRIVAL_ORDER]])
-    merged = Table(spark, ws.path("history/merged"), schema.add("in_history", "boolean"))
-    versions = union_all(
-        [
-            merged.read(),
-            ws.read("plays").withColumn("in_history", F.lit(True)),
-            accepted(decoded).withColumn("in_history", F.lit(False)).select(*schema.names),
-        ]
-    )
-    run_together(
-        spark,
-        lambda: merged.replace(greatest_per_key(versions, ["event_id"], ["in_history", *ARRIVAL_ORDER])),
-        lambda: ws.save("quarantine/unmerged_messages", quarantined(decoded)),
-    )
+    arrived = accepted(decoded).withColumn("in_history", F.lit(False)).select(*MERGED.names)
+    merged = DatedTable(spark, ws.path("history/merged"), MERGED)
+    history_files = files_digest(spark, ws.input_path("plays"))
+
+    def merge() -> None:
+        if merged.notes().get(_HISTORY_FILES) == history_files:
+            merged.merge(_changed_events(merged.read(), arrived), _one_per_event)
+        else:
+            versions = [merged.read(), ws.read("plays").withColumn("in_history", F.lit(True)), arrived]
+            merged.replace(_one_per_event(union_all(versions)), {_HISTORY_FILES: history_files})
+
+    run_together(spark, merge, lambda: ws.save("quarantine/unmerged_messages", quarantined(decoded)))
     origin = F.when(F.col("in_history"), "history").otherwise("topic")
     return merged.read().select(*PLAYS.names, origin.alias("origin"))
+
+
+def _one_per_event(versions: DataFrame) -> DataFrame:
+    return greatest_per_key(versions, ["event_id"], _PRECEDENCE)
+
+
+def _changed_events(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The arrived rows that are new or beat a stored one, together with the stored rows that they beat."""
+    key = ["event_id"]
+    rivals = stage(KeyFilter(arrived, key).apply(stored, key).join(arrived.select(key).distinct(), key, "semi"))
+    versions = union_all([rivals.withColumn("is_stored", F.lit(True)), arrived])
+    winners = greatest_per_key(versions, key, [*_PRECEDENCE, "is_stored"])
+    fresh = winners.where("is_stored IS NULL").drop("is_stored")
+    return stage(fresh.unionByName(rivals.join(fresh, key, "semi")))

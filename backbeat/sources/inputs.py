@@ -47,6 +47,12 @@ def stream_declared(
     return reader.parquet(re.sub(r"(\w)/*$", r"[\1]", path)).select(*schema.names)
 
 
+def files_digest(spark: SparkSession, path: str) -> int:
+    """A number that changes when a file under ``path`` is added, removed or rewritten. No file is opened."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+
+
 def check_stored_columns(spark: SparkSession, path: str, schema: StructType) -> None:
     """Fail on a missing or mistyped column, which Spark would read as null or trip over mid-job.
 
