@@ -1,24 +1,24 @@
 """Landing the topic: in the raw archive, without retries, or as training rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from backbeat.definitions import EVENT_TIME, LABEL, struct_of
-from backbeat.functions import utc
 from backbeat.operators.retrieval import historical_features
 from backbeat.plans.features import label_frame
 from backbeat.plans.service import SKIP_V1
-from backbeat.plans.workspace import ARCHIVE, Workspace, accepted, quarantined
-from backbeat.sources.plays import PLAYS, decode_plays
+from backbeat.plans.workspace import Workspace, accepted, quarantined
+from backbeat.session import run_together
+from backbeat.sources.plays import PLAYS, REASON, decode_plays
 from backbeat.sources.tables import Batch
 from backbeat.sources.topic import ARRIVAL_ORDER, MESSAGE_ID
 from backbeat.streaming.enrich import for_keys_of
-from backbeat.streaming.operators import first_per_key
+from backbeat.streaming.operators import announce_new_keys, first_of_new_keys
 from backbeat.streaming.runner import BACKLOG, StreamOptions
 
-ARCHIVE_FILE_RECORDS = 10_000
-
 
 def archive_play_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, *, stream: StreamOptions = BACKLOG
@@ -26,23 +26,24 @@ def archive_play_stream(
     """Append the topic's plays to the raw archive and the other messages to its quarantine.
 
     The archive is uncompressed Parquet in folders by the date ``dt`` and hour ``hr`` of each play,
-    however late it arrives. ``read_plays`` reads it like the history. Returns the whole archive.
+    however late it arrives. ``read_plays`` reads it like the history. One subscription feeds both
+    outputs, so every message is decoded once and lands in exactly one. Returns the whole archive.
     """
     ws = Workspace(spark, data_dir, work_dir)
     decoded = decode_plays(ws.stream("play_messages", stream))
-    folders = {"dt": utc.utc_date(EVENT_TIME), "hr": utc.hour_of_day(F.unix_seconds(EVENT_TIME))}
-    plays = accepted(decoded).select(*MESSAGE_ID, *PLAYS.names).withColumns(folders)
-    with ws.queries("archive", stream) as queries:
-        queries.append_files(
-            "plays",
-            plays.hint("rebalance", *folders),
-            ws.path(ARCHIVE),
-            partition_by=list(folders),
-            compression="none",
-            maxRecordsPerFile=ARCHIVE_FILE_RECORDS,
+    decoded = decoded.withColumn("payload", F.when(F.isnotnull(REASON), F.col("payload")))
+    quarantine = ws.log("quarantine/archive", quarantined(decoded).schema)
+
+    def land(rows: DataFrame, batch: Batch) -> None:
+        run_together(
+            spark,
+            lambda: ws.archive.append(accepted(rows), batch),
+            lambda: quarantine.append(quarantined(rows), batch),
         )
-        queries.append_files("quarantine", quarantined(decoded), ws.path("quarantine/archive"))
-    return ws.log(ARCHIVE, plays.schema).read()
+
+    with ws.queries("archive", stream) as queries:
+        queries.each_batch("messages", decoded, land)
+    return ws.archive.read()
 
 
 def stream_dedupe_plays(
@@ -50,15 +51,18 @@ def stream_dedupe_plays(
 ) -> DataFrame:
     """Pass on only the first message of each event, so that a producer's retries inflate nothing.
 
-    Ids are remembered for good. Messages without an id cannot be recognised again, and all pass.
+    Only ids are remembered, and for good. Messages without an id cannot be recognised again, and all pass.
     """
     ws = Workspace(spark, data_dir, work_dir)
-    plays = accepted(decode_plays(ws.stream("play_messages", stream)))
-    firsts = first_per_key(plays.select(*ARRIVAL_ORDER, *PLAYS.names), "event_id", ARRIVAL_ORDER)
-    firsts = firsts.drop("appended_at")
-    output = ws.log("history/deduplicated", firsts.schema)
+    plays = accepted(decode_plays(ws.stream("play_messages", stream))).select(*ARRIVAL_ORDER, *PLAYS.names)
+    output = ws.log("history/deduplicated", plays.drop("appended_at").schema)
+    firsts = partial(first_of_new_keys, key="event_id", order=ARRIVAL_ORDER)
+
+    def append(rows: DataFrame, batch: Batch) -> None:
+        output.append(rows.drop("appended_at"), batch)
+
     with ws.queries("dedupe", stream) as queries:
-        queries.each_batch("plays", firsts, output.append, mode="update")
+        queries.each_batch("ids", announce_new_keys(plays, "event_id"), append, reduce=firsts)
     return output.read()
 
 

@@ -1,6 +1,6 @@
 """Answering a stream of requests, and watching what was served."""
 
-from dataclasses import replace
+from contextlib import closing
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,9 +21,8 @@ from backbeat.plans.serving.scoring import DEPLOYED, ModelChoice, serve
 from backbeat.plans.workspace import Workspace
 from backbeat.sources.served import REQUESTS, SCORE, request_time, unpack_served
 from backbeat.sources.tables import Batch, KeyedTable
-from backbeat.streaming.enrich import for_keys_of
+from backbeat.streaming.enrich import ViewCache, for_keys_of
 from backbeat.streaming.operators import join_within
-from backbeat.streaming.replay import Replay, subscribe_at_latest
 from backbeat.streaming.runner import BACKLOG, Queries, StreamOptions
 
 RESPONSES = StructType([*REQUESTS]).add(SCORE, "double")
@@ -52,8 +51,8 @@ def score_request_stream(
     """
     ws = Workspace(spark, data_dir, work_dir)
     fill_empty_views(ws)
-    with ws.queries("requests", stream) as queries:
-        _answer_requests(ws, queries, ws.stream("predict_requests", stream), model)
+    with closing(ViewCache(ws.online)) as views, ws.queries("requests", stream) as queries:
+        _answer_requests(ws, queries, views, model)
     return ws.log(_RESPONSE_LOG, RESPONSES).read()
 
 
@@ -64,23 +63,19 @@ def live_serving_loop(
     *,
     stream: StreamOptions = BACKLOG,
     model: ModelChoice = DEPLOYED,
-    tick_minutes: int = 120,
 ) -> DataFrame:
-    """Run the window stream and the request stream together, on one changing online store.
+    """Run the window stream and the request stream side by side, on one changing online store.
 
-    With an ``interval`` both keep running on their inputs. Without one, the recorded topic and
-    requests are replayed on a shared clock that moves ``tick_minutes`` at a time. A tick's requests
-    are answered before its messages are delivered, so none sees a play from its own future. The
-    window stream subscribes at the latest offset. Returns the served log with a column per feature.
+    With an ``interval`` both keep running; without one they stop at the end of their inputs. On Kafka
+    the window stream first subscribes at the latest offset. As on any server, a request gets the windows
+    that were pushed before it is answered, so results depend on timing. Returns the served log with a
+    column per feature.
     """
     ws = Workspace(spark, data_dir, work_dir)
     fill_empty_views(ws)
-    if stream.interval:
-        with ws.queries("live", stream) as queries:
-            push_realtime_windows(ws, queries, ws.timed_stream("play_messages", stream, "live"), "live")
-            _answer_requests(ws, queries, ws.stream("predict_requests", stream), model)
-    else:
-        _replay_on_one_clock(ws, replace(stream, interval="100 milliseconds"), model, tick_minutes)
+    with closing(ViewCache(ws.online)) as views, ws.queries("live", stream) as queries:
+        push_realtime_windows(ws, queries, ws.timed_stream("play_messages", stream, "live"), "live")
+        _answer_requests(ws, queries, views, model)
     return unpack_served(ws.served_log().read())
 
 
@@ -135,28 +130,11 @@ def stream_skew_monitor(
     return monitor.read().withColumn("different_share", F.col("n_different") / F.col("n_rows"))
 
 
-def _answer_requests(
-    ws: Workspace, queries: Queries, requests: DataFrame, model: ModelChoice
-) -> StreamingQuery:
+def _answer_requests(ws: Workspace, queries: Queries, views: ViewCache, model: ModelChoice) -> StreamingQuery:
     scorer, responses = model.load(ws), ws.log(_RESPONSE_LOG, RESPONSES)
 
     def answer(rows: DataFrame, batch: Batch) -> None:
-        served = serve(ws, rows, for_keys_of(rows, SKIP_V1, ws.online.read), scorer, batch)
+        served = serve(ws, rows, for_keys_of(rows, SKIP_V1, views.read), scorer, batch)
         responses.append(served.select(*RESPONSES.names), batch)
 
-    return queries.each_batch("requests", requests, answer)
-
-
-def _replay_on_one_clock(ws: Workspace, stream: StreamOptions, model: ModelChoice, tick_minutes: int) -> None:
-    tick = tick_minutes * utc.MINUTE
-    topic = Replay(ws.read("play_messages"), ws.path("replays/topic"), "appended_at", tick)
-    requests = Replay(ws.read("predict_requests"), ws.path("replays/requests"), request_time(), tick)
-    with ws.queries("replay", stream) as queries:
-        pushing = push_realtime_windows(ws, queries, subscribe_at_latest(topic), "replay")
-        answering = _answer_requests(ws, queries, requests.stream(), model)
-        for now in [*topic.pending(), None]:
-            pushing.processAllAvailable()
-            requests.deliver(through=now)
-            answering.processAllAvailable()
-            topic.deliver(through=now)
-        queries.drain()
+    return queries.each_batch("requests", ws.stream("predict_requests", queries.options), answer)

@@ -68,7 +68,7 @@ def backfill_user_stats_range(
     whole table.
     """
     ws = Workspace(spark, data_dir, work_dir)
-    plays = ws.read("plays", start - USER_LOOKBACK, end)
+    plays = ws.history(start - USER_LOOKBACK, end)
     table = ws.offline.editable(USER_STATS)
     table.replace_range(user_stats(plays, Calendar.between(start, end)), start, end)
     return table.read()
@@ -92,7 +92,7 @@ def incremental_track_stats(
     earlier = F.col(EVENT_TIME) < utc.instant(snapshot)
     complete = table.read(end=snapshot).where(earlier & present(count, rate))
     base = stage(newest_rows(complete, TRACK_STATS).withColumnRenamed(EVENT_TIME, "base_time"))
-    plays = ws.read("plays", end=snapshot).where(earlier & F.isnotnull("track_id"))
+    plays = ws.history(end=snapshot).where(earlier & F.isnotnull("track_id"))
     # Plays are summed per day before the join. Only days that some base time cuts keep their exact times.
     cut_days = base.where(~utc.on_grid("base_time", utc.DAY)).select(utc.period_index("base_time", utc.DAY))
     is_cut = utc.period_index(EVENT_TIME, utc.DAY).isin([day for (day,) in cut_days.distinct().collect()])

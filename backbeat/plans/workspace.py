@@ -13,6 +13,7 @@ from backbeat.ml.onnx import OnnxModel
 from backbeat.ml.trees import TREES, TreeEnsemble
 from backbeat.plans.service import SKIP_V1, TRACK_REALTIME
 from backbeat.session import scratch_dir
+from backbeat.sources.archive import Archive
 from backbeat.sources.files import Folder
 from backbeat.sources.inputs import read_declared, stream_declared
 from backbeat.sources.offline import OfflineStore
@@ -59,6 +60,7 @@ class Workspace:
         self.work_dir = str(work_dir or scratch_dir(spark, "work")).rstrip("/")
         self.offline = OfflineStore(spark, self.path("offline"), exports=self.data_dir)
         self.online = OnlineStore(spark, self.path("online"))
+        self.archive = Archive(spark, self.path(ARCHIVE))
 
     def input_path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
@@ -67,16 +69,14 @@ class Workspace:
         """An input, or its events from ``start`` to ``end``. A missing or mistyped column is an error."""
         return read_declared(self.spark, self.input_path(name), INPUTS[name], start, end)
 
-    def history(self) -> DataFrame:
-        """All plays so far: the input, and those that were archived from the topic."""
+    def history(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """The plays of the input and those archived from the topic: all, or from ``start`` to ``end``."""
         archives = [self.path(ARCHIVE)] if self._has(ARCHIVE) else []
-        return read_plays(self.spark, self.input_path("plays"), *archives)
+        return read_plays(self.spark, self.input_path("plays"), *archives, start=start, end=end)
 
     def archived_offsets(self) -> dict[str, int]:
         """How far into each partition of the topic ``history`` reaches."""
-        if not self._has(ARCHIVE):
-            return {}
-        return latest_offsets(self.log(ARCHIVE, StructType([MESSAGES[name] for name in MESSAGE_ID])).read())
+        return latest_offsets(self.archive.read()) if self._has(ARCHIVE) else {}
 
     def served(self) -> DataFrame:
         """All predictions so far: the input ``served_features``, and those that jobs have served."""

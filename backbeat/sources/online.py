@@ -46,6 +46,10 @@ class OnlineStore:
     def read_with_push_ids(self, view: FeatureView) -> DataFrame:
         return self._table(view).read().select(*push_schema(view).names)
 
+    def version(self, view: FeatureView) -> int:
+        """A number that grows with every write to the view."""
+        return self._table(view).versions.current().number
+
     def is_empty(self, view: FeatureView) -> bool:
         """Whether nothing was ever published or pushed to the view."""
         return not self._table(view).exists()

@@ -1,6 +1,7 @@
 """Play events: their schema, and their form as JSON messages on a topic."""
 
 import string
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,9 +57,11 @@ _STRICT_JSON = {
 }
 
 
-def read_plays(spark: SparkSession, *paths: str) -> DataFrame:
-    """History files and dated archives as one table of plays."""
-    return union_all(read_declared(spark, path, PLAYS) for path in paths)
+def read_plays(
+    spark: SparkSession, *paths: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """History files and dated archives as one table of plays, whole or from ``start`` to ``end``."""
+    return union_all(read_declared(spark, path, PLAYS, start, end) for path in paths)
 
 
 def encode_plays(plays: DataFrame) -> DataFrame:

@@ -31,6 +31,10 @@ class Batch:
     stream_id: str
     number: int
 
+    @property
+    def folder(self) -> str:
+        return f"batch={self.stream_id}-{self.number}"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -264,7 +268,7 @@ class Log:
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add ``rows``, once however often ``batch`` is replayed, and return them as stored."""
         rows = conform(rows, self.schema, f"rows for {self.root.path}")
-        name = f"batch={batch.stream_id}-{batch.number}" if batch else f"batch=run-{uuid.uuid4().hex}"
+        name = batch.folder if batch else f"batch=run-{uuid.uuid4().hex}"
         if not self.root.has(name):
             draft = self.root.new_draft()
             rows.write.parquet(self.root / draft)

@@ -2,12 +2,41 @@
 
 from pyspark.sql import DataFrame
 
-from backbeat.definitions import FeatureService
+from backbeat.definitions import FeatureService, FeatureView
 from backbeat.operators.lookup import KeyFilter
 from backbeat.operators.retrieval import ViewReader
+from backbeat.sources.online import OnlineStore
 
 
 def for_keys_of(batch: DataFrame, service: FeatureService, read: ViewReader) -> ViewReader:
     """``read`` narrowed to the keys in ``batch``, so that what is shuffled grows with the batch."""
     wanted = KeyFilter(batch, [entity.key for entity in service.entities])
     return lambda view: wanted.apply(read(view), view.keys)
+
+
+class ViewCache:
+    """Reads online views for batch after batch, and keeps those that do not change on the executors.
+
+    A view is cached when it is read a second time in one version, so one that changes with every batch is
+    never cached in vain. What a lost executor held is read again from the store.
+    """
+
+    def __init__(self, store: OnlineStore):
+        self.store = store
+        self._held: dict[str, tuple[int, DataFrame]] = {}
+
+    def read(self, view: FeatureView) -> DataFrame:
+        """The view's rows as they are now."""
+        version = self.store.version(view)
+        if view.name in self._held:
+            held_version, rows = self._held[view.name]
+            if held_version == version:
+                return rows if rows.is_cached else rows.persist()
+            rows.unpersist()
+        rows = self.store.read(view)
+        self._held[view.name] = version, rows
+        return rows
+
+    def close(self) -> None:
+        for _, rows in self._held.values():
+            rows.unpersist()

@@ -2,22 +2,28 @@
 
 from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from backbeat.definitions import EVENT_TIME
 from backbeat.functions import utc
 from backbeat.functions.logic import present
-from backbeat.operators.windows import Measures, sums_of
+from backbeat.operators.calendar import whole_steps
+from backbeat.operators.windows import COUNT, Measures, sums_of
 
 ALLOWED_DISORDER = timedelta(seconds=30)
 
 # Spark's watermark starts in 1970, and would drop older events even from a first batch. So a stream's
 # clock runs exactly 2000 years ahead, which is also how progress reports show the watermark.
 _CLOCK_LEAD = date(4000, 1, 1) - date(2000, 1, 1)
+# A task sums up so many Arrow batches at a time, which bounds its memory.
+_BATCHES_PER_SUM = 50
+_IS_NEW_KEY = "_is_new_key"
 
 
 def closed_windows(
@@ -30,40 +36,47 @@ def closed_windows(
 ) -> DataFrame:
     """``windows.sliding_sums`` on a stream: each non-empty window once, when the clock passes its end.
 
-    A late event counts in those of its windows that are still open. Windows are summed within each
-    task before the shuffle, and a key's windows are spread over the state's partitions, so a hot key
-    needs no care. Events without a key or time are left out and do not move the clock.
+    A late event counts in those of its windows that are still open. Each task sums its events per key and
+    slide before they are copied into the overlapping windows, and a key's windows are spread over the
+    state's partitions, so a hot key needs no care. Events without a key or time are left out and do not
+    move the clock.
     """
+    whole_steps(size, slide)
+    slides = _sum_per_slide(events.where(present(*keys, EVENT_TIME)), keys, measures, slide)
     window = F.window(EVENT_TIME, *map(utc.interval_text, (size, slide, _CLOCK_LEAD % slide)))
     return (
-        _on_stream_clock(events.where(present(*keys, EVENT_TIME)), EVENT_TIME, delay)
+        _on_stream_clock(slides, EVENT_TIME, delay)
         .groupBy(*keys, window)
-        .agg(*sums_of(measures))
+        .agg(*[F.sum(name).alias(name) for name in (COUNT, *measures)])
         .withColumn(EVENT_TIME, utc.shift("window.end", -_CLOCK_LEAD))
         .drop("window")
     )
 
 
-def first_per_key(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The first row of each key, however much later the others come. Run it in update mode.
+def announce_new_keys(stream: DataFrame, key: str) -> DataFrame:
+    """The stream with one more row for each key, in the batch where the key first turns up.
 
-    Within a batch the first row is the least by ``order``, which must identify a row. Rows with a
-    null key all pass. ``dropDuplicates`` would keep an arbitrary row of a batch and shuffle every
-    copy; an aggregate picks the right one and collapses copies before the shuffle. It reports a key
-    whenever the key turns up, so the batch time is kept to recognise the first report.
+    The state holds the keys and nothing else. Null keys are not announced and take no state.
     """
-    others = [name for name in stream.columns if name not in (key, *order)]
-    own_group = F.when(F.isnull(key), F.struct(*order)).alias("_own_group")
+    keys = _count_copies(stream.select(key).where(present(key)), "_n_copies").select(key)
+    announcements = keys.dropDuplicates([key]).withColumn(_IS_NEW_KEY, F.lit(True))
+    return stream.unionByName(announcements, allowMissingColumns=True)
+
+
+def first_of_new_keys(batch: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """From a batch of ``announce_new_keys``, the first row of each new key, and all rows with a null key.
+
+    The first row is the least by ``order``, which must identify a row. ``dropDuplicates`` on the rows
+    themselves would keep an arbitrary one.
+    """
+    names = [name for name in batch.columns if name != _IS_NEW_KEY]
+    row = F.struct(*order, *[name for name in names if name not in (key, *order)])
     return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(key, own_group)
-        .agg(
-            F.min(F.struct(*order, *others)).alias("_first"),
-            (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"),
-        )
-        .where("_is_new")
+        batch.groupBy(key, F.when(F.isnull(key), F.struct(*order)).alias("_own_group"))
+        .agg(F.min(F.when(F.isnull(_IS_NEW_KEY), row)).alias("_first"), F.max(_IS_NEW_KEY).alias(_IS_NEW_KEY))
+        .where(F.col(_IS_NEW_KEY) | F.isnull(key))
         .select(key, "_first.*")
-        .select(*stream.columns)
+        .select(*names)
     )
 
 
@@ -109,6 +122,27 @@ def _on_stream_clock(stream: DataFrame, time: str, delay: timedelta) -> DataFram
     return ahead.withWatermark(time, utc.interval_text(delay))
 
 
+def _sum_per_slide(events: DataFrame, keys: Sequence[str], measures: Measures, slide: timedelta) -> DataFrame:
+    """Partial sums per key and slide, without shuffle or state.
+
+    Each bears the time of its latest event, so the stream's clock moves as it would on the events.
+    """
+    totals = events.groupBy(*keys).agg(F.max(EVENT_TIME).alias(EVENT_TIME), *sums_of(measures)).schema
+    amounts = {COUNT: F.lit(1), **measures}
+    aggregates = [(EVENT_TIME, "max"), *[(name, "sum") for name in amounts]]
+    results, layout = [*keys, *map("_".join, aggregates)], to_arrow_schema(totals)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, _BATCHES_PER_SUM):
+            groups = pa.Table.from_batches(some).group_by([*keys, "_slide"], use_threads=False)
+            sums = groups.aggregate(aggregates).select(results).rename_columns(layout.names)
+            yield from sums.cast(layout).to_batches()
+
+    widened = [amount.cast(totals[name].dataType).alias(name) for name, amount in amounts.items()]
+    rows = events.select(*keys, utc.period_index(EVENT_TIME, slide).alias("_slide"), EVENT_TIME, *widened)
+    return rows.mapInArrow(add_up, totals)
+
+
 def _count_copies(stream: DataFrame, into: str) -> DataFrame:
     """Merge equal rows within each Arrow batch. Unlike an aggregate, this needs no shuffle or state."""
     names = stream.columns

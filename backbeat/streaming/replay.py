@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame
 
 from backbeat.functions import utc
 from backbeat.sources.files import Folder
-from backbeat.sources.tables import no_rows
-from backbeat.sources.topic import after_offsets, latest_offsets
 
 
 class Replay:
@@ -42,21 +40,5 @@ class Replay:
             if through is None or period <= through:
                 self.root.move(f"pending/delivery={period}", f"inbox/{period}")
 
-    def delivered(self) -> DataFrame:
-        """The rows handed over so far."""
-        if not self.has_started():
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.root / "inbox/*")
-
     def stream(self) -> DataFrame:
         return self.spark.readStream.schema(self.schema).parquet(self.root / "inbox/*")
-
-
-def subscribe_at_latest(topic: Replay) -> DataFrame:
-    """The messages delivered after the first call, as Kafka gives them to a new subscriber.
-
-    The starting offsets are saved, so a restarted subscriber misses nothing.
-    """
-    if not topic.root.has("subscription"):
-        topic.root.create_record("subscription", latest_offsets(topic.delivered()))
-    return after_offsets(topic.stream(), topic.root.read_record("subscription"))

@@ -56,7 +56,6 @@ class Queries:
         name: str,
         stream: DataFrame,
         handle: BatchHandler,
-        mode: str = "append",
         reduce: Callable[[DataFrame], DataFrame] | None = None,
     ) -> StreamingQuery:
         """Give ``handle`` every batch that has rows. If it fails, so do the batch and the query.
@@ -76,7 +75,7 @@ class Queries:
             finally:
                 rows.unpersist()
 
-        return self._start(name, stream.writeStream.outputMode(mode).foreachBatch(on_batch))
+        return self._start(name, stream.writeStream.foreachBatch(on_batch))
 
     def wait(self) -> None:
         """Return when all queries have ended, or raise as soon as one fails."""
@@ -84,12 +83,6 @@ class Queries:
         while active:
             active = [query for query in active if not query.awaitTermination(_POLL_SECONDS)]
 
-    def drain(self) -> None:
-        """Let queries that would run for ever finish what has arrived, and stop them."""
-        for query in self.started:
-            query.processAllAvailable()
-        self.stop()
-
     def stop(self) -> None:
         for query in self.started:
             query.stop()

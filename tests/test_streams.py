@@ -10,17 +10,18 @@ from pyspark.errors import StreamingQueryException
 from backbeat.functions.utc import HOUR
 from backbeat.plans.catalog import jobs
 from backbeat.plans.live.features import sliding_counts_stream, track_realtime_stream_job
-from backbeat.plans.live.ingest import archive_play_stream
+from backbeat.plans.live.ingest import archive_play_stream, stream_dedupe_plays
 from backbeat.plans.live.serving import live_serving_loop, score_request_stream
 from backbeat.plans.service import TRACK_REALTIME
 from backbeat.plans.workspace import ARCHIVE, INPUTS, Workspace
 from backbeat.session import CLUSTER_DEFAULTS
+from backbeat.sources.files import Folder
 from backbeat.sources.online import OnlineStore
 from backbeat.sources.plays import read_plays
 from backbeat.sources.topic import ARRIVAL_ORDER, MESSAGES
+from backbeat.streaming.enrich import ViewCache
 from backbeat.streaming.operators import join_within
-from backbeat.streaming.replay import Replay, subscribe_at_latest
-from backbeat.streaming.runner import Queries, run_queries
+from backbeat.streaming.runner import Queries, StreamOptions, run_queries
 from tests.support import add_file, arrow_table, assert_matches_sql, assert_rows, at, frame, play_message
 
 TOPIC = {"play_messages": ARRIVAL_ORDER}
@@ -36,7 +37,7 @@ STREAMED_INPUTS = {
     "stream_user_stats": {"plays": ["event_timestamp"]},
     "stream_outcome_join": {"plays": ["event_timestamp"], "served_features": ["request_ts_epoch"]},
 }
-WRITTEN_BY_FILE_SINK = {"archive_play_stream", "stream_outcome_join"}
+WRITTEN_BY_FILE_SINK = {"stream_outcome_join"}
 
 
 @pytest.fixture
@@ -132,12 +133,37 @@ def test_a_failed_push_fails_its_batch_and_is_made_again(spark, data_dir, work_d
 def test_the_archive_has_small_plain_files_that_batch_jobs_read(spark, data_dir, work_dir):
     deliver(data_dir, "play_messages", [play_message(n, "a", "2024-01-01 23:59") for n in range(10_001)])
     archive_play_stream(spark, data_dir, work_dir)
-    files = [pq.read_metadata(path) for path in Path(work_dir, ARCHIVE).glob("dt=2024-01-01/hr=23/*.parquet")]
+    hour = Path(work_dir, ARCHIVE, "dt=2024-01-01/hr=23")
+    files = [pq.read_metadata(path) for path in hour.rglob("*.parquet")]
     assert sorted(file.num_rows for file in files) == [1, 10_000]
     assert {file.row_group(0).column(0).compression for file in files} == {"UNCOMPRESSED"}
     assert read_plays(spark, f"{work_dir}/{ARCHIVE}").count() == 10_001
 
 
+def test_a_half_archived_batch_is_completed_without_doubles(spark, data_dir, work_dir, monkeypatch):
+    def move_only_the_first_hour(self, subfolder, new_name, move=Folder.move):
+        if "hr=11" in new_name:
+            raise OSError("store is down")
+        return move(self, subfolder, new_name)
+
+    plays = [play_message(hour, "a", f"2024-01-01 {hour}:00") for hour in (10, 11)]
+    deliver(data_dir, "play_messages", [*plays, (0, 12, at("2024-01-01 12:00"), "a", "{")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="store is down"):
+        patch.setattr(Folder, "move", move_only_the_first_hour)
+        archive_play_stream(spark, data_dir, work_dir)
+    assert_rows(archive_play_stream(spark, data_dir, work_dir).select("hr"), [(10,), (11,)])
+    assert_rows(spark.read.parquet(f"{work_dir}/quarantine/archive").drop("batch"), [(0, 12, "{", "bad_json")])
+
+
+def test_deduplication_remembers_nothing_but_ids(spark, data_dir, work_dir):
+    ids = enumerate(["e", "e", None, None])
+    deliver(data_dir, "play_messages", [play_message(n, "a", "2024-01-01", event_id=name) for n, name in ids])
+    assert_rows(stream_dedupe_plays(spark, data_dir, work_dir).select("topic_offset"), [(0,), (2,), (3,)])
+    state = spark.read.load(f"{work_dir}/checkpoints/dedupe/ids", "statestore")
+    assert_rows(state.select("key.*"), [("e",)])
+    assert {kind for _, kind in state.select("value.*").dtypes} == {"void"}
+
+
 def request(name: str, time: str, user: str | None = "u_0") -> tuple:
     return name, user, "t_new", int(at(time).timestamp())
 
@@ -158,25 +184,41 @@ def test_each_batch_of_requests_sees_the_store_as_last_published(spark, awkward_
     assert_rows(rejects.select("request_id", "reason"), [("bad", "no_user")])
 
 
-def test_the_live_loop_serves_pushed_counts_but_none_from_the_future(spark, awkward_dir, data_dir, work_dir):
+def test_the_running_loop_serves_a_window_as_soon_as_it_closes(
+    spark, awkward_dir, data_dir, work_dir, monkeypatch
+):
+    def add_files_while_running(queries: Queries) -> None:
+        def arrive(name: str, rows: list[tuple]) -> None:
+            deliver(data_dir, name, rows)
+            for query in queries.started:
+                # The first call may return at the end of a trigger that began before the file was there.
+                query.processAllAvailable()
+                query.processAllAvailable()
+
+        arrive("predict_requests", [request("before", "2024-07-01 10:05")])
+        plays = [("t_new", "10:10"), ("t_new", "10:20"), ("t_new", "10:21:40")]
+        arrive("play_messages", [play_message(1, key, f"2024-07-01 {time}") for key, time in plays])
+        arrive("predict_requests", [request("after", "2024-07-01 10:22")])
+
     copy_inputs(awkward_dir, data_dir, without=["predict_requests", "play_messages"])
-    plays = [("t_new", "10:10"), ("t_new", "10:20"), ("t_other", "10:40"), ("t_other", "13:00")]
-    deliver(data_dir, "play_messages", [play_message(1, key, f"2024-07-01 {time}") for key, time in plays])
-    expected = [("10:05", None), ("12:30", 2), ("15:00", 1)]
-    deliver(data_dir, "predict_requests", [request(time, f"2024-07-01 {time}") for time, _ in expected])
-    served = live_serving_loop(spark, data_dir, work_dir)
-    assert_rows(served.where("p_skip BETWEEN 0 AND 1").select("request_id", "track_plays_last_1h"), expected)
-
-
-def test_a_new_subscriber_gets_only_later_messages_even_after_a_restart(spark, work_dir):
-    messages = frame(spark, [play_message(n, "a", f"2024-01-01 1{n}:00") for n in range(3)], MESSAGES)
-    topic = Replay(messages, f"{work_dir}/topic", "appended_at", HOUR)
-    topic.deliver(through=topic.pending()[0])
-    subscribe_at_latest(topic)
-    topic.deliver()
-    with run_queries(f"{work_dir}/checkpoints") as queries:
-        queries.append_files("copy", subscribe_at_latest(topic), f"{work_dir}/copy")
-    assert_rows(spark.read.parquet(f"{work_dir}/copy").select("topic_offset"), [(1,), (2,)])
+    for name in ("predict_requests", "play_messages"):
+        (data_dir / f"{name}.parquet").mkdir()
+    monkeypatch.setattr(Queries, "wait", add_files_while_running)
+    served = live_serving_loop(spark, data_dir, work_dir, stream=StreamOptions(interval="100 milliseconds"))
+    counts = served.where("p_skip BETWEEN 0 AND 1").select("request_id", "track_plays_last_1h")
+    assert_rows(counts, [("before", None), ("after", 2)])
+
+
+def test_a_view_is_cached_only_while_it_does_not_change(spark, work_dir):
+    store = OnlineStore(spark, work_dir)
+    views, rows = ViewCache(store), [("a", at("2024-07-01"), 1, 0), ("b", at("2024-07-01"), 2, 0)]
+    store.upsert(TRACK_REALTIME, frame(spark, rows[:1], TRACK_REALTIME.schema))
+    assert not views.read(TRACK_REALTIME).is_cached
+    unchanged = views.read(TRACK_REALTIME)
+    assert unchanged.is_cached
+    store.upsert(TRACK_REALTIME, frame(spark, rows[1:], TRACK_REALTIME.schema))
+    assert_rows(views.read(TRACK_REALTIME), rows)
+    assert not unchanged.is_cached
 
 
 def test_a_stream_join_forgets_rows_that_can_find_no_partner(spark, data_dir, work_dir):
