@@ -74,7 +74,7 @@ def _options(job: Job) -> list[inspect.Parameter]:
 def _is_group(option: inspect.Parameter) -> bool:
     """Whether an option is a bundle of plain settings, each of which gets its own flag."""
     return dataclasses.is_dataclass(option.default) and all(
-        _without_none(field.type) in _CONVERTERS for field in dataclasses.fields(option.default)
+        _without_none(field.type) in (bool, *_CONVERTERS) for field in dataclasses.fields(option.default)
     )
 
 

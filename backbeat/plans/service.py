@@ -1,5 +1,6 @@
 """The entities, views and service of the skip model."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column
@@ -65,3 +66,9 @@ REQUEST_FEATURES = OnDemandView(
 SKIP_V1 = FeatureService("skip_v1", (USER_STATS, TRACK_STATS, TRACK_REALTIME, REQUEST_FEATURES))
 
 SERVICES = {SKIP_V1.name: SKIP_V1}
+
+
+def service_named(name: str, services: Mapping[str, FeatureService] = SERVICES) -> FeatureService:
+    if name not in services:
+        raise LookupError(f"unknown service {name}; known are {sorted(services)}")
+    return services[name]

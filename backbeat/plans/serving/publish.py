@@ -10,8 +10,7 @@ from backbeat.definitions import EVENT_TIME, FeatureView
 from backbeat.functions import utc
 from backbeat.operators.frames import union_all
 from backbeat.operators.retrieval import online_features
-from backbeat.plans.service import SKIP_V1
-from backbeat.plans.workspace import Workspace
+from backbeat.plans.workspace import SKIP_FEATURES, FeatureChoice, Workspace
 from backbeat.session import map_together
 from backbeat.sources.served import request_time
 
@@ -23,13 +22,14 @@ def materialize_online_store(
     *,
     start: datetime = datetime(2024, 6, 1, tzinfo=UTC),
     end: datetime = datetime(2024, 6, 15, tzinfo=UTC),
+    features: FeatureChoice = SKIP_FEATURES,
 ) -> DataFrame:
     """Publish each key's newest offline row from ``start`` to ``end``, and return the online store.
 
     Keys that the range lacks stay as they are, and so do those that already have a newer row.
     """
-    ws = Workspace(spark, data_dir, work_dir)
-    publish_views(ws, SKIP_V1.stored_views, start, end)
+    ws = Workspace(spark, data_dir, work_dir, features)
+    publish_views(ws, ws.service.stored_views, start, end)
     return online_contents(ws)
 
 
@@ -40,22 +40,23 @@ def materialize_incremental(
     *,
     ends: Sequence[datetime] = tuple(datetime(2024, 6, day, tzinfo=UTC) for day in (15, 16, 17)),
     first_start: datetime = datetime(2024, 6, 1, tzinfo=UTC),
+    features: FeatureChoice = SKIP_FEATURES,
 ) -> DataFrame:
     """Publish up to each of ``ends`` in turn, every run starting where the last one ended.
 
     A daily schedule passes one end. Returns the online store with ``run_end``, the end of the first
     run whose range holds the row.
     """
-    ws = Workspace(spark, data_dir, work_dir)
+    ws = Workspace(spark, data_dir, work_dir, features)
 
     def catch_up(view: FeatureView) -> Column:
         for end in ends:
-            ws.online.materialize_up_to(view, ws.offline, end, first_start)
+            ws.online.materialize_up_to(view, ws.feature_history, end, first_start)
         recorded = F.array(*map(utc.instant, ws.online.published_ends(view)))
         run_end = F.array_min(F.filter(recorded, lambda end: end >= F.col(EVENT_TIME)))
         return F.when(F.col("view_name") == view.name, run_end)
 
-    run_ends = map_together(spark, catch_up, SKIP_V1.stored_views)
+    run_ends = map_together(spark, catch_up, ws.service.stored_views)
     return online_contents(ws).withColumn("run_end", F.coalesce(*run_ends))
 
 
@@ -69,7 +70,7 @@ def online_lookup_with_ttl(
     ws = Workspace(spark, data_dir, work_dir)
     fill_empty_views(ws)
     requests = ws.read("predict_requests")
-    return online_features(requests, SKIP_V1, ws.online.read, fresh_at=request_time())
+    return online_features(requests, ws.service, ws.online.read, fresh_at=request_time())
 
 
 def evict_expired_online_rows(
@@ -86,7 +87,7 @@ def evict_expired_online_rows(
     """
     ws = Workspace(spark, data_dir, work_dir)
     fill_empty_views(ws)
-    map_together(spark, lambda view: ws.online.evict_expired(view, now), SKIP_V1.stored_views)
+    map_together(spark, lambda view: ws.online.evict_expired(view, now), ws.service.stored_views)
     return online_contents(ws)
 
 
@@ -97,12 +98,12 @@ def publish_views(
     end: datetime | None = None,
 ) -> None:
     """Publish a range of the views side by side, by default their whole history."""
-    map_together(ws.spark, lambda view: ws.online.materialize(view, ws.offline, start, end), views)
+    map_together(ws.spark, lambda view: ws.online.materialize(view, ws.feature_history, start, end), views)
 
 
-def fill_empty_views(ws: Workspace, views: Sequence[FeatureView] = SKIP_V1.stored_views) -> None:
-    """Publish the views that the online store has never held. The others are used as they are."""
-    publish_views(ws, [view for view in views if ws.online.is_empty(view)])
+def fill_empty_views(ws: Workspace, views: Sequence[FeatureView] = ()) -> None:
+    """Publish those of the views, by default the service's, that the online store has never held."""
+    publish_views(ws, [view for view in views or ws.service.stored_views if ws.online.is_empty(view)])
 
 
 def online_contents(ws: Workspace) -> DataFrame:
@@ -114,5 +115,5 @@ def online_contents(ws: Workspace) -> DataFrame:
             EVENT_TIME,
             *view.feature_names,
         )
-        for view in SKIP_V1.stored_views
+        for view in ws.service.stored_views
     )

@@ -14,7 +14,7 @@ from backbeat.operators.lookup import lookup_join
 from backbeat.operators.retrieval import ViewReader, online_features
 from backbeat.plans.service import SKIP_V1, TRACK_REALTIME, TRACK_STATS, USER_STATS
 from backbeat.plans.serving.publish import fill_empty_views
-from backbeat.plans.workspace import Workspace, accepted, rejected
+from backbeat.plans.workspace import SKIP_FEATURES, FeatureChoice, Workspace, accepted, rejected
 from backbeat.session import run_together
 from backbeat.sources.plays import REASON
 from backbeat.sources.served import REQUEST_EPOCH, REQUESTS, SCORE, pack_served, unpack_served
@@ -61,14 +61,19 @@ DEPLOYED = ModelChoice()
 
 
 def score_requests_job(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, model: ModelChoice = DEPLOYED
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    model: ModelChoice = DEPLOYED,
+    features: FeatureChoice = SKIP_FEATURES,
 ) -> DataFrame:
     """Answer a table of requests from the online store, by default with the deployed model file.
 
     Writes the responses, the served log and the rejected requests. Returns what was served, with
     the features as they were looked up.
     """
-    ws = Workspace(spark, data_dir, work_dir)
+    ws = Workspace(spark, data_dir, work_dir, features)
     _, scorer = run_together(spark, lambda: fill_empty_views(ws), lambda: model.load(ws))
     served = serve(ws, ws.read("predict_requests"), ws.online.read, scorer)
     ws.save("served/responses", served.select("request_id", SCORE))
@@ -141,11 +146,11 @@ def serve(
 
     A request without a time is stamped with the present. One without a user or track is set aside.
     """
-    rules = {f"no_{entity.name}": F.isnotnull(entity.key) for entity in SKIP_V1.entities}
+    rules = {f"no_{entity.name}": F.isnotnull(entity.key) for entity in ws.service.entities}
     checked = requests.withColumn(REASON, first_broken(rules))
     epoch = F.coalesce(REQUEST_EPOCH, F.unix_seconds(F.current_timestamp()))
-    features = online_features(accepted(checked).withColumn(REQUEST_EPOCH, epoch), SKIP_V1, read)
-    records = pack_served(model.score(features, SCORE), SKIP_V1)
+    features = online_features(accepted(checked).withColumn(REQUEST_EPOCH, epoch), ws.service, read)
+    records = pack_served(model.score(features, SCORE), ws.service)
     served, _ = run_together(
         ws.spark,
         lambda: ws.served_log().append(records, batch),

@@ -1,6 +1,7 @@
 """Where a job reads its inputs and keeps what it makes."""
 
 from contextlib import AbstractContextManager
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,12 @@ from backbeat.definitions import EVENT_TIME
 from backbeat.ml.boosting import saved_trees
 from backbeat.ml.onnx import OnnxModel
 from backbeat.ml.trees import TREES, TreeEnsemble
-from backbeat.plans.service import SKIP_V1, TRACK_REALTIME
+from backbeat.plans.service import SKIP_V1, TRACK_REALTIME, service_named
 from backbeat.session import scratch_dir
 from backbeat.sources.archive import Archive
 from backbeat.sources.files import Folder
 from backbeat.sources.inputs import read_declared, stream_declared
+from backbeat.sources.jdbc import SqlOfflineStore
 from backbeat.sources.offline import OfflineStore
 from backbeat.sources.online import OnlineStore, push_schema
 from backbeat.sources.plays import PLAYS, REASON, decode_plays, read_plays
@@ -45,6 +47,22 @@ _WITH_EVENT_TIME = {
 }
 
 
+@dataclass(frozen=True)
+class FeatureChoice:
+    """The entry of ``SERVICES`` whose features a job uses, and where their history is.
+
+    ``offline_url`` is the JDBC address of a database to read it from in place of the Parquet store.
+    ``zoned_timestamps`` must be as it was when the tables were loaded.
+    """
+
+    service: str = SKIP_V1.name
+    offline_url: str | None = None
+    zoned_timestamps: bool = False
+
+
+SKIP_FEATURES = FeatureChoice()
+
+
 class Workspace:
     """The two folders of a job.
 
@@ -54,11 +72,21 @@ class Workspace:
     folder under ``spark.checkpoint.dir``.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        work_dir: str | None = None,
+        features: FeatureChoice = SKIP_FEATURES,
+    ):
         self.spark = spark
+        self.service = service_named(features.service)
         self.data_dir = str(data_dir).rstrip("/")
         self.work_dir = str(work_dir or scratch_dir(spark, "work")).rstrip("/")
         self.offline = OfflineStore(spark, self.path("offline"), exports=self.data_dir)
+        self.feature_history: OfflineStore | SqlOfflineStore = self.offline
+        if url := features.offline_url:
+            self.feature_history = SqlOfflineStore(spark, url, zoned_timestamps=features.zoned_timestamps)
         self.online = OnlineStore(spark, self.path("online"))
         self.archive = Archive(spark, self.path(ARCHIVE))
 
@@ -112,11 +140,11 @@ class Workspace:
 
     def model_file(self, name: str = SKIP_V1.name) -> OnnxModel:
         """The ONNX classifier with this name in the input ``model_files``."""
-        return OnnxModel.from_table(self.read("model_files"), name, SKIP_V1.feature_names)
+        return OnnxModel.from_table(self.read("model_files"), name, self.service.feature_names)
 
     def trees(self, model_dir: str | None = None) -> TreeEnsemble:
         """The trees that a training job saved in ``model_dir``, or else those of the deployed model."""
-        names = SKIP_V1.feature_names
+        names = self.service.feature_names
         table = saved_trees(self.spark, model_dir, names) if model_dir else self.read("model_trees")
         return TreeEnsemble(table, len(names))
 
@@ -134,8 +162,9 @@ class Workspace:
         return Log(self.spark, self.path(name), schema)
 
     def served_log(self) -> Log:
-        """Every prediction that a job has served, shaped like the input ``served_features``."""
-        return self.log("served/log", INPUTS["served_features"])
+        """Every prediction served for the workspace's service, shaped like the input ``served_features``."""
+        name = "served/log" if self.service is SKIP_V1 else f"served/{self.service.name}_log"
+        return self.log(name, served_schema(self.service))
 
     def queries(self, job: str, options: StreamOptions) -> AbstractContextManager[Queries]:
         """A block in which to start the streaming queries of ``job``, and which waits for them."""

@@ -13,6 +13,7 @@ from backbeat.functions import utc
 from backbeat.functions.logic import present
 from backbeat.operators.frames import greatest_per_key
 from backbeat.schema import conform
+from backbeat.sources.jdbc import SqlOfflineStore
 from backbeat.sources.offline import OfflineStore
 from backbeat.sources.tables import Batch, KeyedTable
 
@@ -73,7 +74,7 @@ class OnlineStore:
     def materialize(
         self,
         view: FeatureView,
-        offline: OfflineStore,
+        offline: OfflineStore | SqlOfflineStore,
         start: datetime | None = None,
         end: datetime | None = None,
     ) -> None:
@@ -83,7 +84,7 @@ class OnlineStore:
     def materialize_up_to(
         self,
         view: FeatureView,
-        offline: OfflineStore,
+        offline: OfflineStore | SqlOfflineStore,
         end: datetime,
         first_start: datetime | None = None,
     ) -> None:

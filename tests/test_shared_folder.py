@@ -2,12 +2,19 @@
 
 import pytest
 
+from backbeat import FeatureService
+from backbeat.ml.boosting import Boosting
+from backbeat.plans.flows import daily_refresh_job
 from backbeat.plans.live.features import stream_user_stats
 from backbeat.plans.live.ingest import archive_play_stream
+from backbeat.plans.monitoring.skew import feature_skew_report
 from backbeat.plans.offline.backfills import backfill_late_plays, backfill_sliding_counts
-from backbeat.plans.offline.builds import track_hourly_job
-from backbeat.plans.service import TRACK_REALTIME, USER_STATS
-from backbeat.plans.workspace import Workspace
+from backbeat.plans.offline.builds import offline_store_sql_load, track_hourly_job
+from backbeat.plans.service import REQUEST_FEATURES, SERVICES, TRACK_REALTIME, USER_STATS
+from backbeat.plans.serving.scoring import ModelChoice, score_requests_job
+from backbeat.plans.training.models import train_skip_model
+from backbeat.plans.workspace import FeatureChoice, Workspace
+from backbeat.sources.jdbc import embedded_database
 from tests.support import assert_rows, tuples
 
 
@@ -17,8 +24,8 @@ def ws(spark, configure, awkward_dir, work_dir) -> Workspace:
     return Workspace(spark, awkward_dir, work_dir)
 
 
-def run(job, ws: Workspace):
-    return job(ws.spark, ws.data_dir, ws.work_dir)
+def run(job, ws: Workspace, **options):
+    return job(ws.spark, ws.data_dir, ws.work_dir, **options)
 
 
 def test_streamed_snapshots_replace_their_own_rows_and_keep_the_rest(ws):
@@ -48,3 +55,25 @@ def test_logged_predictions_join_the_given_ones(ws):
     given = tuples(ws.served())
     logged = ws.served_log().append(ws.read("served_features").limit(5))
     assert_rows(ws.served(), given + tuples(logged))
+
+
+def test_requests_served_from_archived_plays_reach_the_skew_report(ws):
+    run(daily_refresh_job, ws)
+    n_given, n_served = ws.read("served_features").count(), run(score_requests_job, ws).count()
+    assert n_served > 0
+    assert_rows(run(feature_skew_report, ws).select("n_rows").distinct(), [(n_given + n_served,)])
+
+
+def test_another_service_is_trained_and_served_from_a_sql_store(ws, monkeypatch):
+    service = FeatureService("user_only", (USER_STATS, REQUEST_FEATURES))
+    monkeypatch.setitem(SERVICES, service.name, service)
+    features = FeatureChoice(service.name, offline_url=embedded_database(ws.spark))
+    loaded = tuples(run(offline_store_sql_load, ws, view=USER_STATS.name, url=features.offline_url))
+    run(train_skip_model, ws, features=features, boosting=Boosting(n_trees=1, max_depth=1))
+    model = ModelChoice(model_dir=ws.path(f"models/{service.name}"))
+    served = run(score_requests_job, ws, features=features, model=model)
+
+    assert served.columns[4:] == [*service.feature_names, "p_skip"] and not served.isEmpty()
+    newest = {row[0]: row for row in loaded if row[0] is not None}
+    assert_rows(ws.online.read(USER_STATS), newest.values())
+    assert ws.served_log().read().isEmpty()
