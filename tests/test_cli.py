@@ -14,6 +14,8 @@ def test_options_of_jobs_become_typed_flags():
     assert flags.ends == [at("2024-06-01"), at("2024-06-02")]
     flags = parse("score_request_stream --data in --files-per-batch 3 --model-dir m".split())
     assert (flags.files_per_batch, flags.model_dir, flags.interval) == (3, "m", None)
+    flags = parse("train_skip_model --data in --service other --offline-url jdbc:x --zoned-timestamps".split())
+    assert (flags.service, flags.offline_url, flags.zoned_timestamps) == ("other", "jdbc:x", True)
 
 
 def test_demo_plays_do_not_depend_on_the_partitioning(spark, configure):
