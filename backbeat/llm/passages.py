@@ -1,8 +1,9 @@
 """Substring deduplication: passages that repeat an earlier document, verbatim or with edits.
 
-Seeds are the minimisers among a text's k-mers of words. Each is joined to its first holder only, so a
-passage in a million documents makes a million matches and not their square. Matches are chained, and the
-chains are aligned on short excerpts of the two documents.
+A first pass takes the minimisers among a text's k-mers of words as seeds. Each is joined to its first holder
+only, so a passage in a million documents makes a million matches and not their square. Matches are chained,
+and the chains are aligned on short excerpts of the two documents. All text that this leaves uncovered is
+then searched exhaustively by ``edited_passages``.
 """
 
 from collections import defaultdict
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from backbeat.llm.arrays import Ragged, covered, small_batches, text_slices
 from backbeat.llm.chaining import Match, align, chains, merge_seeds
+from backbeat.llm.edited_passages import PASSAGES, with_edited_passages
 from backbeat.llm.frames import (
     annotate,
     annotate_salted,
@@ -27,10 +29,10 @@ from backbeat.llm.frames import (
     settle,
     with_group_totals,
 )
+from backbeat.llm.seed_alignment import Tolerance
 from backbeat.llm.words import hash_spans, hash_words, shingles, word_starts
 from backbeat.operators.frames import named
 
-PASSAGES = "doc_id long, start int, end int, source_id long, source_start int, source_end int, edits int"
 # A seed may occur several times in a document; is_first marks one of them.
 _SEEDS = "seed long, doc_id long, at int, is_first boolean"
 # Alignment compares words by so many bytes of their hashes.
@@ -41,6 +43,7 @@ _WORD_BYTES = 4
 class Passages:
     """A passage has ``min_words`` words or more, with at most ``max_edit_rate`` edits for each.
 
+    It starts and ends with the same words as its source. The other settings tune the first pass only.
     A seed has ``seed_words`` words, and one is taken from every ``spacing`` positions in a row. A word
     between two chained matches costs ``gap_cost``. An alignment gives up after ``max_edit_run`` edits
     that equal words do not make up for, and reaches up to ``margin`` words beyond its chain.
@@ -68,9 +71,10 @@ def find_passages(docs: DataFrame, settings: Passages = Passages()) -> DataFrame
     """One row for each passage that a document shares with one of a smaller id, its source.
 
     The columns are those of ``PASSAGES`` and ``text_hash``. Spans are half-open and count words from 0.
-    Passages from different sources may overlap. A fuzzy passage is found if two of its seeds,
-    ``min_seed_span`` words apart, are free of edits. Verbatim ones always are: a run of ``min_words``
-    words is covered by passages in all but at most one of the documents that hold it.
+    Passages may overlap. The words between them hold no further passage, wherever its edits fall and
+    whichever documents have pieces of it. An edited one ends where its alignment scores best, so a fringe
+    that is mostly edits may stay outside. A verbatim run of ``min_words`` words is covered by passages in
+    all but at most one of the documents that hold it.
 
     Repeats within one document do not count. Rows with a null id, a null text or too few words take no
     part. Of rows that share an id, ``one_row_per_id`` picks one.
@@ -82,8 +86,10 @@ def find_passages(docs: DataFrame, settings: Passages = Passages()) -> DataFrame
     words = settle(_word_hashes(texts.join(involved, "doc_id", "semi")))
     aligned = settle(_align(chained, words.drop("text_hash"), settings))
     windows = settle(_windows(_open_stretches(chained, aligned, settings), words.drop("text_hash"), settings))
-    passages = aligned.union(_verbatim(_borrowed_seeds(windows), settings))
-    return settle(passages.join(words.drop("words"), "doc_id").distinct())
+    known = settle(aligned.union(_verbatim(_borrowed_seeds(windows), settings)))
+    tolerance = Tolerance(settings.min_words, settings.max_edit_rate)
+    passages = with_edited_passages(texts.drop("text_hash"), known, tolerance)
+    return settle(passages.join(texts.drop("text"), "doc_id").distinct())
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

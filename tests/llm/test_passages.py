@@ -1,6 +1,7 @@
 """Chaining, alignment, and the removal of repeated passages."""
 
 from collections import defaultdict
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -95,6 +96,39 @@ def test_no_verbatim_window_stays_in_two_documents(spark, prose):
     assert (len(covered[155]), len(covered[156])) == (0, len(mosaic))
 
 
+def checked_cover(spark, texts: list[list[str]]) -> dict[int, set[int]]:
+    """The positions that passages cover in each text, after checking every passage by brute force."""
+    cover = defaultdict(set)
+    for found in find_passages(documents(spark, enumerate(map(" ".join, texts)))).collect():
+        own = texts[found.doc_id][found.start : found.end]
+        source = texts[found.source_id][found.source_start : found.source_end]
+        assert found.source_id < found.doc_id and len(own) == found.end - found.start >= 50
+        assert edit_distance(own, source) <= found.edits <= 0.2 * len(own)
+        cover[found.doc_id].update(range(found.start, found.end))
+    return cover
+
+
+def test_every_copy_within_the_edit_rate_is_found(spark, prose):
+    """All originals hold one common line, and the last copy has no other four words in a row intact."""
+    line, texts, copies = prose.words(13), [], []
+    for n_words, percent, _ in product((50, 60, 80, 100), (5, 10, 15, 20), range(15)):
+        original = prose.words(20) + line + prose.words(n_words - 33)
+        copy = list(original)
+        for at in sorted(prose.sample(range(1, n_words - 1), n_words * percent // 100), reverse=True):
+            copy[at : at + 1] = prose.choice([["new"], ["new"], [], ["new", copy[at]]])
+        texts += [prose.words(prose.randint(0, 30)) + words + prose.words(5) for words in (original, copy)]
+        if len(copy) >= 50 and edit_distance(copy, original) <= 0.2 * len(copy):
+            copies.append(len(texts) - 1)
+    for original, edited in (prose.words(50), range(3, 49, 5)), (line + prose.words(37), range(13, 49, 4)):
+        texts += [original, ["new" if at in edited else word for at, word in enumerate(original)]]
+        copies.append(len(texts) - 1)
+    texts[-1][48] = "new"
+
+    cover = checked_cover(spark, texts)
+    missed = [doc_id for doc_id in copies if not cover[doc_id]]
+    assert len(copies) > 200 and not missed, f"{len(missed)} of {len(copies)} copies were missed"
+
+
 def test_an_empty_table_has_no_passages(spark):
     docs = documents(spark, [])
     assert remove_passages(docs, find_passages(docs)).isEmpty()
