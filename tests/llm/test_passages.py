@@ -129,6 +129,13 @@ def test_every_copy_within_the_edit_rate_is_found(spark, prose):
     assert len(copies) > 200 and not missed, f"{len(missed)} of {len(copies)} copies were missed"
 
 
+def test_an_edited_copy_is_found_although_earlier_texts_hold_its_pieces(spark, prose):
+    mosaic = prose.words(70)
+    texts = [mosaic[at : at + 30] + prose.words(9) for at in (0, 10, 20, 30, 40) * 200]
+    texts += [mosaic, [*mosaic[:35], "new", *mosaic[36:]]]
+    assert checked_cover(spark, texts) == {len(texts) - 1: set(range(70))}
+
+
 def test_an_empty_table_has_no_passages(spark):
     docs = documents(spark, [])
     assert remove_passages(docs, find_passages(docs)).isEmpty()
