@@ -1,12 +1,13 @@
 """Language-model scores from a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
 A text's tokens are its words and then one end token. The root predicts them from their counts in the
-whole vocabulary, which stays a distributed table. A longer context becomes a state if it is frequent and
-predicts differently from its own suffix. A token is scored in the longest state that ends before it.
+whole vocabulary. A longer context becomes a state if it is frequent and predicts differently from its own
+suffix. A token is scored in the longest state that ends before it. Every level is a distributed table, so
+the tree grows with the corpus.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,32 +16,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backbeat.llm.arrays import Ragged, small_batches
+from backbeat.llm.arrays import Ragged, mix, small_batches
 from backbeat.llm.frames import annotate, document_key, settle
 from backbeat.llm.words import hash_words
 from backbeat.operators.frames import named
 
 END = 0
-_KEYS_PER_TALLY = 1 << 21
-
-type Levels = list[np.ndarray]
+_KEYS_PER_TALLY = 1 << 20
+_SIEVE_LONGS = 1 << 21
 
 
 @dataclass(frozen=True)
 class Growth:
     """How the tree grows.
 
-    Contexts have up to ``max_depth`` words. A run of tokens is frequent if it is ``min_share`` of the
-    training tokens and occurs ``min_count`` times, so each level of the tree holds at most
-    ``1 / min_share`` runs at any corpus size. A context is kept if its count times its Kullback-Leibler
-    divergence from its suffix is ``min_divergence`` for each word that it lists.
+    Contexts have up to ``max_depth`` words. A run of tokens is frequent if it occurs ``min_count`` times,
+    whatever the size of the corpus. A context is kept if its count times its Kullback-Leibler divergence
+    from its suffix is ``min_divergence`` for each word that it lists.
 
     The root adds ``pseudo_count`` to every word and to one unknown word. Other states take ``discount``
     from each listed word and give all that is left to the other words, in their suffix's proportions.
     """
 
     max_depth: int = 3
-    min_share: float = 5e-7
     min_count: int = 5
     min_divergence: float = 2.0
     pseudo_count: float = 0.1
@@ -49,101 +47,117 @@ class Growth:
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted model.
+    """A fitted model, in which a text's log10 probability is a sum over its runs of tokens.
 
-    ``keys[n]`` are the frequent runs of ``n + 1`` tokens: word hashes, or for a longer run the positions
-    in the level above of its context and of its suffix, packed into one long. In a state of depth
-    ``n + 1``, a token's log10 probability exceeds that in the state's suffix by ``steps[n]`` of its run
-    if that is frequent, and else by ``backoffs[n]`` of the context. Both are 0 for dropped contexts.
+    ``runs`` has the hash (``key``) and count (``n``) of every word, state and run that a state lists. Only
+    words have a ``bonus``, their lead over an unknown word at the root. ``gain`` is what a run adds to the
+    root's score: as a state its backoff, and as a listed run its step from the suffix in place of the
+    backoff of its context.
     """
 
-    vocabulary: DataFrame
+    runs: DataFrame
     n_tokens: int
     n_words: int
-    pseudo_count: float
-    word_counts: np.ndarray
-    keys: Levels
-    steps: Levels
-    backoffs: Levels
+    growth: Growth
 
 
 def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     """Learn from the whole text of every row, with exact counts and one pass per level.
 
-    A run is counted only if its context and its suffix are frequent, which loses no frequent run. A null
-    text is an empty one, and repeated rows count each time.
+    A run is counted only if its context and its suffix may be frequent, which loses no frequent run. A
+    null text is an empty one, and repeated rows count each time.
     """
-    texts = docs.select("text")
-    vocabulary = settle(_count(texts, lambda batches: (tokens.values for tokens in batches)))
+    texts, frequent = docs.select("text"), F.col("n") >= growth.min_count
+    vocabulary = settle(_count(texts))
     n_tokens, n_words = (total or 0 for total in vocabulary.agg(F.sum("n"), F.count("*")).first())
-    threshold = max(growth.min_count, math.ceil(growth.min_share * n_tokens))
-
-    keys, counts = [], []
-    while len(keys) <= growth.max_depth and all(map(len, keys)):
-        level = _count_longer_runs(texts, keys) if keys else vocabulary
-        frequent = settle(level.where(F.col("n") >= threshold)).toArrow().sort_by("key")
-        keys.append(frequent["key"].to_numpy())
-        counts.append(frequent["n"].to_numpy())
-
-    root = (counts[0] + growth.pseudo_count) / (n_tokens + growth.pseudo_count * (n_words + 1))
-    steps, backoffs = _estimate(keys, counts, root, growth)
-    return SuffixTree(vocabulary, n_tokens, n_words, growth.pseudo_count, counts[0], keys, steps, backoffs)
 
-
-def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
+    root = (F.col("n") + growth.pseudo_count) / (n_tokens + growth.pseudo_count * (n_words + 1))
+    words = {"suffix": F.lit(None).cast("long"), "share": root, "probability": root}
+    levels = [vocabulary.where(frequent).withColumns(words)]
+    for depth in range(1, growth.max_depth + 1):
+        counts = settle(_count(texts, depth, _sieve(levels[-1])).where(frequent))
+        levels.append(settle(_level(counts, levels[-1], growth)))
+
+    bonus = F.log10(F.col("n") / growth.pseudo_count + 1)
+    runs = vocabulary.withColumns({"bonus": bonus, "gain": F.lit(0.0)})
+    step, states = F.log10(F.col("probability") / F.col("suffix_probability")), None
+    for level in levels[:0:-1]:
+        states = settle(_states(level, states, growth))
+        listed = level.join(states.selectExpr("key AS context", "gain AS backoff"), "context")
+        listed = listed.select("key", "n", (step - F.col("backoff")).alias("gain"))
+        for gains in states.drop("suffix"), listed:
+            runs = runs.unionByName(gains, allowMissingColumns=True)
+    runs = runs.groupBy("key").agg(*named({"n": F.max("n"), "bonus": F.max("bonus"), "gain": F.sum("gain")}))
+    return SuffixTree(settle(runs), n_tokens, n_words, growth)
+
+
+def score_texts(docs: DataFrame, tree: SuffixTree, max_broadcast: int = 1 << 21) -> DataFrame:
     """For every row: ``doc_id``, ``text_hash``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the log10 probability of the whole text, and ``base_score`` that under the root alone.
     Known tokens were seen in training. A null or empty text is just the end token. Rows with null or
     repeated ids are each scored by their own text. A tree that learnt nothing gives every text 0.
 
-    The tree is broadcast, and the words that are too rare to be in it are looked up by a join.
+    Up to ``max_broadcast`` of the commonest runs are broadcast and all others are looked up by a join, so
+    that number changes the cost and not the scores.
     """
-    walked = settle(_walk(docs, tree))
+    in_head = F.col("n") > _greatest_count_left_out(tree.runs, max_broadcast)
+    head, tail = tree.runs.where(in_head).drop("n"), tree.runs.where(~in_head).drop("n")
+    walked = settle(_walk(docs, head, tail, tree.growth.max_depth))
     # Rows that are equal in id and text share their sums, which are then divided among them.
     row = F.xxhash64(*document_key())
-    rare_words = walked.select(row.alias("row"), F.explode("rare").alias("key")).join(tree.vocabulary, "key")
-    found = rare_words.select("row", F.log10(F.col("n") / tree.pseudo_count + 1).alias("bonus"))
+    found = walked.select(row.alias("row"), F.explode("rare").alias("key")).join(tail, "key")
     found = found.unionByName(walked.select(row.alias("row")), allowMissingColumns=True)
-    n_rows = F.count_if(F.col("bonus").isNull())
+    n_rows = F.count_if(F.col("key").isNull())
     rare_sums = found.groupBy("row").agg(
         (F.count("bonus") / n_rows).cast("long").alias("n_rare_known"),
-        F.coalesce(F.sum("bonus") / n_rows, F.lit(0.0)).alias("rare_bonus"),
+        *[F.coalesce(F.sum(name) / n_rows, F.lit(0.0)).alias(f"rare_{name}") for name in ("bonus", "gain")],
     )
-    unknown = -math.log10(tree.n_tokens / tree.pseudo_count + tree.n_words + 1)
+    unknown = -math.log10(tree.n_tokens / tree.growth.pseudo_count + tree.n_words + 1)
     base_score = F.col("n_tokens") * unknown + F.col("bonus") + F.col("rare_bonus")
     return annotate(walked, rare_sums, {"row": row}).select(
         *document_key(),
         "n_tokens",
         (F.col("n_frequent") + F.col("n_rare_known")).alias("n_known"),
         base_score.alias("base_score"),
-        (base_score + F.col("gain")).alias("score"),
+        (base_score + F.col("gain") + F.col("rare_gain")).alias("score"),
     )
 
 
-def _walk(docs: DataFrame, tree: SuffixTree) -> DataFrame:
-    """Each text's ``bonus`` of frequent words over unknown ones, its ``gain`` from contexts, and the rest."""
-    bonuses = np.log10(tree.word_counts / tree.pseudo_count + 1)
-    shared = docs.sparkSession.sparkContext.broadcast((tree.keys, bonuses, tree.steps, tree.backoffs))
+def _greatest_count_left_out(runs: DataFrame, room: int) -> int:
+    """The least count that at most ``room`` runs exceed. Counts take few different values."""
+    for n, n_runs in sorted(runs.groupBy("n").count().collect(), reverse=True):
+        room -= n_runs
+        if room < 0:
+            return n
+    return 0
+
+
+def _walk(docs: DataFrame, head: DataFrame, tail: DataFrame, max_depth: int) -> DataFrame:
+    """Each text's ``bonus`` and ``gain`` from ``head``, and its ``rare`` runs that may be in ``tail``."""
+    columns = [column.to_numpy() for column in head.select("key", "bonus", "gain").fillna(0.0).toArrow()]
+    shared = docs.sparkSession.sparkContext.broadcast((*columns, _sieve(tail)))
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, word_bonuses, steps, backoffs = shared.value
-        indexes = [pd.Index(level) for level in keys]
+        keys, bonuses, gains, sieve = shared.value
+        index = pd.Index(keys)
         for batch in small_batches(batches):
             tokens = _tokens(batch["text"])
-            runs = _find_runs(tokens, indexes)
-            gains = np.zeros(len(tokens.values))
-            for shorter, longer, step, backoff in zip(runs, runs[1:], steps, backoffs):
-                gains += np.where(longer >= 0, _at(step, longer), _at(backoff, _before(shorter, tokens)))
+            table = np.stack(_hash_runs(tokens, max_depth), axis=1)
+            inside = _positions(tokens)[:, None] >= np.arange(max_depth + 1)
+            runs = Ragged(table.ravel(), tokens.bounds * (max_depth + 1)).where(inside.ravel())
+            at = index.get_indexer(runs.values)
+            known, others = Ragged(at, runs.bounds).where(at >= 0), runs.where(at < 0)
+            bonus = bonuses[known.values]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "text_hash": batch["text_hash"],
                     "n_tokens": tokens.sizes,
-                    "n_frequent": tokens.sums(runs[0] >= 0),
-                    "bonus": tokens.sums(_at(word_bonuses, runs[0])),
-                    "gain": tokens.sums(gains),
-                    "rare": tokens.where(runs[0] < 0).to_arrow(),
+                    "n_frequent": known.sums(bonus > 0),
+                    "bonus": known.sums(bonus),
+                    "gain": known.sums(gains[known.values]),
+                    "rare": others.where(_may_hold(sieve, others.values)).to_arrow(),
                 }
             )
 
@@ -152,99 +166,104 @@ def _walk(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     return docs.select(*named(document_key()), "text").mapInArrow(walk, schema)
 
 
-def _estimate(keys: Levels, counts: Levels, root: np.ndarray, growth: Growth) -> tuple[Levels, Levels]:
-    """The ``steps`` and ``backoffs`` of a tree whose frequent words have the probabilities ``root``."""
-    steps, backoffs, shares = [], [], root
-    for depth, kept in enumerate(_states(keys, counts, root, growth)):
-        (context, suffix), totals = _unpack(keys[depth + 1]), counts[depth]
-        inherited = shares[suffix]
-        shares = np.where(kept[context], (counts[depth + 1] - growth.discount) / totals[context], inherited)
-        left, left_in_suffix = (1 - np.bincount(context, each, len(totals)) for each in (shares, inherited))
-        steps.append(np.log10(shares / inherited))
-        backoffs.append(np.log10(left / left_in_suffix))
-    return steps, backoffs
+def _level(counts: DataFrame, shorter: DataFrame, growth: Growth) -> DataFrame:
+    """Frequent runs with their ``share`` of their context and its discounted form, beside their suffix's."""
 
+    @F.arrow_udf("long")
+    def key(contexts: pa.Array, suffixes: pa.Array) -> pa.Array:
+        return pa.array(_longer(contexts.to_numpy(), suffixes.to_numpy()))
 
-def _states(keys: Levels, counts: Levels, root: np.ndarray, growth: Growth) -> Levels:
-    """Per depth, which contexts pass the divergence test or are the suffix of one that does."""
-    kept, shares = [], root
-    for level, seen, totals in zip(keys[1:], counts[1:], counts):
-        context, suffix = _unpack(level)
-        inherited, shares = shares[suffix], seen / totals[context]
-        n_others = totals - np.bincount(context, seen, len(totals))
-        n_expected = totals * (1 - np.bincount(context, inherited, len(totals)))
-        of_others = n_others * np.log(np.maximum(n_others, 1) / np.maximum(n_expected, 1e-9))
-        divergence = np.bincount(context, seen * np.log(shares / inherited), len(totals)) + of_others
-        n_listed = np.bincount(context, minlength=len(totals))
-        kept.append((n_listed > 0) & (divergence >= growth.min_divergence * n_listed))
-    for depth in range(len(kept) - 1, 0, -1):
-        kept[depth - 1][_unpack(keys[depth][kept[depth]])[1]] = True
-    return kept
-
-
-def _count_longer_runs(texts: DataFrame, keys: Levels) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(keys)
-
-    def candidates(batches: Iterable[Ragged]) -> Iterator[np.ndarray]:
-        indexes = [pd.Index(level) for level in shared.value]
-        return (_extend(_find_runs(tokens, indexes)[-1], tokens)[1] for tokens in batches)
-
-    return _count(texts, candidates)
+    contexts = shorter.selectExpr("key AS context", "n AS total", "suffix AS context_suffix")
+    suffixes = shorter.selectExpr(
+        "key AS suffix", "share AS suffix_share", "probability AS suffix_probability"
+    )
+    n, total = F.col("n"), F.col("total")
+    shares = {"share": n / total, "probability": (n - growth.discount) / total}
+    added = {"key": key("context", "suffix"), **shares}
+    return counts.join(contexts, "context").join(suffixes, "suffix").withColumns(added)
+
+
+def _states(level: DataFrame, deeper: DataFrame | None, growth: Growth) -> DataFrame:
+    """The contexts that pass the divergence test or are the suffix of a ``deeper`` state, with backoffs."""
+    n_others, n_expected = F.col("total") - F.sum("n"), F.col("total") * (1 - F.sum("suffix_share"))
+    of_others = n_others * F.log(F.greatest(n_others, F.lit(1)) / F.greatest(n_expected, F.lit(1e-9)))
+    divergence = F.sum(F.col("n") * F.log(F.col("share") / F.col("suffix_share"))) + of_others
+    contexts = level.groupBy("context", "total", "context_suffix").agg(
+        (divergence >= growth.min_divergence * F.count("*")).alias("kept"),
+        F.log10((1 - F.sum("probability")) / (1 - F.sum("suffix_probability"))).alias("gain"),
+    )
+    if deeper is not None:
+        needed = deeper.selectExpr("suffix AS context", "true AS needed").distinct()
+        contexts = contexts.join(needed, "context", "left").withColumn("kept", F.coalesce("needed", "kept"))
+    states = contexts.where("kept")
+    return states.selectExpr("context AS key", "total AS n", "context_suffix AS suffix", "gain")
 
 
-def _count(texts: DataFrame, list_keys: Callable[[Iterable[Ragged]], Iterable[np.ndarray]]) -> DataFrame:
-    """How often (``n``) each ``key`` comes up. Tasks tally millions of keys before they hand them over."""
+def _count(texts: DataFrame, depth: int = 0, sieve: np.ndarray | None = None) -> DataFrame:
+    """The count ``n`` of each word (``key``), or at a depth of each ``context`` and ``suffix`` in ``sieve``.
 
-    def tally(pending: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(pending), return_counts=True)
-        return pa.record_batch({"key": keys, "n": counts})
+    Tasks tally many runs before they hand them over.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((sieve,))
+    names = ["context", "suffix"] if depth else ["key"]
+
+    def list_runs(tokens: Ragged) -> pa.RecordBatch:
+        if not depth:
+            return pa.record_batch([tokens.values], names)
+        shorter = _hash_runs(tokens, depth - 1)[-1]
+        passed = _may_hold(*shared.value, shorter)
+        at = np.flatnonzero(passed & np.roll(passed, 1) & (_positions(tokens) >= depth))
+        return pa.record_batch([shorter[at - 1], shorter[at]], names)
+
+    def tally(pending: list[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        groups = pa.Table.from_batches(pending).group_by(names, use_threads=False)
+        counts = groups.aggregate([([], "count_all")])
+        return counts.select([*names, "count_all"]).rename_columns([*names, "n"]).to_batches()
 
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
-        for keys in list_keys(_tokens(batch["text"]) for batch in small_batches(batches)):
-            pending.append(keys)
+        for batch in small_batches(batches):
+            pending.append(list_runs(_tokens(batch["text"])))
             if sum(map(len, pending)) >= _KEYS_PER_TALLY:
-                yield tally(pending)
+                yield from tally(pending)
                 pending = []
         if pending:
-            yield tally(pending)
+            yield from tally(pending)
 
-    return texts.mapInArrow(tallies, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    schema = ", ".join(f"{name} long" for name in [*names, "n"])
+    return texts.mapInArrow(tallies, schema).groupBy(*names).agg(F.sum("n").alias("n"))
 
 
-def _tokens(texts: pa.Array) -> Ragged:
-    words = hash_words(texts)
-    return Ragged.of_sizes(np.insert(words.values.view(np.int64), words.bounds[1:], END), words.sizes + 1)
+def _sieve(runs: DataFrame) -> np.ndarray:
+    """One bit for each ``key``. Keys may share a bit, so a crowded sieve saves less work but loses no key."""
+    at = F.pmod(F.shiftright("key", 6), F.lit(_SIEVE_LONGS)).alias("at")
+    filled = runs.groupBy(at).agg(F.expr("bit_or(shiftleft(1L, int(key & 63))) AS bits")).toArrow()
+    sieve = np.zeros(_SIEVE_LONGS, np.int64)
+    sieve[filled["at"].to_numpy()] = filled["bits"].to_numpy()
+    return sieve
 
 
-def _find_runs(tokens: Ragged, indexes: list[pd.Index]) -> list[np.ndarray]:
-    """Per level and token, the position of the frequent run that ends in that token, or -1."""
-    runs = [indexes[0].get_indexer(tokens.values)]
-    for index in indexes[1:]:
-        at, keys = _extend(runs[-1], tokens)
-        runs.append(np.full(len(tokens.values), -1))
-        runs[-1][at] = index.get_indexer(keys)
-    return runs
+def _may_hold(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return (sieve[(keys >> 6) & (len(sieve) - 1)] >> (keys & 63) & 1).astype(bool)
 
 
-def _extend(runs: np.ndarray, tokens: Ragged) -> tuple[np.ndarray, np.ndarray]:
-    """Where two frequent runs follow each other, and the keys of the longer runs that they make."""
-    contexts = _before(runs, tokens)
-    at = np.flatnonzero((contexts >= 0) & (runs >= 0))
-    return at, contexts[at] << 32 | runs[at]
+def _tokens(texts: pa.Array) -> Ragged:
+    words = hash_words(texts)
+    return Ragged.of_sizes(np.insert(words.values.view(np.int64), words.bounds[1:], END), words.sizes + 1)
 
 
-def _unpack(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.divmod(keys, 1 << 32)
+def _positions(tokens: Ragged) -> np.ndarray:
+    return np.arange(len(tokens.values)) - tokens.per_value(tokens.bounds[:-1])
 
 
-def _before(runs: np.ndarray, tokens: Ragged) -> np.ndarray:
-    """Per token, the run that ends just before it in the same text."""
-    shifted = np.roll(runs, 1)
-    shifted[tokens.bounds[:-1]] = -1
-    return shifted
+def _hash_runs(tokens: Ragged, max_depth: int) -> list[np.ndarray]:
+    """Per depth and token, the key of the run that ends there. It is void if it starts in another text."""
+    runs = [tokens.values]
+    for _ in range(max_depth):
+        runs.append(_longer(np.roll(runs[-1], 1), runs[-1]))
+    return runs
 
 
-def _at(table: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """The entries at ``positions``, with 0 for a position of -1."""
-    return np.where(positions >= 0, table[positions], 0.0) if len(table) else np.zeros(len(positions))
+def _longer(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The keys of the runs that have these contexts and suffixes."""
+    return mix(mix(~contexts.view(np.uint64)) + suffixes.view(np.uint64)).view(np.int64)

@@ -86,6 +86,26 @@ def test_scores_equal_those_of_a_plain_tree_and_beat_the_root_on_new_texts(spark
     assert score > 0.75 * base_score
 
 
+def test_a_rare_phrase_keeps_its_states_in_a_large_corpus(spark):
+    phrase = documents(spark, [(1, "p q r s")])
+    filler = spark.range(1100).selectExpr("repeat('a ', 10000) AS text")
+    tree = fit_suffix_tree(filler.union(spark.range(Growth().min_count).selectExpr("'p q r s' AS text")))
+    scored = score_texts(phrase, tree).first()
+    assert tree.n_tokens > 11_000_000
+    first_word = (5 + 0.1) / (tree.n_tokens + 0.1 * (tree.n_words + 1))
+    assert scored.score == pytest.approx(math.log10(first_word) + 4 * math.log10((5 - 0.9) / 5))
+
+
+def test_scores_do_not_depend_on_how_much_of_the_tree_is_broadcast(spark, prose):
+    phrases = ["a B c d", "x b c e", "y a b c f", "c", "b d", *prose.words(5)]
+    learnt = [(number, " ".join([*prose.choices(phrases, k=9), prose.text(1)])) for number in range(200)]
+    rows = [*learnt, learnt[0], (None, "x b c unseen"), (None, None)]
+    plain, tree = PlainTree([text for _, text in learnt]), fit_suffix_tree(documents(spark, learnt), GROWTH)
+    for max_broadcast in 0, 20:
+        scored = score_texts(documents(spark, rows), tree, max_broadcast)
+        assert_rows(scored.drop("text_hash"), [(doc_id, *plain.scores(text)) for doc_id, text in rows])
+
+
 def test_a_tree_of_no_texts_scores_everything_zero(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert_rows(score_texts(documents(spark, [(1, "a b")]), tree).drop("text_hash"), [(1, 3, 0, 0.0, 0.0)])
