@@ -33,14 +33,13 @@ class Training:
     """How the classifier is fitted.
 
     ``max_examples`` bounds the labelled documents that are read, chosen by a seeded hash of their ids.
-    A feature gets a coordinate once it is in ``min_toxic_examples`` different toxic texts, and only the
-    commonest ``max_features`` do. ``alpha`` and ``beta`` set the per-coordinate learning rates, and
+    Every feature that is in ``min_toxic_examples`` different toxic texts gets its own coordinate, so the
+    sample alone bounds the model. ``alpha`` and ``beta`` set the per-coordinate learning rates, and
     ``l1`` is the penalty per epoch that keeps most weights at exactly zero. Each shard of
     ``examples_per_shard`` examples hands back at most one step per coordinate and epoch.
     """
 
     max_examples: int = 40_000
-    max_features: int = 1 << 18
     min_toxic_examples: int = 2
     examples_per_shard: int = 5_000
     epochs: int = 8
@@ -53,7 +52,7 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the features that kept a weight, at most ``max_features``, and their weights."""
+    """The hashes of the features that kept a weight, and their weights."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -163,8 +162,7 @@ def _admitted_features(sample: DataFrame, training: Training) -> np.ndarray:
 
     seen = sample.where("toxic = 1").select("text").mapInArrow(list_features, "feature long")
     counts = seen.groupBy("feature").count().where(F.col("count") >= training.min_toxic_examples)
-    commonest = counts.orderBy(F.desc("count"), "feature").limit(training.max_features)
-    return commonest.toArrow()["feature"].to_numpy()
+    return counts.toArrow().sort_by([("count", "descending"), ("feature", "ascending")])["feature"].to_numpy()
 
 
 def _encode(sample: DataFrame, features: np.ndarray) -> DataFrame:

@@ -47,6 +47,16 @@ def test_the_sample_is_bounded_and_does_not_depend_on_the_partitioning(spark):
     np.testing.assert_allclose(first.weights, second.weights)
 
 
+def test_a_rare_cue_gets_a_weight_however_many_features_are_commoner(spark):
+    neutral = " ".join(f"w{number}" for number in range(70_000))
+    toxic = [f"{neutral} end{number}" for number in range(3)] + ["grimble one", "grimble two"]
+    docs = documents(spark, enumerate(toxic + [f"text {number}" for number in range(20)]))
+    labels = docs.select("doc_id", (F.col("doc_id") < len(toxic)).cast("int").alias("toxic"))
+    model = fit_toxicity(docs, labels, Training(epochs=1))
+    (cue,) = hash_features(pa.array(["grimble"])).values
+    assert model.weights[model.features == cue].sum() > 0
+
+
 def test_without_toxic_examples_nothing_is_rejected(spark):
     docs = documents(spark, [(number, f"text {number}") for number in range(50)])
     for known in [], [(number, 0) for number in range(50)]:
