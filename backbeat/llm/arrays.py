@@ -27,6 +27,19 @@ class Ragged:
     def from_arrow(cls, lists: pa.ListArray) -> "Ragged":
         return cls.of_sizes(lists.flatten().to_numpy(), lists.value_lengths().fill_null(0).to_numpy())
 
+    @classmethod
+    def of_runs(cls, values: np.ndarray) -> "Ragged":
+        """One row for each run of equal values."""
+        edges = np.ones(len(values) + 1, bool)
+        edges[1:-1] = values[1:] != values[:-1]
+        return cls(values, np.flatnonzero(edges))
+
+    def to_binary(self) -> pa.BinaryArray:
+        """The bytes of each row, which Spark moves without looking at the values."""
+        offsets = (self.bounds * self.values.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(self.values))]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers)
+
     def to_arrow(self) -> pa.ListArray:
         """The rows as lists. Hashes become signed, since Spark has no unsigned type."""
         values = self.values.view(np.int64) if self.values.dtype == np.uint64 else self.values
@@ -107,6 +120,19 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
 
 
+def pack(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each ``bucket``, with the bytes of its entries of each column, in their order."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    bounds = Ragged.of_runs(buckets[order]).bounds
+    packed = {name: Ragged(values[order], bounds).to_binary() for name, values in columns.items()}
+    return pa.record_batch({"bucket": buckets[order[bounds[:-1]]], **packed})
+
+
+def unpack(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The values in all rows of a packed column, end to end."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
 def to_python(column: pa.Array) -> list:
     """A column's values, with structs as tuples and null lists as empty ones.
 

@@ -6,6 +6,7 @@ from functools import cache
 
 import pytest
 
+from backbeat.llm import suffix_tree
 from backbeat.llm.suffix_tree import Growth, fit_suffix_tree, score_texts
 from tests.llm.corpus import documents, words_of
 from tests.support import assert_rows
@@ -106,6 +107,18 @@ def test_scores_do_not_depend_on_how_much_of_the_tree_is_broadcast(spark, prose)
         assert_rows(scored.drop("text_hash"), [(doc_id, *plain.scores(text)) for doc_id, text in rows])
 
 
+def test_rare_runs_are_looked_up_in_turns_and_leave_no_copy_on_disk(spark, monkeypatch, tmp_path):
+    """There are so many words that thousands of them share their short code with another."""
+    text = " ".join(f"w{number}" for number in range(20_000))
+    rows = [(0, text), (0, text), (1, text), (2, text[:9000]), (None, "w7 w8 unseen"), (3, None)]
+    plain, tree = PlainTree([text for _, text in rows]), fit_suffix_tree(documents(spark, rows), GROWTH)
+    monkeypatch.setattr("backbeat.session.shared_dir", lambda _: str(tmp_path))
+    monkeypatch.setattr(suffix_tree, "_TEXT_BYTES_PER_TURN", 2 * len(text), raising=False)
+    scored = score_texts(documents(spark, rows), tree, max_broadcast=0)
+    assert_rows(scored.drop("text_hash"), [(doc_id, *plain.scores(text)) for doc_id, text in rows])
+    assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < len(text)
+
+
 def test_a_tree_of_no_texts_scores_everything_zero(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert_rows(score_texts(documents(spark, [(1, "a b")]), tree).drop("text_hash"), [(1, 3, 0, 0.0, 0.0)])
