@@ -17,11 +17,14 @@ from pyspark.sql.types import StructType
 from backbeat.definitions import EVENT_TIME
 from backbeat.functions import utc
 from backbeat.schema import conform
+from backbeat.session import setting
 from backbeat.sources.files import Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # How Spark starts the dates that Python's calendar lacks. Their folders are never skipped.
 _REMOTE_YEARS = ("-", "0000", "+")
+# A task that meets more dates than this sorts the rest of its rows.
+_OPEN_DATES = 64
 
 
 @dataclass(frozen=True)
@@ -156,7 +159,8 @@ class DatedTable(Table):
 
     Reading or changing a range of time touches only that range's folders. Rows are rebalanced by
     date before a write, which splits a large day and merges small ones, unless the writer passes
-    ``rebalance=False`` because its rows are grouped by date already.
+    ``rebalance=False`` because its rows are grouped by date already. Such rows go straight to their
+    files, without the sort by date that Spark would otherwise spill to disk.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, rebalance: bool = True):
@@ -202,8 +206,10 @@ class DatedTable(Table):
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         rows = rows.withColumn("dt", utc.utc_date(EVENT_TIME))
         if self.rebalance:
-            rows = rows.hint("rebalance", "dt")
-        rows.write.partitionBy("dt").parquet(self.root / folder)
+            rows.hint("rebalance", "dt").write.partitionBy("dt").parquet(self.root / folder)
+        else:
+            with setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_DATES)):
+                rows.write.partitionBy("dt").parquet(self.root / folder)
         return [f"{folder}/{name}" for name in self.root.names(folder)]
 
 
