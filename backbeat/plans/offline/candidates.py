@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, LongType
 
@@ -85,7 +85,8 @@ def user_genre_features(spark: SparkSession, data_dir: str, work_dir: str | None
 def user_variety_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Daily snapshots of how many different tracks each user played in the last seven days, exactly.
 
-    ``repeat_share`` is the share of those plays that went to a track already heard in that week.
+    ``repeat_share`` is the share of those plays that went to a track already heard in that week. A
+    track counts on its first day in the week, so tracks are summed up before days are copied to snapshots.
     """
     plays = Workspace(spark, data_dir, work_dir).read("plays")
     daily = (
@@ -93,9 +94,19 @@ def user_variety_stats(spark: SparkSession, data_dir: str, work_dir: str | None
         .groupBy("user_id", "track_id", utc.floor_time(EVENT_TIME, utc.DAY).alias(EVENT_TIME))
         .count()
     )
-    n_plays, n_tracks = F.sum("count"), F.count_distinct("track_id")
+    # Snapshots up to this time still see the previous day on which the user played the track.
+    previous = F.lag(EVENT_TIME).over(Window.partitionBy("user_id", "track_id").orderBy(EVENT_TIME))
+    counted_until = F.greatest(utc.shift(previous, USER_LOOKBACK), F.col(EVENT_TIME))
+    totals = (
+        daily.withColumn("counted_until", counted_until)
+        .groupBy("user_id", EVENT_TIME, "counted_until")
+        .agg(F.sum("count").alias("plays"), F.count("*").alias("tracks"))
+        .repartition("user_id")
+    )
+    is_first = F.col("snapshot") > F.col("counted_until")
+    n_plays, n_tracks = F.sum("plays"), F.zeroifnull(F.sum(F.when(is_first, F.col("tracks"))))
     return (
-        snapshot_join(daily, Calendar.spanning(plays).after(USER_LOOKBACK), USER_LOOKBACK)
+        snapshot_join(totals, Calendar.spanning(plays).after(USER_LOOKBACK), USER_LOOKBACK)
         .groupBy("user_id", F.col("snapshot").alias(EVENT_TIME))
         .agg(n_tracks.alias("n_tracks"), ((n_plays - n_tracks) / n_plays).cast("float").alias("repeat_share"))
     )
