@@ -52,7 +52,8 @@ def sliding_counts_stream(
 ) -> DataFrame:
     """Append every closed one-hour window of every track to a table, and return that table."""
     ws = Workspace(spark, data_dir, work_dir)
-    _append_windows(ws, ws.timed_stream("play_messages", stream, "sliding_counts"), "sliding_counts", stream)
+    plays = accepted(decode_plays(ws.timed_stream("play_messages", stream, "sliding_counts")))
+    _append_windows(ws, realtime_windows(plays), "sliding_counts", stream)
     return ws.log("windows/sliding_counts", TRACK_REALTIME.schema).read()
 
 
@@ -64,7 +65,8 @@ def late_event_windows(spark: SparkSession, data_dir: str, work_dir: str | None
     """
     ws = Workspace(spark, data_dir, work_dir)
     topic = Replay(ws.read("play_messages"), ws.path("replays/hourly"), "appended_at", utc.HOUR)
-    run = partial(_append_windows, ws, topic.stream(), "hourly_deliveries", BACKLOG)
+    windows = realtime_windows(accepted(decode_plays(topic.stream())))
+    run = partial(_append_windows, ws, windows, "hourly_deliveries", BACKLOG)
     if topic.has_started():
         run()
     for hour in topic.pending():
@@ -178,7 +180,6 @@ def push_realtime_windows(
     return queries.each_batch("windows", realtime_windows(accepted(decoded)), push, reduce=newest)
 
 
-def _append_windows(ws: Workspace, messages: DataFrame, name: str, stream: StreamOptions) -> None:
-    windows = realtime_windows(accepted(decode_plays(messages)))
+def _append_windows(ws: Workspace, windows: DataFrame, name: str, stream: StreamOptions) -> None:
     with ws.queries(name, stream) as queries:
         queries.append_files("windows", windows, ws.path(f"windows/{name}"))

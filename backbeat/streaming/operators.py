@@ -8,13 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from backbeat.definitions import EVENT_TIME
 from backbeat.functions import utc
 from backbeat.functions.logic import present
 from backbeat.operators.calendar import whole_steps
 from backbeat.operators.windows import COUNT, Measures, sums_of
+from backbeat.streaming.running import running_windows
 
 ALLOWED_DISORDER = timedelta(seconds=30)
 
@@ -37,16 +38,20 @@ def closed_windows(
     """``windows.sliding_sums`` on a stream: each non-empty window once, when the clock passes its end.
 
     A late event counts in those of its windows that are still open. Each task sums its events per key and
-    slide before they are copied into the overlapping windows, and a key's windows are spread over the
-    state's partitions, so a hot key needs no care. Events without a key or time are left out and do not
-    move the clock.
+    slide, so a hot key needs no care. Events without a key or time are left out and do not move the clock.
+
+    With integer measures, and keys that are texts or integers, the state holds only where a key's sums
+    change. For other types it holds every open window.
     """
     whole_steps(size, slide)
     slides = _sum_per_slide(events.where(present(*keys, EVENT_TIME)), keys, measures, slide)
+    slides = _on_stream_clock(slides, EVENT_TIME, delay)
+    kinds = [slides.schema[name].dataType for name in (*keys, *measures)]
+    if all(isinstance(kind, StringType | IntegralType) for kind in kinds):
+        return running_windows(slides, keys, list(measures), size, slide, _CLOCK_LEAD)
     window = F.window(EVENT_TIME, *map(utc.interval_text, (size, slide, _CLOCK_LEAD % slide)))
     return (
-        _on_stream_clock(slides, EVENT_TIME, delay)
-        .groupBy(*keys, window)
+        slides.groupBy(*keys, window)
         .agg(*[F.sum(name).alias(name) for name in (COUNT, *measures)])
         .withColumn(EVENT_TIME, utc.shift("window.end", -_CLOCK_LEAD))
         .drop("window")

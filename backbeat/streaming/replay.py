@@ -3,16 +3,20 @@
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from backbeat.functions import utc
 from backbeat.sources.files import Folder
 
+_MIN_FILE_ROWS = 5_000
+
 
 class Replay:
     """Splits ``rows`` into one delivery per ``period`` of their ``arrival`` time, under ``path``.
 
     A delivery is handed over by renaming its folder into the inbox that ``stream`` watches. A replay
-    made again with the same path goes on with the deliveries that are left.
+    made again with the same path goes on with the deliveries that are left. A large delivery has a file
+    for each core, so that it is not read by one task.
     """
 
     def __init__(self, rows: DataFrame, path: str, arrival: Column | str, period: timedelta):
@@ -23,7 +27,9 @@ class Replay:
             draft = self.root.new_draft()
             deliveries = rows.withColumn("delivery", utc.period_index(arrival, period))
             writer = deliveries.hint("rebalance", "delivery").write.partitionBy("delivery")
-            writer.parquet(self.root / draft)
+            usual_rows = deliveries.groupBy("delivery").count().agg(F.avg("count")).first()[0] or 0
+            file_rows = max(int(usual_rows) // self.spark.sparkContext.defaultParallelism + 1, _MIN_FILE_ROWS)
+            writer.option("maxRecordsPerFile", file_rows).parquet(self.root / draft)
             self.root.make("inbox")
             self.root.move(draft, "pending")
 
