@@ -54,3 +54,21 @@ def test_a_level_of_a_tree_takes_one_pass_and_no_shuffle(spark, examples):
         return sum(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info)
 
     assert n_tasks(3) - n_tasks(1) == 2 * 3
+
+
+def test_a_task_sums_all_its_blocks_and_several_features_at_once(spark, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    monkeypatch.setattr(histograms, "_BLOCK_ROWS", 100)
+    draw, sizes = np.random.default_rng(5), [64, 2, 1, 40, 7, 24]
+    bins, labels = draw.integers(sizes, size=(900, len(sizes))), draw.integers(2, size=900)
+    rows = list(zip(bins.astype(float).tolist(), labels.tolist()))
+    edges = [np.arange(size - 1) + 0.5 for size in sizes]
+    layout, matrix = histograms._lay_out(edges), frame(spark, rows, "features array<float>, label int")
+    blocks = histograms._blocks(matrix, 1, edges, layout).collect()
+    assert len(blocks) > 1 and {len(block.codes) for block in blocks} == {2}
+
+    tree = {1: histograms.Node(900, 0.0, feature=3, bin=9), 3: histograms.Node(675, 0.0, feature=4, bin=2)}
+    (found,) = histograms._histograms(tree, [2, 7], layout, iter(blocks))
+    for sums, inside in zip(found, [bins[:, 3] <= 9, (bins[:, 3] > 9) & (bins[:, 4] > 2)], strict=True):
+        for totals, amounts in zip(sums, [None, 2 * labels[inside] - 1], strict=True):
+            np.testing.assert_array_equal(totals, [np.bincount(one, amounts, 64) for one in bins[inside].T])
