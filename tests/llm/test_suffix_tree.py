@@ -1,6 +1,7 @@
 """The suffix tree against one built from dictionaries of all runs of words."""
 
 import math
+import pickle
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -9,7 +10,7 @@ import pytest
 from backbeat.llm import suffix_tree
 from backbeat.llm.suffix_tree import Growth, fit_suffix_tree, score_texts
 from tests.llm.corpus import documents, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, bytes_shuffled
 
 GROWTH = Growth(min_count=3)
 
@@ -119,6 +120,22 @@ def test_rare_runs_are_looked_up_in_turns_and_leave_no_copy_on_disk(spark, monke
     assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < len(text)
 
 
+def test_more_turns_do_not_shuffle_the_rare_runs_again(spark, monkeypatch):
+    tree = fit_suffix_tree(documents(spark, [(0, " ".join(f"w{number}" for number in range(50_000)))]))
+    docs, shuffled = documents(spark, [(number, f"w{number} w7") for number in range(20)]), []
+    for turn_bytes in 1000, 1:
+        monkeypatch.setattr(suffix_tree, "_TEXT_BYTES_PER_TURN", turn_bytes)
+        before = bytes_shuffled(spark)
+        score_texts(docs, tree, max_broadcast=0)
+        shuffled.append(bytes_shuffled(spark) - before)
+    assert 0 < shuffled[1] < 1.1 * shuffled[0]
+
+
+def test_a_sieve_of_few_keys_is_small_to_send(spark):
+    sieve = suffix_tree._sieve(spark.range(1000).selectExpr("xxhash64(id) AS key"))
+    assert len(pickle.dumps(sieve)) < 1 << 19
+
+
 def test_a_tree_of_no_texts_scores_everything_zero(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert_rows(score_texts(documents(spark, [(1, "a b")]), tree).drop("text_hash"), [(1, 3, 0, 0.0, 0.0)])

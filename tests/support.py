@@ -119,3 +119,10 @@ def play_message(offset: int, track: str, time: str, **fields: object) -> tuple:
     """A row of the topic that arrives at the time of its play."""
     payload = {"track_id": track, "event_timestamp": at(time).isoformat(), **fields}
     return 0, offset, at(time), track, json.dumps(payload)
+
+
+def bytes_shuffled(spark: SparkSession) -> int:
+    """How many bytes the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
