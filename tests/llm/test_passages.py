@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from backbeat.llm import edited_passages
 from backbeat.llm.chaining import Match, chain_scores, chains, extend
 from backbeat.llm.passages import find_passages, remove_passages
 from tests.llm.corpus import assert_extra_columns_kept, documents
@@ -136,6 +137,23 @@ def test_an_edited_copy_is_found_although_earlier_texts_hold_its_pieces(spark, p
     assert checked_cover(spark, texts) == {len(texts) - 1: set(range(70))}
 
 
+def test_a_search_in_turns_keeps_whole_ids_and_leaves_no_copy(spark, prose, configure, monkeypatch, tmp_path):
+    configure("spark.sql.shuffle.partitions", "2")
+    for module in "backbeat.session", "backbeat.llm.frames":
+        monkeypatch.setattr(f"{module}.shared_dir", lambda _: str(tmp_path), raising=False)
+    monkeypatch.setattr(edited_passages, "_TEXT_BYTES_PER_TURN", 1, raising=False)
+    monkeypatch.setattr(edited_passages, "_SEEDS_PER_CELL", 1)
+    long_text, rows, expected = prose.text(70_000), [], []
+    for number in range(1, 9):
+        original, source_id, doc_id = prose.words(50), -(200**number), 200**number
+        copy = ["new" if at in range(3, 49, 5) else word for at, word in enumerate(original)]
+        rows += [(source_id, " ".join(original)), (doc_id, " ".join(copy))]
+        expected.append((doc_id, 0, 50, source_id, 0, 50, 10))
+    passages = find_passages(documents(spark, [*rows, (1, long_text), (2, long_text)]))
+    assert_rows(passages.drop("text_hash"), [*expected, (2, 0, 70_000, 1, 0, 70_000, 0)])
+    assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < len(long_text) / 4
+
+
 def test_an_empty_table_has_no_passages(spark):
     docs = documents(spark, [])
     assert remove_passages(docs, find_passages(docs)).isEmpty()
