@@ -31,8 +31,8 @@ _SAVED_NODES = """treeID int, nodeData struct<
 class Boosting:
     """The settings of a fit, which takes one pass over its rows per tree and level of depth.
 
-    Of more than ``max_fit_rows`` examples, a seeded sample of about that many is fitted. Scores and
-    metrics always cover all examples.
+    All examples are fitted, unless ``max_fit_rows`` asks for a seeded sample of about that many. Scores
+    and metrics always cover all examples.
     """
 
     n_trees: int = 200
@@ -41,7 +41,7 @@ class Boosting:
     min_leaf_rows: int = 20
     max_bins: int = 64
     seed: int = 42
-    max_fit_rows: int = 20_000_000
+    max_fit_rows: int | None = None
 
 
 @dataclass(frozen=True)
@@ -65,12 +65,12 @@ class BoostedModel:
         label = F.when(label.isin(0, 1), label).otherwise(F.raise_error(F.lit("labels must be 0 or 1")))
         features = feature_vector(examples.schema, feature_names)
         matrix = examples.select(features.alias("features"), label.alias("label"))
-        n_examples = matrix.count()
-        if not n_examples:
+        n_rows = matrix.count()
+        if not n_rows:
             raise ValueError("there are no labelled examples to fit a model to")
-        if n_examples > settings.max_fit_rows:
-            matrix = matrix.sample(settings.max_fit_rows / n_examples, seed=settings.seed)
-        n_rows = min(n_examples, settings.max_fit_rows)
+        if settings.max_fit_rows is not None and n_rows > settings.max_fit_rows:
+            matrix = matrix.sample(settings.max_fit_rows / n_rows, seed=settings.seed)
+            n_rows = settings.max_fit_rows
         edges = bin_edges(matrix, n_rows, settings.max_bins, settings.seed)
         weights = [1.0] + [float(settings.step_size)] * (settings.n_trees - 1)
         trees = boost(matrix, n_rows, edges, weights, settings.max_depth, settings.min_leaf_rows, core_share)

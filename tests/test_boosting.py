@@ -72,3 +72,11 @@ def test_a_task_sums_all_its_blocks_and_several_features_at_once(spark, configur
     for sums, inside in zip(found, [bins[:, 3] <= 9, (bins[:, 3] > 9) & (bins[:, 4] > 2)], strict=True):
         for totals, amounts in zip(sums, [None, 2 * labels[inside] - 1], strict=True):
             np.testing.assert_array_equal(totals, [np.bincount(one, amounts, 64) for one in bins[inside].T])
+
+
+def test_every_example_of_a_large_table_is_fitted(spark):
+    n_rows = 20_100_000
+    rows = spark.range(n_rows).selectExpr("7 AS constant", "int(id % 3 = 0) AS label")
+    model = BoostedModel.fit(rows, ["constant"], Boosting(n_trees=1, max_depth=1))
+    score = model.score(rows.limit(1), "p").first().p
+    assert score == pytest.approx(1 / (1 + np.exp(2 / 3)), abs=1e-12)
