@@ -80,3 +80,9 @@ def test_every_example_of_a_large_table_is_fitted(spark):
     model = BoostedModel.fit(rows, ["constant"], Boosting(n_trees=1, max_depth=1))
     score = model.score(rows.limit(1), "p").first().p
     assert score == pytest.approx(1 / (1 + np.exp(2 / 3)), abs=1e-12)
+
+
+def test_the_seed_decides_the_bins(spark):
+    matrix = spark.range(30_000).selectExpr("array(float(id)) AS features")
+    first, again, other = (histograms.bin_edges(matrix, 30_000, 64, seed)[0].tolist() for seed in (1, 1, 99))
+    assert first == again != other
