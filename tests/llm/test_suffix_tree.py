@@ -2,12 +2,17 @@
 
 import math
 import pickle
+import tracemalloc
+import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from backbeat.llm import suffix_tree
+from backbeat.llm.arrays import unpack
 from backbeat.llm.suffix_tree import Growth, fit_suffix_tree, score_texts
 from tests.llm.corpus import documents, words_of
 from tests.support import assert_rows, bytes_shuffled
@@ -131,6 +136,34 @@ def test_more_turns_do_not_shuffle_the_rare_runs_again(spark, monkeypatch):
     assert 0 < shuffled[1] < 1.1 * shuffled[0]
 
 
+def test_counting_a_million_different_runs_takes_little_memory_in_a_task(spark, monkeypatch):
+    texts, tasks = documents(spark, []).select("text"), []
+    hand_over = type(texts).mapInArrow
+    monkeypatch.setattr(type(texts), "mapInArrow", lambda *given: tasks.append(given[1]) or hand_over(*given))
+    words = np.random.default_rng(1).integers(0, 5000, (1200, 1000))
+    batch = pa.record_batch({"text": [" ".join(map(str, row)) for row in words.tolist()]})
+    passes_all = suffix_tree._Sieve(zlib.compress(b"\xff" * 8))
+    suffix_tree._count(texts, 8, np.zeros(1 << 16, np.int64), 3, passes_all)
+    tracemalloc.start()
+    try:
+        n_runs = sum(int(unpack(tally["n"], np.uint32).sum()) for tally in tasks[0]([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n_runs == 1200 * (1001 - 3)
+    assert peak < 70 << 20
+
+
+@pytest.mark.parametrize("n_keys", [0, 1, 2, 100_000])
+def test_an_index_finds_exactly_its_keys(n_keys):
+    limits = np.iinfo(np.int64)
+    drawn = np.random.default_rng(n_keys).integers(limits.min, limits.max, 2 * n_keys + 9)
+    asked = np.append(drawn, [limits.min, -1, 0, 1, limits.max])
+    for keys in np.sort(asked[:n_keys]), np.sort(asked[::-1][:n_keys]):
+        places = {key: at for at, key in enumerate(keys.tolist())}
+        assert suffix_tree._Index(keys).find(asked).tolist() == [places.get(key, -1) for key in asked]
+
+
 def test_a_sieve_of_few_keys_is_small_to_send(spark):
     sieve = suffix_tree._sieve(spark.range(1000).selectExpr("xxhash64(id) AS key"))
     assert len(pickle.dumps(sieve)) < 1 << 19
