@@ -56,3 +56,42 @@ def test_the_first_source_is_that_which_aligning_all_pairs_finds(n_words):
     expected = dict(zip(later[found].tolist(), earlier[found].tolist()))
     assert len(expected) >= 90
     assert {row[0]: row[3] for row in align_seeds(words, own, sources, TOLERANCE)} == expected
+
+
+def stuttering_texts(n_texts: int, tolerance: Tolerance) -> tuple[np.ndarray, np.recarray, np.recarray]:
+    """Texts made up for the test that say each word many times over, and the seeds of their common word."""
+    draw, words, seeds = np.random.default_rng(3), [PADDING] * tolerance.margin, []
+    for doc_id in range(n_texts):
+        said, times = draw.integers(FIRST_WORD + 1, 60, 7), draw.integers(5, tolerance.min_words, 7)
+        said[3], times[3] = FIRST_WORD, max(times[3], tolerance.seed_words)
+        start = times[:3].sum()
+        for at in range(start, start + times[3] - tolerance.seed_words + 1):
+            seeds.append((7, 7 if at > start else -1, at, doc_id, len(words) + at))
+        words += [*said.repeat(times), *[PADDING] * tolerance.margin]
+    own = np.rec.fromrecords(seeds, names=["seed", "previous", "at", "doc_id", "offset"])
+    sources = own.copy()
+    sources.previous[sources.previous < 0] = -2
+    return np.array(words, np.uint32), own, sources
+
+
+def test_texts_that_repeat_a_word_are_seldom_aligned_in_vain(monkeypatch):
+    n_pairs, align = [], seed_alignment._align
+
+    def counted(words, own, *others):
+        n_pairs.append(len(own))
+        return align(words, own, *others)
+
+    monkeypatch.setattr(seed_alignment, "_align", counted)
+    passages = list(align_seeds(*stuttering_texts(60, TOLERANCE), TOLERANCE))
+    assert 100 < len(passages) <= sum(n_pairs) < 1.1 * len(passages)
+
+
+@pytest.mark.parametrize(("min_words", "rate"), [(50, 0.2), (30, 0.01), (24, 0.4), (120, 0.05)])
+def test_texts_that_repeat_a_word_lose_no_passage_that_aligning_all_pairs_finds(min_words, rate):
+    tolerance = Tolerance(min_words, rate)
+    words, own, sources = stuttering_texts(30, tolerance)
+    tried = (own.doc_id[:, None] > sources.doc_id) & (own.previous[:, None] != sources.previous)
+    rows, columns = np.nonzero(tried)
+    found = seed_alignment._align(words, own.offset[rows], sources.offset[columns], tolerance)[0]
+    expected = own.doc_id[np.unique(rows[found])].tolist()
+    assert expected and sorted(row[0] for row in align_seeds(words, own, sources, tolerance)) == expected
