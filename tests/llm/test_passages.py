@@ -1,15 +1,17 @@
 """Chaining, alignment, and the removal of repeated passages."""
 
 from collections import defaultdict
-from itertools import product
+from itertools import pairwise, product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from backbeat.llm import edited_passages
+from backbeat.llm.arrays import Ragged
 from backbeat.llm.chaining import Match, chain_scores, chains, extend
-from backbeat.llm.passages import find_passages, remove_passages
+from backbeat.llm.passages import find_passages, minimisers, remove_passages
 from tests.llm.corpus import assert_extra_columns_kept, documents
 from tests.support import assert_rows
 
@@ -154,6 +156,50 @@ def test_a_search_in_turns_keeps_whole_ids_and_leaves_no_copy(spark, prose, conf
     assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < len(long_text) / 4
 
 
+def test_seeds_that_are_each_shared_with_another_text_cause_no_excerpts(spark, prose, monkeypatch):
+    """Patchwork texts take every four words from another original, as by chance in a large corpus."""
+    texts = [prose.words(200) for _ in range(50)]
+    texts += [sum((texts[(at + n) % 50][4 * at : 4 * at + 4] for at in range(50)), []) for n in range(50)]
+    original = prose.words(50)
+    texts += [original, ["new" if at in range(3, 49, 5) else word for at, word in enumerate(original)]]
+    n_excerpts, cut = [], edited_passages._excerpts
+
+    def counted(*arguments):
+        excerpts = cut(*arguments)
+        n_excerpts.append(excerpts.count())
+        return excerpts
+
+    monkeypatch.setattr(edited_passages, "_excerpts", counted)
+    assert checked_cover(spark, texts) == {len(texts) - 1: set(range(50))}
+    assert sum(n_excerpts) == 2
+
+
+def test_a_passage_may_draw_its_seeds_from_a_known_one_beside_it(spark, prose):
+    """Only one seed of the fringe is in the source. The other texts make that seed a dense one."""
+    core, fringe = prose.words(90), prose.words(30)
+    copy = [*core, *prose.words(20), *fringe[20:24], *prose.words(30)]
+    texts = [core + fringe, copy[115:124] + prose.words(50), prose.words(50) + copy[125:134], copy]
+    texts.append(prose.words(50) + fringe[2:14])
+    assert checked_cover(spark, texts) == {3: set(range(114))}
+
+
+def test_holders_in_different_blocks_still_meet(spark, prose, monkeypatch):
+    monkeypatch.setattr(edited_passages, "_HOLDERS_PER_BLOCK", 4)
+    monkeypatch.setattr(edited_passages, "_SEEDS_PER_CELL", 16)
+    line, edited = prose.words(13), {*range(13, 49, 4), 48}
+    texts = [line + prose.words(37) for _ in range(12)]
+    texts += [[f"new{n}" if at in edited else word for at, word in enumerate(texts[n])] for n in range(12)]
+    assert checked_cover(spark, texts) == dict.fromkeys(range(12, 24), set(range(50)))
+
+
+@pytest.mark.parametrize("spacing", [1, 2, 7, 16, 300])
+def test_a_minimiser_is_the_first_smallest_of_its_neighbours(spacing):
+    kmers = Ragged.of_sizes(np.random.default_rng(1).integers(0, 200, 1000, np.uint64), [0, 5, 16, 400, 579])
+    starts = [at for start, end in pairwise(kmers.bounds) for at in range(start, end - spacing + 1)]
+    expected = {at + kmers.values[at : at + spacing].argmin() for at in starts}
+    assert minimisers(kmers, spacing).tolist() == sorted(expected)
+
+
 def test_an_empty_table_has_no_passages(spark):
     docs = documents(spark, [])
     assert remove_passages(docs, find_passages(docs)).isEmpty()

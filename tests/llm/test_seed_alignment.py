@@ -95,3 +95,13 @@ def test_texts_that_repeat_a_word_lose_no_passage_that_aligning_all_pairs_finds(
     found = seed_alignment._align(words, own.offset[rows], sources.offset[columns], tolerance)[0]
     expected = own.doc_id[np.unique(rows[found])].tolist()
     assert expected and sorted(row[0] for row in align_seeds(words, own, sources, tolerance)) == expected
+
+
+@pytest.mark.parametrize("in_source", [False, True])
+@pytest.mark.parametrize(("min_words", "rate"), [(50, 0.2), (30, 0.01), (24, 0.4), (120, 0.05)])
+def test_the_fewest_seeds_that_a_passage_of_any_length_keeps_are_supported(min_words, rate, in_source):
+    tolerance = Tolerance(min_words, rate)
+    for n_words in range(min_words, 2 * tolerance.reach + tolerance.seed_words + 1):
+        span = n_words - tolerance.seed_words + in_source * tolerance.edits(n_words)
+        at = np.linspace(0, span, max(tolerance.n_intact(n_words, tolerance.seed_words), 1)).astype(int)
+        assert tolerance.supported(at, np.full(len(at), 1 << n_words % 64, np.uint64), in_source).all()
